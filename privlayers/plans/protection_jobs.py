@@ -242,3 +242,38 @@ ORDER BY customer_id NULLS FIRST, cpf_anonimizado NULLS FIRST, email_mascarado N
          telefone_mascarado NULLS FIRST
 LIMIT 3
 """
+
+
+def silver_current_upsert_job(spark: SparkSession, source_dir: str, salt: str = EXAMPLE_SALT) -> DataFrame:
+    """Merge all CRM and billing extracts into a stored current Silver (one
+    protected record per customer) and return its 17 Silver columns."""
+    from privlayers.plans.current import CurrentSilver
+
+    check_salt(salt)
+    current = CurrentSilver(spark, storage.new_run_root(spark, "silver_current_upsert"), salt)
+    merged = current.merge(_crm(spark, source_dir), _erp(spark, source_dir))
+    return merged.drop("crm_extracted_at", "erp_extracted_at")
+
+
+_ERP_COLS = "customer_id, cpf, PaymentMethod, MonthlyCharges, TotalCharges, PaperlessBilling, tenure, extracted_at, landed_at"
+CURRENT_SILVER_SQL = rf"""
+WITH c AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY extracted_at DESC,
+             customer_id, nome_completo NULLS FIRST, email_pessoal NULLS FIRST, telefone NULLS FIRST,
+             gender NULLS FIRST, SeniorCitizen NULLS FIRST, Partner NULLS FIRST, Dependents NULLS FIRST,
+             InternetService NULLS FIRST, TechSupport NULLS FIRST, Contract NULLS FIRST, Churn NULLS FIRST) AS rn
+           FROM crm_customers WHERE customer_id IS NOT NULL) WHERE rn = 1),
+e AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY extracted_at DESC, landed_at DESC,
+             customer_id, cpf NULLS FIRST, PaymentMethod NULLS FIRST, MonthlyCharges NULLS FIRST,
+             TotalCharges NULLS FIRST, PaperlessBilling NULLS FIRST, tenure NULLS FIRST) AS rn
+           FROM erp_billing WHERE customer_id IS NOT NULL AND MonthlyCharges IS NOT NULL
+             AND NOT isnan(MonthlyCharges)) WHERE rn = 1)
+SELECT c.customer_id, c.gender, c.SeniorCitizen, c.Partner, c.Dependents, c.InternetService,
+       c.TechSupport, c.Contract, c.Churn, e.PaymentMethod, e.MonthlyCharges, e.TotalCharges,
+       e.PaperlessBilling, e.tenure,
+       lower(sha256(e.cpf || 'fixture-salt')) AS cpf_anonimizado,
+       CASE WHEN strpos(substr(c.email_pessoal, 2), '@') > 0
+            THEN substr(c.email_pessoal, 1, 1) || '***@' || split_part(c.email_pessoal, '@', -1)
+            ELSE c.email_pessoal END AS email_mascarado,
+       regexp_replace(c.telefone, '[0-9]{{4}}(\n?)$', '****\1') AS telefone_mascarado
+FROM c JOIN e ON c.customer_id = e.customer_id
+"""
