@@ -23,7 +23,6 @@ _COMMON = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "timestampNTZFormat": _TS,
-    "timestampFormat": _TS + "XXX",
     "encoding": "UTF-8",
 }
 # Unquoted empty fields reach the reader as "no value" while quoted empty
@@ -33,7 +32,10 @@ _NULL_MARKER = "\u0000"
 
 def csv_sink(df: DataFrame, path: str) -> None:
     """Write ``df`` as CSV files with a header, replacing earlier output at ``path``."""
-    df.write.mode("overwrite").options(**_COMMON).option("emptyValue", '""').csv(path)
+    # Zone-aware timestamps carry their offset; wall-clock ones do not.
+    df.write.mode("overwrite").options(**_COMMON).option("timestampFormat", _TS + "XXX").option(
+        "emptyValue", '""'
+    ).csv(path)
 
 
 class NoCsvFiles(FileNotFoundError):
@@ -46,7 +48,7 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType | str | None =
     Inferred zone-less timestamps are typed ``timestamp_ntz`` (wall-clock
     values, as the extracts write them). A path without files is an error.
     """
-    reader = spark.read.options(**_COMMON).option("multiLine", True).option("emptyValue", "").option(
+    reader = spark.read.options(**_COMMON).option("timestampFormat", _TS).option("multiLine", True).option("emptyValue", "").option(
         "nullValue", _NULL_MARKER
     )
     if not spark.read.text(path).inputFiles():

@@ -44,7 +44,7 @@ def _field_value(f: Column) -> Column:
 
 
 def _timestamp(v: Column) -> Column:
-    parts = [F.regexp_extract(v, _TIMESTAMP, i).cast("int") for i in range(1, 7)]
+    parts = [F.regexp_extract(v, _TIMESTAMP, i).try_cast("int") for i in range(1, 7)]
     return F.try_make_timestamp_ntz(*parts)
 
 
@@ -59,8 +59,8 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         F.transform(fields, _field_value).alias("_v"),
     )
     v = F.col("_v")
-    senior = v.getItem(5)
-    stamp = v.getItem(N_FIELDS - 1)
+    senior = F.get(v, 5)
+    stamp = F.get(v, N_FIELDS - 1)
     senior_ok = senior.isNull() | (senior == "") | (senior.rlike(_INTEGER) & senior.try_cast("int").isNotNull())
     stamp_ok = stamp.isNull() | (stamp == "") | (stamp.rlike(_TIMESTAMP) & _timestamp(stamp).isNotNull())
     skipped = (F.col("_line") == "") | (F.col("_line") == HEADER)
@@ -79,7 +79,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         elif f.name == "extracted_at":
             typed.append(F.when(stamp != "", _timestamp(stamp)).alias(f.name))
         else:
-            typed.append(v.getItem(i).alias(f.name))
+            typed.append(F.get(v, i).alias(f.name))
     return staged.select("file_name", "line_no", "line", status.alias("status"), reason.alias("reason"), *typed)
 
 
