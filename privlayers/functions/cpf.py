@@ -36,11 +36,15 @@ def check_digit(digits: list[Column]) -> Column:
     return F.pmod(F.pmod(total * 10, F.lit(11)), F.lit(10))
 
 
-def cpf_valid(c: str | Column) -> Column:
+def cpf_valid(c: str | Column, digits: str | Column | None = None) -> Column:
     """Null for a null CPF; false when it does not normalise to eleven digits,
-    when all digits are equal or when a check digit is wrong; else true."""
+    when all digits are equal or when a check digit is wrong; else true.
+
+    ``digits`` may name a column already holding ``cpf_digits(c)``; table
+    operators pass it so the normalisation runs once per row.
+    """
     v = _col(c)
-    d = cpf_digits(v)
+    d = cpf_digits(v) if digits is None else _col(digits)
     ds = [_digit(d, i) for i in range(1, 12)]
     first_ok = check_digit(ds[:9]) == ds[9]
     second_ok = check_digit(ds[:10]) == ds[10]

@@ -22,17 +22,27 @@ def _partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def hot_keys(df: DataFrame, key: str, max_keys: int, min_rows: int = 1) -> dict:
-    """Non-null keys holding more than 1/``max_keys`` of the non-null rows
-    (and at least ``min_rows`` rows), mapped to their row counts. At most
-    ``max_keys`` keys can qualify, which bounds what is collected."""
-    keyed = df.select(key).filter(F.col(key).isNotNull())
-    total = keyed.count()
-    if total == 0:
-        return {}
-    bar = max(min_rows, total / max_keys)
-    rows = keyed.groupBy(key).count().filter(F.col("count") > bar).limit(max_keys).collect()
-    return {r[0]: (r[1], total) for r in rows}
+def hot_keys_both(left: DataFrame, right: DataFrame, key: str, max_keys: int, min_rows: int = 1):
+    """Hot keys of each side: non-null keys holding more than 1/``max_keys``
+    of that side's non-null rows (and at least ``min_rows``), mapped to
+    (rows, side total). At most ``max_keys`` keys per side can qualify, which
+    bounds what is collected. Two jobs: side totals, then the hot keys."""
+    tagged = left.select(F.lit(0).alias("_side"), F.col(key)).unionByName(
+        right.select(F.lit(1).alias("_side"), F.col(key))
+    ).filter(F.col(key).isNotNull())
+    totals = {r[0]: r[1] for r in tagged.groupBy("_side").count().collect()}
+    if not totals:
+        return {}, {}
+    bars = {s: max(min_rows, n / max_keys) for s, n in totals.items()}
+    bar = F.when(F.col("_side") == 0, F.lit(bars.get(0, 0.0))).otherwise(F.lit(bars.get(1, 0.0)))
+    rows = (
+        tagged.groupBy("_side", key).count().filter(F.col("count") > bar)
+        .limit(2 * max_keys).collect()
+    )
+    hot = ({}, {})
+    for side, k, n in rows:
+        hot[side][k] = (n, totals[side])
+    return hot
 
 
 def _salted(big: DataFrame, small: DataFrame, key: str, buckets: dict) -> DataFrame:
@@ -68,14 +78,18 @@ def silo_join(
     if not split_hot_keys:
         return left.join(right, key, "inner").select(*select)
     p = _partitions(left)
-    hot_r = hot_keys(right, key, 2 * p, min_hot_rows)
-    hot_l = {k: v for k, v in hot_keys(left, key, 2 * p, min_hot_rows).items() if k not in hot_r}
-    if not hot_r and not hot_l:
-        return left.join(right, key, "inner").select(*select)
+    hot_l, hot_r = hot_keys_both(left, right, key, 2 * p, min_hot_rows)
+    hot_l = {k: v for k, v in hot_l.items() if k not in hot_r}
 
     def buckets(hot: dict) -> dict:
-        # Enough buckets that each holds about one partition's share of rows.
-        return {k: max(1, min(p, math.ceil(n * p / total))) for k, (n, total) in hot.items()}
+        # Enough buckets that each holds about one partition's share of rows;
+        # a key that fits in one bucket needs no splitting.
+        b = {k: max(1, min(p, math.ceil(n * p / total))) for k, (n, total) in hot.items()}
+        return {k: v for k, v in b.items() if v > 1}
+
+    hot_r, hot_l = buckets(hot_r), buckets(hot_l)
+    if not hot_r and not hot_l:
+        return left.join(right, key, "inner").select(*select)
 
     hot_all = list(hot_r) + list(hot_l)
     cold = left.filter(~F.col(key).isin(hot_all)).join(
@@ -83,9 +97,9 @@ def silo_join(
     ).select(*select)
     parts = [cold]
     if hot_r:
-        parts.append(_salted(right, left, key, buckets(hot_r)).select(*select))
+        parts.append(_salted(right, left, key, hot_r).select(*select))
     if hot_l:
-        parts.append(_salted(left, right, key, buckets(hot_l)).select(*select))
+        parts.append(_salted(left, right, key, hot_l).select(*select))
     result = parts[0]
     for extra in parts[1:]:
         result = result.unionByName(extra)

@@ -21,6 +21,17 @@ def missing(df: DataFrame, name: str) -> Column:
     return (c.isNull() | F.isnan(c)) if _is_float(df, name) else c.isNull()
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores before CPU-heavy row-wise work, but only
+    when the input has fewer partitions than the cluster has cores (a small
+    or unsplittable source). Large inputs already arrive in many splits and
+    are returned unchanged, so they pay no extra shuffle."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def silo_split(
     df: DataFrame, key: str, silos: Mapping[str, Sequence[str]], key_as: str | None = None
 ) -> dict[str, DataFrame]:

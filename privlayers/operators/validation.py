@@ -12,15 +12,14 @@ from privlayers.functions.amounts import parse_amount
 from privlayers.functions.cpf import cpf_digits, cpf_valid
 from privlayers.functions.privacy import check_salt, salted_hash
 from privlayers.functions.shapes import LEAK_PATTERNS, email_ok, phone_ok
+from privlayers.operators.tables import spread
 
 
 def cpf_validate(df: DataFrame, column: str = "cpf", keep: Iterable[str] = ("customer_id",)) -> DataFrame:
     """Kept columns, the CPF unchanged, its eleven digits and whether it is valid."""
-    return df.select(
-        *keep, column,
-        cpf_digits(column).alias(f"{column}_digits"),
-        cpf_valid(column).alias(f"{column}_valid"),
-    )
+    d = f"{column}_digits"
+    staged = df.select(*keep, column, cpf_digits(column).alias(d))
+    return staged.select("*", cpf_valid(column, d).alias(f"{column}_valid"))
 
 
 def pii_shape_check(df: DataFrame, email: str = "email_pessoal", phone: str = "telefone") -> DataFrame:
@@ -36,16 +35,18 @@ def billing_row_check(df: DataFrame) -> DataFrame:
     ``total_ok`` and ``cpf_ok`` only inform."""
     charge = F.col("MonthlyCharges")
     total = parse_amount("TotalCharges")
-    finite = total.isNotNull() & ~F.isnan(total) & (F.abs(total) != F.lit(float("inf")))
     blank_new = (F.col("TotalCharges") == " ") & (F.col("tenure") == 0)
     key_ok = F.col("customer_id").isNotNull()
     charge_ok = charge.isNotNull() & ~F.isnan(charge)
-    return df.select(
-        "*",
+    staged = df.select("*", cpf_digits("cpf").alias("_cpf_digits"), total.alias("_total"))
+    t = F.col("_total")
+    finite = t.isNotNull() & ~F.isnan(t) & (F.abs(t) != F.lit(float("inf")))
+    return staged.select(
+        *[F.col(f"`{c}`") for c in df.columns],
         key_ok.alias("key_ok"),
         charge_ok.alias("charge_ok"),
         F.coalesce(finite | blank_new, F.lit(False)).alias("total_ok"),
-        cpf_valid("cpf").alias("cpf_ok"),
+        cpf_valid("cpf", "_cpf_digits").alias("cpf_ok"),
         (~key_ok | ~charge_ok).alias("quarantined"),
     )
 
@@ -87,7 +88,7 @@ def pii_leak_scan(df: DataFrame, patterns: Mapping[str, str] = LEAK_PATTERNS) ->
         F.count_if(F.col(f"`{c}`").rlike(p)).alias(f"{i}:{name}")
         for i, c in enumerate(text) for name, p in patterns.items()
     ]
-    counts = df.agg(*aggs)
+    counts = spread(df).agg(*aggs)
     cells = [
         F.struct(F.lit(c).alias("column_name"), F.lit(name).alias("pattern"),
                  F.col(f"`{i}:{name}`").cast("long").alias("matching_rows"))

@@ -18,7 +18,7 @@ from privlayers.functions.privacy import check_salt, mask_email, mask_phone, sal
 from privlayers.operators.audit import privacy_audit
 from privlayers.operators.features import one_hot_columns
 from privlayers.operators.joins import silo_join
-from privlayers.operators.tables import drop_incomplete, missing
+from privlayers.operators.tables import drop_incomplete, spread
 from privlayers.plans.policy import (
     CHURN_FEATURES, CHURN_POLICY, HASH, MASK_EMAIL, FeatureSpec, ProtectionPolicy,
 )
@@ -63,7 +63,7 @@ def silver_protect(
     check_salt(salt)
     key = policy.key
     crm_silo = crm.select(key, *policy.crm_columns)
-    erp_silo = drop_incomplete(erp.select(key, *policy.erp_columns), policy.required)
+    erp_silo = spread(drop_incomplete(erp.select(key, *policy.erp_columns), policy.required))
     return protect_columns(silo_join(crm_silo, erp_silo, key), salt, policy)
 
 

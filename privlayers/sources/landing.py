@@ -21,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from privlayers.operators.tables import spread
 from privlayers.sources.extracts import CRM_SCHEMA
 
 HEADER = ",".join(f.name for f in CRM_SCHEMA.fields)
@@ -51,6 +52,7 @@ def _timestamp(v: Column) -> Column:
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Every line with its ``status`` (good, skipped, quarantined), a
     ``reason`` for quarantined lines, and the parsed CRM columns."""
+    lines = spread(lines)
     line = F.regexp_replace(F.col("line"), "^\ufeff", "")
     fields = F.regexp_extract_all(line, F.lit(FIELD_TOKEN), 1)
     staged = lines.select(

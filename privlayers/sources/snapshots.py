@@ -25,7 +25,7 @@ import json
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -66,12 +66,21 @@ class SnapshotTable:
         self.path = path.rstrip("/")
         self.log_path = f"{self.path}/loads"
         self.data_root = f"{self.path}/data"
+        self._cache: list | None = None
 
     # -- log --------------------------------------------------------------
     def _events(self) -> list:
-        if not storage.path_exists(self.spark, self.log_path):
-            return []
-        return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path).collect()
+        """Log events. The single writer keeps its own copy after the first read."""
+        if self._cache is None:
+            if storage.path_exists(self.spark, self.log_path):
+                self._cache = self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path).collect()
+            else:
+                self._cache = []
+        return self._cache
+
+    def refresh(self) -> None:
+        """Forget the cached log, e.g. after another process wrote to the table."""
+        self._cache = None
 
     def loads(self) -> list[Load]:
         """Live versions in version order (the log is small: one row per load)."""
@@ -96,7 +105,9 @@ class SnapshotTable:
             load.schema_json if load else None,
             _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None),
         )
-        self.spark.createDataFrame([row], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
+        frame = self.spark.createDataFrame([row], LOG_SCHEMA)
+        frame.coalesce(1).write.mode("append").parquet(self.log_path)
+        self._events().append(T.Row(**dict(zip(LOG_SCHEMA.names, row))))
 
     def history(self) -> DataFrame:
         """One row per live version: version, row_count."""
@@ -117,9 +128,10 @@ class SnapshotTable:
             )
         version = self._next_version()
         data_dir = f"{self.data_root}/v{version:06d}-{uuid.uuid4().hex[:12]}"
-        df.write.mode("errorifexists").parquet(data_dir)
-        stored = self.spark.read.parquet(data_dir)
-        load = Load(version, data_dir, stored.count(), df.schema.json())
+        # The row count is observed while writing, so no second pass is needed.
+        seen = Observation(f"load_{uuid.uuid4().hex[:8]}")
+        df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(data_dir)
+        load = Load(version, data_dir, int(seen.get["rows"]), df.schema.json())
         self._append(version, "load", load)
         return version
 
