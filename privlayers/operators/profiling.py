@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from privlayers.functions.times import epoch_micros
 from privlayers.operators.tables import missing
 
 BLANK_TEXT = r"^[ \t\n\r]*\z"
@@ -149,14 +150,9 @@ def layer_reconciliation(crm: DataFrame, erp: DataFrame, key: str, required: str
     return _unpivot(row, [F.struct(F.lit(n).alias("metric"), F.col(n).cast("long").alias("value")) for n in names])
 
 
-def _micros(c: str) -> Column:
-    return F.expr(f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', `{c}`)")
-
-
 def delay_micros(df: DataFrame, start: str, end: str) -> Column:
-    if isinstance(df.schema[start].dataType, T.TimestampNTZType):
-        return _micros(end) - _micros(start)
-    return F.unix_micros(F.col(end)) - F.unix_micros(F.col(start))
+    """``end - start`` in microseconds, independent of the session time zone."""
+    return epoch_micros(end, df.schema[end].dataType) - epoch_micros(start, df.schema[start].dataType)
 
 
 def late_rows_report(df: DataFrame, extracted: str, landed: str, allowed_seconds: int) -> DataFrame:

@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from privlayers.functions.times import epoch_micros
+
 _FLOATS = (T.DoubleType, T.FloatType)
 
 
@@ -107,10 +109,8 @@ def _desc_key(df: DataFrame, name: str) -> list[Column]:
     """Sort fields that make ``min`` pick the greatest value (nulls last)."""
     c = F.col(name)
     dt = df.schema[name].dataType
-    if isinstance(dt, T.TimestampNTZType):
-        v = F.expr(f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', `{name}`)")
-    elif isinstance(dt, T.TimestampType):
-        v = F.unix_micros(c)
+    if isinstance(dt, (T.TimestampNTZType, T.TimestampType)):
+        v = epoch_micros(c, dt)
     elif isinstance(dt, T.DateType):
         v = F.unix_date(c)
     else:
