@@ -7,7 +7,6 @@ result in DuckDB SQL over views named after the extracts.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from privlayers import storage
 from privlayers.operators import tables

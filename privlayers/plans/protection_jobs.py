@@ -12,7 +12,6 @@ example extracts. It protects nothing; real runs pass their own secret.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from privlayers import storage
 from privlayers.functions.privacy import check_salt, mask_email, mask_phone, salted_hash

@@ -8,7 +8,6 @@ The other jobs expose its steps one by one.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from privlayers import storage
 from privlayers.operators import tables
