@@ -32,54 +32,49 @@ def privacy_audit(
       row with the same key.
 
     ``raw`` maps each raw column name to a DataFrame holding the key and that
-    column. No raw value appears in the result. Equality checks aggregate both
-    sides to distinct (key, value) pairs first, so the walk-in key and shared
-    placeholders collapse before the shuffle.
+    column. No raw value appears in the result. Silver is read once: its
+    protected values become (column, key, value) rows counted per distinct
+    triple, so the walk-in key and shared placeholders collapse map-side;
+    they meet the distinct raw triples in one left join, and one grouped
+    aggregate yields every count.
     """
     key = policy.key
+    rules = policy.protected
     present = [c for c in policy.raw_columns if c in silver.columns]
-    checks = [F.lit(len(policy.raw_columns)).cast("long").alias("raw_pii_columns__checked"),
-              F.lit(len(present)).cast("long").alias("raw_pii_columns__violations")]
-    order = ["raw_pii_columns"]
-    for r in policy.protected:
-        v = F.col(r.output)
-        checks.append(F.count(v).alias(f"{r.output}_shape__checked"))
-        checks.append(F.count_if(v.isNotNull() & ~v.rlike(_SHAPES[r.action])).alias(f"{r.output}_shape__violations"))
-        order.append(f"{r.output}_shape")
-    shape_row = silver.agg(*checks)
-
-    raw_parts = []
-    for r in policy.protected:
-        pairs = silver.filter(F.col(r.output).isNotNull()).groupBy(
-            F.col(key), F.col(r.output).alias("_v")
-        ).count()
-        originals = raw[r.source].select(F.col(key), F.col(r.source).alias("_v")).filter(
-            F.col(key).isNotNull() & F.col("_v").isNotNull()
-        ).distinct()
-        hits = pairs.join(originals, [key, "_v"], "left_semi")
-        raw_parts.append(
-            hits.agg(F.coalesce(F.sum("count"), F.lit(0)).cast("long").alias("violations"))
-            .select(F.lit(f"{r.output}_raw").alias("check_name"), "violations")
-        )
-        order.append(f"{r.output}_raw")
-    raw_counts = reduce(DataFrame.unionByName, raw_parts)
-
-    names = [n for n in order if not n.endswith("_raw")]
-    stacked = shape_row.select(F.explode(F.array(*[
-        F.struct(F.lit(n).alias("check_name"),
-                 F.col(f"{n}__checked").alias("checked"),
-                 F.col(f"{n}__violations").cast("long").alias("violations"))
-        for n in names
-    ])).alias("c")).select("c.*")
-    checked_raw = shape_row.select(*[
-        F.struct(F.lit(f"{r.output}_raw").alias("check_name"),
-                 F.col(f"{r.output}_shape__checked").alias("checked")).alias(f"s{i}")
-        for i, r in enumerate(policy.protected)
-    ])
-    raw_checked = checked_raw.select(F.explode(F.array(*checked_raw.columns)).alias("c")).select("c.*")
-    raw_rows = raw_checked.join(raw_counts, "check_name")
-    result = stacked.unionByName(raw_rows.select("check_name", "checked", "violations"))
-    return result.select(
-        "check_name", F.col("checked").cast("long"), F.col("violations").cast("long"),
-        (F.col("violations") == 0).alias("passed"),
+    cells = F.explode(F.array(*[
+        F.struct(F.lit(r.output).alias("_c"), F.col(r.output).alias("_v")) for r in rules
+    ])).alias("cell")
+    triples = (
+        silver.select(F.col(key), cells)
+        .select(key, "cell._c", "cell._v")
+        .filter(F.col("_v").isNotNull())
+        .groupBy(key, "_c", "_v").count()
+    )
+    originals = reduce(DataFrame.unionByName, [
+        raw[r.source].select(F.col(key), F.lit(r.output).alias("_c"), F.col(r.source).alias("_v"))
+        for r in rules
+    ]).filter(F.col(key).isNotNull() & F.col("_v").isNotNull()).distinct().withColumn("_raw", F.lit(True))
+    matched = triples.join(originals, [key, "_c", "_v"], "left")
+    shape = F.coalesce(*[F.when(F.col("_c") == r.output, F.col("_v").rlike(_SHAPES[r.action])) for r in rules])
+    per_column = matched.groupBy("_c").agg(
+        F.sum("count").alias("checked"),
+        F.sum(F.when(~shape, F.col("count")).otherwise(0)).alias("shape_bad"),
+        F.sum(F.when(F.col("_raw"), F.col("count")).otherwise(0)).alias("raw_bad"),
+    )
+    # Columns without any non-null value still get their rows, with zeros.
+    names = silver.sparkSession.createDataFrame([(r.output,) for r in rules], "_c string")
+    per_column = names.join(per_column, "_c", "left").select(
+        "_c", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("checked", "shape_bad", "raw_bad")]
+    )
+    rows = per_column.select(F.explode(F.array(
+        F.struct(F.concat(F.col("_c"), F.lit("_shape")).alias("check_name"), "checked",
+                 F.col("shape_bad").alias("violations")),
+        F.struct(F.concat(F.col("_c"), F.lit("_raw")).alias("check_name"), "checked",
+                 F.col("raw_bad").alias("violations")),
+    )).alias("r")).select("r.*")
+    columns_row = silver.sparkSession.createDataFrame(
+        [("raw_pii_columns", len(policy.raw_columns), len(present))],
+        "check_name string, checked long, violations long",
     )
+    result = columns_row.unionByName(rows)
+    return result.select("check_name", "checked", "violations", (F.col("violations") == 0).alias("passed"))
