@@ -95,3 +95,18 @@ def pii_leak_scan(df: DataFrame, patterns: Mapping[str, str] = LEAK_PATTERNS) ->
         for i, c in enumerate(text) for name in patterns
     ]
     return counts.select(F.explode(F.array(*cells)).alias("c")).select("c.*")
+
+
+def shared_pseudonyms(protected: DataFrame, column: str, key: str) -> DataFrame:
+    """Pseudonyms (hashed identifiers) held by two or more distinct keys.
+
+    Equal raw values hash to equal digests, so a placeholder CPF shared by
+    many customers makes unrelated customers linkable through the protected
+    table. Counted per (digest, key) first, then per digest.
+    """
+    per_key = protected.filter(F.col(column).isNotNull() & F.col(key).isNotNull()).groupBy(column, key).agg(
+        F.count(F.lit(1)).alias("_rows")
+    )
+    return per_key.groupBy(column).agg(
+        F.count(key).alias("customers"), F.sum("_rows").cast("long").alias("silver_rows")
+    ).filter(F.col("customers") >= 2)

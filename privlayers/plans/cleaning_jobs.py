@@ -13,7 +13,7 @@ from privlayers.operators import tables
 from privlayers.operators.features import binary_flags, lenient_cast, one_hot
 from privlayers.operators.joins import silo_join
 from privlayers.operators.validation import (
-    billing_row_check, cpf_validate, pii_leak_scan, pii_shape_check, shared_identifiers,
+    billing_row_check, cpf_validate, pii_leak_scan, pii_shape_check, shared_identifiers, shared_pseudonyms,
 )
 from privlayers.plans import layers
 from privlayers.plans.policy import CHURN_POLICY
@@ -264,3 +264,20 @@ PII_LEAK_SQL = f"WITH silver AS ({PROTECTED_SILVER_SQL})\n" + "\nUNION ALL\n".jo
     f"SELECT '{c}' AS column_name, '{p}' AS pattern, count(*) FILTER (WHERE {e.format(c=c)}) AS matching_rows FROM silver"
     for c in _SILVER_TEXT for p, e in _LEAK_SQL.items()
 )
+
+
+def shared_pseudonym_report_job(spark: SparkSession, source_dir: str, salt: str = EXAMPLE_SALT) -> DataFrame:
+    """Hashed CPFs in Silver that link two or more customer keys, with how
+    many customers and Silver rows share each one."""
+    crm = read_extract(spark, source_dir, "crm_customers")
+    erp = read_extract(spark, source_dir, "erp_billing")
+    silver = layers.silver_protect(crm, erp, salt)
+    return shared_pseudonyms(silver, "cpf_anonimizado", "customer_id")
+
+
+SHARED_PSEUDONYM_SQL = f"""
+SELECT cpf_anonimizado, count(DISTINCT customer_id) AS customers, count(*) AS silver_rows
+FROM ({PROTECTED_SILVER_SQL})
+WHERE cpf_anonimizado IS NOT NULL AND customer_id IS NOT NULL
+GROUP BY cpf_anonimizado HAVING count(DISTINCT customer_id) >= 2
+"""

@@ -76,3 +76,21 @@ def test_medallion_checks_salt_and_sources_before_storing(spark, data_dir):
     out = layers.medallion_refresh(spark, crm, erp, root, "fixture-salt")
     assert out["gold"].count() == layers.gold_features(layers.silver_protect(crm, erp, "fixture-salt")).count()
     assert out["audit"].count() == 7
+
+
+def test_shared_pseudonyms_match_sql(spark, data_dir):
+    from privlayers.plans import cleaning_jobs as cj
+
+    for scale in ("sf0.01", "odd"):
+        d = os.path.join(data_dir, scale)
+        assert_same(cj.shared_pseudonym_report_job(spark, d), d, cj.SHARED_PSEUDONYM_SQL)
+
+
+def test_shared_pseudonyms_on_built_rows(spark):
+    from privlayers.operators.validation import shared_pseudonyms
+
+    df = spark.createDataFrame(
+        [("h1", "a"), ("h1", "a"), ("h1", "b"), ("h2", "c"), (None, "d"), (None, "e"), ("h3", None), ("h3", "f")],
+        "h string, k string",
+    )
+    assert [tuple(r) for r in shared_pseudonyms(df, "h", "k").collect()] == [("h1", 2, 3)]
