@@ -30,12 +30,47 @@ _COMMON = {
 _NULL_MARKER = "\u0000"
 
 
+_NEEDS_QUOTES = r'(?s)^\z|[,"\r\n]|^\s|\s\z'
+
+
+def _render(field: T.StructField):
+    """Text of one CSV field: null is an empty field; text that is empty,
+    holds a comma, quote or line break, or has outer white space is quoted
+    with inner quotes doubled."""
+    c = F.col(f"`{field.name}`")
+    dt = field.dataType
+    if isinstance(dt, T.StringType):
+        quoted = F.concat(F.lit('"'), F.replace(c, F.lit('"'), F.lit('""')), F.lit('"'))
+        text = F.when(c.rlike(_NEEDS_QUOTES), quoted).otherwise(c)
+    elif isinstance(dt, T.TimestampNTZType):
+        text = F.date_format(c, _TS)
+    elif isinstance(dt, T.TimestampType):
+        text = F.date_format(c, _TS + "XXX")
+    else:
+        text = c.cast("string")
+    return F.coalesce(text, F.lit(""))
+
+
 def csv_sink(df: DataFrame, path: str) -> None:
-    """Write ``df`` as CSV files with a header, replacing earlier output at ``path``."""
-    # Zone-aware timestamps carry their offset; wall-clock ones do not.
-    df.write.mode("overwrite").options(**_COMMON).option("timestampFormat", _TS + "XXX").option(
-        "emptyValue", '""'
-    ).csv(path)
+    """Write ``df`` as CSV files with a header, replacing earlier output at ``path``.
+
+    Lines are rendered by Spark expressions; each output file starts with
+    the header, added per partition as its lines stream through.
+    """
+    header = ",".join(
+        f'"{n}"' if any(ch in n for ch in ',"\r\n') else n for n in df.columns
+    )
+    lines = df.select(F.concat_ws(",", *[_render(f) for f in df.schema.fields]).alias("value"))
+
+    def with_header(batches):
+        import pandas as pd
+
+        yield pd.DataFrame({"value": [header]})
+        yield from batches
+
+    lines.mapInPandas(with_header, "value string").write.mode("overwrite").option(
+        "lineSep", "\n"
+    ).text(path)
 
 
 class NoCsvFiles(FileNotFoundError):
