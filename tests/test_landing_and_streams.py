@@ -3,7 +3,7 @@
 import os
 from collections import Counter
 
-import landing_reference as ref
+import landing_plain as ref
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 

@@ -1,4 +1,4 @@
-"""Layer jobs against reference SQL, audits, plans and failure handling."""
+"""Layer jobs against SQL statements of the same results, audits, plans and failure handling."""
 
 import os
 
