@@ -28,11 +28,16 @@ def _unpivot(row: DataFrame, cells: list[Column]) -> DataFrame:
     return row.select(F.explode(F.array(*cells)).alias("c")).select("c.*")
 
 
+def row_count(df: DataFrame) -> DataFrame:
+    """One row, ``row_count``: every row of ``df`` counted (a partial count per
+    task, then one final sum)."""
+    return df.agg(F.count(F.lit(1)).alias("row_count"))
+
+
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """``table_name, row_count`` for each table, every row counted."""
     return _union([
-        df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
-        for name, df in tables.items()
+        row_count(df).select(F.lit(name).alias("table_name"), "row_count") for name, df in tables.items()
     ])
 
 
@@ -62,18 +67,23 @@ def category_variants(
     tables: Mapping[str, tuple[DataFrame, Sequence[str]]], documented: Mapping[str, Sequence[str]]
 ) -> DataFrame:
     """Per table, category column and distinct raw value (null included): the
-    row count and whether the value is one of the documented ones."""
-    parts = []
-    for name, (df, cols) in tables.items():
-        cells = F.explode(F.array(*[
-            F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in cols
-        ])).alias("c")
-        counted = df.select(cells).groupBy("c.column_name", "c.value").count()
-        parts.append(counted.select(F.lit(name).alias("table_name"), "column_name", "value",
-                                    F.col("count").alias("row_count")))
+    row count and whether the value is one of the documented ones.
+
+    All tables are unpivoted to (table, column, value) cells and counted in a
+    single grouped aggregation, so the job has one shuffle of pre-aggregated
+    cells however many tables and columns it covers.
+    """
+    cells = _union([
+        df.select(F.explode(F.array(*[
+            F.struct(F.lit(name).alias("table_name"), F.lit(c).alias("column_name"),
+                     F.col(c).cast("string").alias("value"))
+            for c in cols
+        ])).alias("c")).select("c.*")
+        for name, (df, cols) in tables.items()
+    ])
+    counted = cells.groupBy("table_name", "column_name", "value").agg(F.count(F.lit(1)).alias("row_count"))
     allowed = F.create_map(*[x for c, vs in documented.items() for x in (F.lit(c), F.array(*[F.lit(v) for v in vs]))])
-    out = _union(parts)
-    return out.select(
+    return counted.select(
         "table_name", "column_name", "value", "row_count",
         F.coalesce(F.array_contains(allowed[F.col("column_name")], F.col("value")), F.lit(False)).alias("documented"),
     )
