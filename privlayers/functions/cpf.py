@@ -64,3 +64,49 @@ def format_cpf(base: Column) -> Column:
         F.substring(s, 1, 3), F.lit("."), F.substring(s, 4, 3), F.lit("."),
         F.substring(s, 7, 3), F.lit("-"), c1.cast("string"), c2.cast("string"),
     )
+
+
+# Repair kinds of ``cpf_repair_kind``, in the order they are tested.
+REPAIR_KINDS = (
+    "missing",             # null or empty text
+    "valid",               # ddd.ddd.ddd-dd with correct check digits
+    "unpunctuated",        # eleven digits, no punctuation, valid
+    "reformatted",         # valid once dots, hyphens and spaces are removed
+    "leading_zeros",       # fewer than eleven digits; valid once zero-padded
+    "placeholder",         # all eleven digits equal, such as 000.000.000-00
+    "bad_check_digit",     # eleven digits, not all equal, check digit wrong
+    "unrepairable",        # anything else
+)
+
+
+def _valid_digits(d: Column) -> Column:
+    ds = [_digit(d, i) for i in range(1, 12)]
+    return (~d.rlike(r"^([0-9])\1{10}$")) & (check_digit(ds[:9]) == ds[9]) & (check_digit(ds[:10]) == ds[10])
+
+
+def cpf_repair_kind(c: str | Column, stripped: str | Column, padded: str | Column) -> Column:
+    """Which repair, if any, makes the CPF valid (see ``REPAIR_KINDS``).
+
+    ``stripped`` is the CPF without dots, hyphens and spaces, and ``padded``
+    is ``stripped`` left-padded with zeros to eleven digits when it holds 9 or
+    10 digits only; operators compute both once and pass them in.
+    """
+    v, s, p = _col(c), _col(stripped), _col(padded)
+    eleven = s.rlike(r"^[0-9]{11}$")
+    return (
+        F.when(v.isNull() | (v == ""), "missing")
+        .when(eleven & s.rlike(r"^([0-9])\1{10}$"), "placeholder")
+        .when(v.rlike(r"^[0-9]{3}\.[0-9]{3}\.[0-9]{3}-[0-9]{2}$") & _valid_digits(s), "valid")
+        .when(v.rlike(r"^[0-9]{11}$") & _valid_digits(s), "unpunctuated")
+        .when(eleven & _valid_digits(s), "reformatted")
+        .when(eleven, "bad_check_digit")
+        .when(p.isNotNull() & _valid_digits(p), "leading_zeros")
+        .otherwise("unrepairable")
+    )
+
+
+def format_digits(d: str | Column) -> Column:
+    """Eleven digits written as ddd.ddd.ddd-dd."""
+    x = _col(d)
+    return F.concat(F.substring(x, 1, 3), F.lit("."), F.substring(x, 4, 3), F.lit("."),
+                    F.substring(x, 7, 3), F.lit("-"), F.substring(x, 10, 2))

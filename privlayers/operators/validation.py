@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from privlayers.functions.amounts import parse_amount
-from privlayers.functions.cpf import cpf_digits, cpf_valid
+from privlayers.functions.cpf import cpf_digits, cpf_repair_kind, cpf_valid, format_digits
 from privlayers.functions.privacy import check_salt, salted_hash
 from privlayers.functions.shapes import LEAK_PATTERNS, email_ok, phone_ok
 from privlayers.operators.tables import spread
@@ -110,3 +110,30 @@ def shared_pseudonyms(protected: DataFrame, column: str, key: str) -> DataFrame:
     return per_key.groupBy(column).agg(
         F.count(key).alias("customers"), F.sum("_rows").cast("long").alias("silver_rows")
     ).filter(F.col("customers") >= 2)
+
+
+def cpf_repair(df: DataFrame, column: str = "cpf", keep: Iterable[str] = ("customer_id",)) -> DataFrame:
+    """Kept columns, the CPF, its repair kind and the repaired CPF.
+
+    ``cpf_repaired`` is the valid CPF as ddd.ddd.ddd-dd when the value is
+    valid or a repair makes it valid (punctuation, spaces, lost leading
+    zeros); null otherwise. Placeholders are never repaired.
+    """
+    stripped = F.translate(F.col(column), ".- ", "")
+    staged = df.select(*keep, column, stripped.alias("_s")).withColumn(
+        "_p", F.when(F.col("_s").rlike(r"^[0-9]{9,10}$"), F.lpad(F.col("_s"), 11, "0"))
+    )
+    kind = cpf_repair_kind(column, "_s", "_p")
+    staged = staged.withColumn("repair", kind)
+    repaired = (
+        F.when(F.col("repair").isin("valid", "unpunctuated", "reformatted"), format_digits("_s"))
+        .when(F.col("repair") == "leading_zeros", format_digits("_p"))
+    )
+    return staged.select(*keep, column, "repair", repaired.alias("cpf_repaired"))
+
+
+def repair_summary(repaired: DataFrame, column: str = "cpf") -> DataFrame:
+    """Rows and distinct raw values per repair kind."""
+    return repaired.groupBy("repair").agg(
+        F.count(F.lit(1)).alias("row_count"), F.count_distinct(column).alias("distinct_values")
+    )

@@ -13,7 +13,8 @@ from privlayers.operators import tables
 from privlayers.operators.features import binary_flags, lenient_cast, one_hot
 from privlayers.operators.joins import silo_join
 from privlayers.operators.validation import (
-    billing_row_check, cpf_validate, pii_leak_scan, pii_shape_check, shared_identifiers, shared_pseudonyms,
+    billing_row_check, cpf_repair, cpf_validate, pii_leak_scan, pii_shape_check, repair_summary,
+    shared_identifiers, shared_pseudonyms,
 )
 from privlayers.plans import layers
 from privlayers.plans.policy import CHURN_POLICY
@@ -281,3 +282,47 @@ FROM ({PROTECTED_SILVER_SQL})
 WHERE cpf_anonimizado IS NOT NULL AND customer_id IS NOT NULL
 GROUP BY cpf_anonimizado HAVING count(DISTINCT customer_id) >= 2
 """
+
+
+def cpf_shape_repair_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per billing row, the repair that makes its CPF valid, and the repaired CPF."""
+    return cpf_repair(read_extract(spark, source_dir, "erp_billing"))
+
+
+def cpf_repair_summary_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Billing rows and distinct CPF values per repair kind."""
+    return repair_summary(cpf_repair(read_extract(spark, source_dir, "erp_billing")))
+
+
+def _valid_sql(d: str) -> str:
+    dig = [f"CAST(substr({d}, {i}, 1) AS INTEGER)" for i in range(1, 12)]
+    c1 = "((" + " + ".join(f"{dig[i]} * {10 - i}" for i in range(9)) + ") * 10 % 11 % 10)"
+    c2 = "((" + " + ".join(f"{dig[i]} * {11 - i}" for i in range(10)) + ") * 10 % 11 % 10)"
+    repeated = "|".join(f"{k}{{11}}" for k in range(10))
+    return f"(NOT regexp_full_match({d}, '{repeated}') AND {c1} = {dig[9]} AND {c2} = {dig[10]})"
+
+
+_REPEATED = "|".join(f"{k}{{11}}" for k in range(10))
+CPF_REPAIR_SQL = rf"""
+WITH s AS (SELECT customer_id, cpf, translate(cpf, '.- ', '') AS st FROM erp_billing),
+p AS (SELECT *, CASE WHEN regexp_full_match(st, '[0-9]{{9,10}}') THEN lpad(st, 11, '0') END AS pd FROM s),
+k AS (SELECT *, CASE
+    WHEN cpf IS NULL OR cpf = '' THEN 'missing'
+    WHEN regexp_full_match(st, '[0-9]{{11}}') AND regexp_full_match(st, '{_REPEATED}') THEN 'placeholder'
+    WHEN regexp_full_match(cpf, '[0-9]{{3}}\.[0-9]{{3}}\.[0-9]{{3}}-[0-9]{{2}}') AND {_valid_sql('st')} THEN 'valid'
+    WHEN regexp_full_match(cpf, '[0-9]{{11}}') AND {_valid_sql('st')} THEN 'unpunctuated'
+    WHEN regexp_full_match(st, '[0-9]{{11}}') AND {_valid_sql('st')} THEN 'reformatted'
+    WHEN regexp_full_match(st, '[0-9]{{11}}') THEN 'bad_check_digit'
+    WHEN pd IS NOT NULL AND {_valid_sql('pd')} THEN 'leading_zeros'
+    ELSE 'unrepairable' END AS repair FROM p)
+SELECT customer_id, cpf, repair,
+       CASE WHEN repair IN ('valid', 'unpunctuated', 'reformatted')
+              THEN substr(st, 1, 3) || '.' || substr(st, 4, 3) || '.' || substr(st, 7, 3) || '-' || substr(st, 10, 2)
+            WHEN repair = 'leading_zeros'
+              THEN substr(pd, 1, 3) || '.' || substr(pd, 4, 3) || '.' || substr(pd, 7, 3) || '-' || substr(pd, 10, 2)
+       END AS cpf_repaired
+FROM k
+"""
+CPF_REPAIR_SUMMARY_SQL = f"""
+SELECT repair, count(*) AS row_count, count(DISTINCT cpf) AS distinct_values FROM ({CPF_REPAIR_SQL}) GROUP BY repair
+"""

@@ -116,3 +116,22 @@ def test_dense_index_and_unique_ids(spark):
     contacts = synthetic_contacts(df, "customerID", 42).collect()
     again = synthetic_contacts(df.repartition(4), "customerID", 42).collect()
     assert Counter(map(tuple, contacts)) == Counter(map(tuple, again))
+
+
+def test_cpf_repair_kinds(spark):
+    from privlayers.operators.validation import cpf_repair
+
+    # Generated CPF-shaped test numbers, not real people's.
+    rows = [("a", "529.982.247-25"), ("b", "52998224725"), ("c", " 529.982.247 25"), ("d", "52998224726"),
+            ("e", "000.000.000-00"), ("f", "39053344705"), ("g", "3905334470-5"), ("h", "5334470-70"),
+            ("i", None), ("j", ""), ("k", "abc")]
+    df = spark.createDataFrame(rows, "customer_id string, cpf string")
+    out = {r.customer_id: (r.repair, r.cpf_repaired) for r in cpf_repair(df).collect()}
+    assert out["a"] == ("valid", "529.982.247-25")
+    assert out["b"] == ("unpunctuated", "529.982.247-25")
+    assert out["c"] == ("reformatted", "529.982.247-25")
+    assert out["d"] == ("bad_check_digit", None)
+    assert out["e"] == ("placeholder", None)
+    assert out["f"][0] == "unpunctuated" and out["g"][0] == "reformatted"
+    assert out["h"] == ("leading_zeros", "005.334.470-70")
+    assert out["i"] == ("missing", None) and out["j"] == ("missing", None) and out["k"] == ("unrepairable", None)
