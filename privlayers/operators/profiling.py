@@ -219,3 +219,15 @@ def numeric_summary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
                  F.col(f"lo{i}").alias("min_value"), F.col(f"hi{i}").alias("max_value"))
         for i, c in enumerate(columns)
     ])
+
+
+def summary_drift(before: DataFrame, after: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per numeric column: rows, nulls and mean before and after, and the change of the mean."""
+    b = numeric_summary(before, columns).select(
+        "column_name", F.col("row_count").alias("rows_before"), F.col("null_count").alias("nulls_before"),
+        F.col("mean").alias("mean_before"))
+    a = numeric_summary(after, columns).select(
+        "column_name", F.col("row_count").alias("rows_after"), F.col("null_count").alias("nulls_after"),
+        F.col("mean").alias("mean_after"))
+    # One row per column on each side.
+    return b.join(a, "column_name").withColumn("mean_change", F.col("mean_after") - F.col("mean_before"))

@@ -7,6 +7,7 @@ result in DuckDB SQL over views named after the extracts.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from privlayers import storage
 from privlayers.operators import tables
@@ -326,3 +327,26 @@ FROM k
 CPF_REPAIR_SUMMARY_SQL = f"""
 SELECT repair, count(*) AS row_count, count(DISTINCT cpf) AS distinct_values FROM ({CPF_REPAIR_SQL}) GROUP BY repair
 """
+
+
+def raw_pii_discovery_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per text column of the raw CRM and billing extracts and per pattern,
+    rows holding something shaped like a CPF, e-mail address or phone number,
+    to find personal data in columns a protection policy does not cover."""
+    parts = []
+    for table in ("crm_customers", "erp_billing"):
+        scan = pii_leak_scan(read_extract(spark, source_dir, table))
+        parts.append(scan.select(F.lit(table).alias("table_name"), "*"))
+    return parts[0].unionByName(parts[1])
+
+
+_RAW_TEXT = {
+    "crm_customers": ("customer_id", "nome_completo", "email_pessoal", "telefone", "gender", "Partner",
+                      "Dependents", "InternetService", "TechSupport", "Contract", "Churn"),
+    "erp_billing": ("customer_id", "cpf", "PaymentMethod", "TotalCharges", "PaperlessBilling"),
+}
+RAW_PII_DISCOVERY_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, '{p}' AS pattern, "
+    f"count(*) FILTER (WHERE {e.format(c=c)}) AS matching_rows FROM {t}"
+    for t, cols in _RAW_TEXT.items() for c in cols for p, e in _LEAK_SQL.items()
+)

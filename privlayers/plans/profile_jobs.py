@@ -7,6 +7,7 @@ result in DuckDB SQL over views named after the extracts.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from privlayers.operators import profiling
 from privlayers.plans import layers
@@ -208,3 +209,41 @@ GOLD_SUMMARY_SQL = "WITH gold AS (" + GOLD_FEATURES_SQL + ")\n" + "\nUNION ALL\n
     f"avg(CAST({c} AS DOUBLE)) AS mean, min(CAST({c} AS DOUBLE)) AS min_value, max(CAST({c} AS DOUBLE)) AS max_value FROM gold"
     for c in GOLD_NUMERIC
 )
+
+
+def _latest_month_start(erp: DataFrame):
+    return erp.agg(F.max(F.trunc(F.to_date("extracted_at"), "month"))).first()[0]
+
+
+def gold_latest_month_drift_job(spark: SparkSession, source_dir: str, salt: str = EXAMPLE_SALT) -> DataFrame:
+    """How each numeric Gold column moves when the latest extraction month
+    arrives: Gold from extracts before that month against Gold from all
+    extracts (row and null counts, means and the change of the mean)."""
+    crm = read_extract(spark, source_dir, "crm_customers")
+    erp = read_extract(spark, source_dir, "erp_billing")
+    cut = _latest_month_start(erp)
+    earlier = F.col("extracted_at") < F.lit(cut).cast("timestamp_ntz")
+    before = layers.gold_features(layers.silver_protect(crm.filter(earlier), erp.filter(earlier), salt), CHURN_FEATURES)
+    after = layers.gold_features(layers.silver_protect(crm, erp, salt), CHURN_FEATURES)
+    return profiling.summary_drift(before, after, GOLD_NUMERIC)
+
+
+def _gold_sql_before() -> str:
+    cut = "(SELECT max(date_trunc('month', extracted_at)) FROM erp_billing)"
+    return (GOLD_FEATURES_SQL
+            .replace("FROM crm_customers c", f"FROM (SELECT * FROM crm_customers WHERE extracted_at < {cut}) c")
+            .replace("JOIN erp_billing e", f"JOIN (SELECT * FROM erp_billing WHERE extracted_at < {cut}) e"))
+
+
+def _summary_cte(name: str, gold_sql: str) -> str:
+    return f"{name} AS (" + " UNION ALL ".join(
+        f"SELECT '{c}' AS column_name, count(*) AS n, count(*) FILTER (WHERE {c} IS NULL) AS nulls, "
+        f"avg(CAST({c} AS DOUBLE)) AS mean FROM ({gold_sql})" for c in GOLD_NUMERIC) + ")"
+
+
+GOLD_DRIFT_SQL = f"""
+WITH {_summary_cte('b', _gold_sql_before())}, {_summary_cte('a', GOLD_FEATURES_SQL)}
+SELECT b.column_name, b.n AS rows_before, b.nulls AS nulls_before, b.mean AS mean_before,
+       a.n AS rows_after, a.nulls AS nulls_after, a.mean AS mean_after, a.mean - b.mean AS mean_change
+FROM b JOIN a USING (column_name)
+"""
