@@ -3,11 +3,13 @@
 Layout of a table folder::
 
     <table>/data/v<version>-<id>/   one folder of Parquet files per load
-    <table>/loads/                  Parquet log, one small file per event
+    <table>/loads/<n>.json          log, one small commit file per event
 
 A load first writes its data folder; only after that succeeds is a row
 appended to the log, so a load that fails midway is never listed and readers
-keep seeing the previous version. Log events are appended, never rewritten:
+keep seeing the previous version. Commit files are written under a temporary
+name and renamed into place; their number grows with the loads, not with the
+data, and the Spark driver reads them directly. Log events are appended, never rewritten:
 ``load`` adds a version, ``purge`` marks a version as removed. Readers take the
 latest listed version, or a named one for time travel. One writer per table is
 assumed; the log guards against failed jobs, not concurrent writers.
@@ -31,14 +33,17 @@ from pyspark.sql import types as T
 
 from privlayers import storage
 
-LOG_SCHEMA = T.StructType([
-    T.StructField("version", T.LongType(), False),
-    T.StructField("event", T.StringType(), False),
-    T.StructField("data_dir", T.StringType(), True),
-    T.StructField("row_count", T.LongType(), True),
-    T.StructField("schema_json", T.StringType(), True),
-    T.StructField("recorded_at", T.TimestampNTZType(), False),
-])
+_EVENT_FIELDS = ("version", "event", "data_dir", "row_count", "schema_json", "recorded_at")
+
+
+@dataclass(frozen=True)
+class _Event:
+    version: int
+    event: str
+    data_dir: str | None
+    row_count: int | None
+    schema_json: str | None
+    recorded_at: str
 
 
 class SnapshotError(RuntimeError):
@@ -70,12 +75,13 @@ class SnapshotTable:
 
     # -- log --------------------------------------------------------------
     def _events(self) -> list:
-        """Log events. The single writer keeps its own copy after the first read."""
+        """Log events in commit order. The single writer keeps its own copy
+        after the first read."""
         if self._cache is None:
-            if storage.path_exists(self.spark, self.log_path):
-                self._cache = self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path).collect()
-            else:
-                self._cache = []
+            names = [n for n in storage.list_names(self.spark, self.log_path) if n.endswith(".json")]
+            self._cache = [
+                _Event(**json.loads(storage.read_text(self.spark, f"{self.log_path}/{n}"))) for n in names
+            ]
         return self._cache
 
     def refresh(self) -> None:
@@ -98,16 +104,17 @@ class SnapshotTable:
         return 1 + max((e.version for e in events), default=-1)
 
     def _append(self, version: int, event: str, load: Load | None) -> None:
-        row = (
+        entry = _Event(
             version, event,
             load.data_dir if load else None,
             load.row_count if load else None,
             load.schema_json if load else None,
-            _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None),
+            _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None).isoformat(),
         )
-        frame = self.spark.createDataFrame([row], LOG_SCHEMA)
-        frame.coalesce(1).write.mode("append").parquet(self.log_path)
-        self._events().append(T.Row(**dict(zip(LOG_SCHEMA.names, row))))
+        events = self._events()
+        name = f"{self.log_path}/{len(events):020d}.json"
+        storage.write_text_atomic(self.spark, name, json.dumps(entry.__dict__))
+        events.append(entry)
 
     def history(self) -> DataFrame:
         """One row per live version: version, row_count."""
