@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from privlayers.operators import profiling
+from privlayers.operators import changes, profiling
 from privlayers.plans import layers
 from privlayers.plans.policy import CHURN_FEATURES, DOCUMENTED_VALUES
 from privlayers.plans.protection_jobs import EXAMPLE_SALT, GOLD_FEATURES_SQL
@@ -247,3 +247,38 @@ SELECT b.column_name, b.n AS rows_before, b.nulls AS nulls_before, b.mean AS mea
        a.n AS rows_after, a.nulls AS nulls_after, a.mean AS mean_after, a.mean - b.mean AS mean_change
 FROM b JOIN a USING (column_name)
 """
+
+
+CRM_TRACKED_FIELDS = ("nome_completo", "email_pessoal", "telefone", "gender", "SeniorCitizen", "Partner",
+                      "Dependents", "InternetService", "TechSupport", "Contract", "Churn")
+
+
+def crm_change_log_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per month and CRM field: consecutive extract pairs of a customer, how
+    many changed the field, and how many customers had such a change. Shows
+    how often contact data, contracts and churn move between extracts,
+    without any raw value."""
+    crm = read_extract(spark, source_dir, "crm_customers")
+    return changes.field_changes(crm, "customer_id", "extracted_at", CRM_TRACKED_FIELDS)
+
+
+def _crm_change_log_sql() -> str:
+    cols = ", ".join(CRM_TRACKED_FIELDS)
+    order = ", ".join(f"{c} ASC NULLS FIRST" for c in ("extracted_at", *CRM_TRACKED_FIELDS))
+    lags = ", ".join(f"lag({c}) OVER w AS p_{c}" for c in CRM_TRACKED_FIELDS)
+    per_field = "\nUNION ALL\n".join(
+        f"SELECT month, '{c}' AS field, count(*) AS pairs, "
+        f"count(*) FILTER (WHERE {c} IS DISTINCT FROM p_{c}) AS changes, "
+        f"count(DISTINCT customer_id) FILTER (WHERE {c} IS DISTINCT FROM p_{c}) AS customers "
+        f"FROM o WHERE rn > 1 GROUP BY month"
+        for c in CRM_TRACKED_FIELDS
+    )
+    return f"""
+WITH s AS (SELECT DISTINCT customer_id, extracted_at, {cols} FROM crm_customers WHERE customer_id IS NOT NULL),
+o AS (SELECT *, CAST(date_trunc('month', extracted_at) AS DATE) AS month, {lags}, row_number() OVER w AS rn
+      FROM s WINDOW w AS (PARTITION BY customer_id ORDER BY {order}))
+{per_field}
+"""
+
+
+CRM_CHANGE_LOG_SQL = _crm_change_log_sql()
