@@ -26,22 +26,22 @@ def hot_keys_both(left: DataFrame, right: DataFrame, key: str, max_keys: int, mi
     """Hot keys of each side: non-null keys holding more than 1/``max_keys``
     of that side's non-null rows (and at least ``min_rows``), mapped to
     (rows, side total). At most ``max_keys`` keys per side can qualify, which
-    bounds what is collected. Two jobs: side totals, then the hot keys."""
+    bounds what is collected. One query: the per-key counts are shuffled once
+    and feed both the side totals (two rows, broadcast) and the filter."""
     tagged = left.select(F.lit(0).alias("_side"), F.col(key)).unionByName(
         right.select(F.lit(1).alias("_side"), F.col(key))
     ).filter(F.col(key).isNotNull())
-    totals = {r[0]: r[1] for r in tagged.groupBy("_side").count().collect()}
-    if not totals:
-        return {}, {}
-    bars = {s: max(min_rows, n / max_keys) for s, n in totals.items()}
-    bar = F.when(F.col("_side") == 0, F.lit(bars.get(0, 0.0))).otherwise(F.lit(bars.get(1, 0.0)))
+    counts = tagged.groupBy("_side", key).count()
+    totals = counts.groupBy("_side").agg(F.sum("count").alias("_total"))
     rows = (
-        tagged.groupBy("_side", key).count().filter(F.col("count") > bar)
+        counts.join(F.broadcast(totals), "_side")
+        .filter((F.col("count") > F.lit(min_rows)) & (F.col("count") * F.lit(max_keys) > F.col("_total")))
+        .select("_side", key, "count", "_total")
         .limit(2 * max_keys).collect()
     )
     hot = ({}, {})
-    for side, k, n in rows:
-        hot[side][k] = (n, totals[side])
+    for side, k, n, total in rows:
+        hot[side][k] = (n, total)
     return hot
 
 

@@ -27,7 +27,11 @@ def spread(df: DataFrame) -> DataFrame:
     """Spread rows over all cores before CPU-heavy row-wise work, but only
     when the input has fewer partitions than the cluster has cores (a small
     or unsplittable source). Large inputs already arrive in many splits and
-    are returned unchanged, so they pay no extra shuffle."""
+    are returned unchanged, so they pay no extra shuffle.
+
+    Call it on a source read (scan, filter, projection) only: counting the
+    partitions of a plan that holds a shuffle runs that shuffle under adaptive
+    execution, so the work would be done twice."""
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)

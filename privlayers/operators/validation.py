@@ -12,7 +12,6 @@ from privlayers.functions.amounts import parse_amount
 from privlayers.functions.cpf import cpf_digits, cpf_repair_kind, cpf_valid, format_digits
 from privlayers.functions.privacy import check_salt, salted_hash
 from privlayers.functions.shapes import LEAK_PATTERNS, email_ok, phone_ok
-from privlayers.operators.tables import spread
 
 
 def cpf_validate(df: DataFrame, column: str = "cpf", keep: Iterable[str] = ("customer_id",)) -> DataFrame:
@@ -82,13 +81,15 @@ def pii_leak_scan(df: DataFrame, patterns: Mapping[str, str] = LEAK_PATTERNS) ->
     """For every text column and pattern, the rows whose value contains it.
 
     One scan and one aggregation compute all counters; the result is unpivoted.
+    The counters run in the input's own partitions: Silver comes from a join,
+    whose output is already spread over tasks.
     """
     text = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
     aggs = [
         F.count_if(F.col(f"`{c}`").rlike(p)).alias(f"{i}:{name}")
         for i, c in enumerate(text) for name, p in patterns.items()
     ]
-    counts = spread(df).agg(*aggs)
+    counts = df.agg(*aggs)
     cells = [
         F.struct(F.lit(c).alias("column_name"), F.lit(name).alias("pattern"),
                  F.col(f"`{i}:{name}`").cast("long").alias("matching_rows"))
