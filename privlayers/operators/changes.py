@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from privlayers import storage
+from privlayers.functions.amounts import parse_amount
 
 _INDEX_BITS = 33  # monotonically_increasing_id: partition index above, row index below
 
@@ -105,3 +106,40 @@ def field_changes(
         F.count_if(F.col("changed")).alias("changes"),
         F.count_distinct(F.when(F.col("changed"), F.col(key))).alias(key_label),
     )
+
+
+def billing_sequence_breaks(
+    erp: DataFrame, key: str = "customer_id", time: str = "extracted_at", landed: str = "landed_at",
+    counter: str = "tenure", amount: str = "TotalCharges",
+) -> DataFrame:
+    """Per calendar month of the later row: consecutive pairs of distinct
+    billing rows of a key, and the pairs that break the monthly sequence.
+
+    Rows of a key are ordered by extraction, then landing time, then the other
+    columns. A customer's months as a customer (``counter``) and amount billed
+    so far (``amount``, parsed leniently) never fall from one extract to the
+    next, and one extract holds one row per customer. Breaks point at a key
+    shared by several people (the walk-in account), a reused key, or a faulty
+    extract: ``same_extract`` (two different rows with the same extraction
+    time), ``<counter>_down`` and ``amount_down`` (both values present, amounts
+    not NaN), and ``customers`` with any break. Exact copies are removed first.
+    """
+    rest = [c for c in erp.columns if c not in (key, time, landed)]
+    states = erp.filter(F.col(key).isNotNull()).distinct()
+    pairs = consecutive_pairs(states, key, [time, landed, *rest])
+    now, before = parse_amount(amount), parse_amount("prev_" + amount)
+    same = F.col(time) == F.col("prev_" + time)
+    counter_down = F.coalesce(F.col(counter) < F.col("prev_" + counter), F.lit(False))
+    amount_down = F.coalesce((now < before) & ~F.isnan(now) & ~F.isnan(before), F.lit(False))
+    flagged = pairs.select(
+        key, F.trunc(F.to_date(F.col(time)), "month").alias("month"),
+        same.alias("_same"), counter_down.alias("_counter"), amount_down.alias("_amount"),
+    )
+    broken = F.col("_same") | F.col("_counter") | F.col("_amount")
+    return flagged.groupBy("month").agg(
+        F.count(F.lit(1)).alias("pairs"),
+        F.count_if("_same").alias("same_extract"),
+        F.count_if("_counter").alias(f"{counter}_down"),
+        F.count_if("_amount").alias("amount_down"),
+        F.count_distinct(F.when(broken, F.col(key))).alias("customers"),
+    )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from privlayers.operators import changes, profiling
 from privlayers.plans import layers
 from privlayers.plans.policy import CHURN_FEATURES, DOCUMENTED_VALUES
-from privlayers.plans.protection_jobs import EXAMPLE_SALT, GOLD_FEATURES_SQL
+from privlayers.plans.protection_jobs import EXAMPLE_SALT, GOLD_FEATURES_SQL, amount_sql
 from privlayers.sources.extracts import SCHEMAS, read_extract
 
 RAW_TABLES = ("crm_customers", "erp_billing", "churn_base", "crm_landing_lines")
@@ -282,3 +282,37 @@ o AS (SELECT *, CAST(date_trunc('month', extracted_at) AS DATE) AS month, {lags}
 
 
 CRM_CHANGE_LOG_SQL = _crm_change_log_sql()
+
+
+def billing_sequence_breaks_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per month: consecutive billing rows of a customer, and those where two
+    rows share one extract, tenure falls or the amount billed so far falls,
+    to find keys that are not one customer before they reach Silver."""
+    erp = read_extract(spark, source_dir, "erp_billing")
+    return changes.billing_sequence_breaks(erp)
+
+
+def _billing_sequence_sql() -> str:
+    cols = [f.name for f in SCHEMAS["erp_billing"].fields]
+    rest = [c for c in cols if c not in ("customer_id", "extracted_at", "landed_at")]
+    order = ", ".join(f"{c} ASC NULLS FIRST" for c in ("extracted_at", "landed_at", *rest))
+    now, before = amount_sql("TotalCharges"), amount_sql("p_total")
+    return f"""
+WITH s AS (SELECT DISTINCT * FROM erp_billing WHERE customer_id IS NOT NULL),
+o AS (SELECT *, lag(extracted_at) OVER w AS p_extracted, lag(tenure) OVER w AS p_tenure,
+             lag(TotalCharges) OVER w AS p_total, row_number() OVER w AS rn
+      FROM s WINDOW w AS (PARTITION BY customer_id ORDER BY {order})),
+a AS (SELECT *, {now} AS t_now, {before} AS t_before FROM o WHERE rn > 1),
+f AS (SELECT customer_id, CAST(date_trunc('month', extracted_at) AS DATE) AS month,
+             extracted_at = p_extracted AS same_extract,
+             coalesce(tenure < p_tenure, false) AS tenure_down,
+             coalesce(t_now < t_before AND NOT isnan(t_now) AND NOT isnan(t_before), false) AS amount_down
+      FROM a)
+SELECT month, count(*) AS pairs, count(*) FILTER (WHERE same_extract) AS same_extract,
+       count(*) FILTER (WHERE tenure_down) AS tenure_down, count(*) FILTER (WHERE amount_down) AS amount_down,
+       count(DISTINCT customer_id) FILTER (WHERE same_extract OR tenure_down OR amount_down) AS customers
+FROM f GROUP BY month
+"""
+
+
+BILLING_SEQUENCE_SQL = _billing_sequence_sql()

@@ -3,7 +3,9 @@
 import datetime as dt
 from collections import Counter, defaultdict
 
-from privlayers.operators.changes import consecutive_pairs, field_changes, global_positions
+from privlayers.operators.changes import (
+    billing_sequence_breaks, consecutive_pairs, field_changes, global_positions,
+)
 
 
 def _brute_pairs(rows):
@@ -62,3 +64,24 @@ def test_field_changes_count_null_as_a_value_and_skip_copies(spark):
            for r in field_changes(df, "id", "ts", ["e", "n"]).collect()}
     feb = dt.date(2025, 2, 1)
     assert got == {(feb, "e"): (3, 1, 1), (feb, "n"): (3, 1, 1)}
+
+
+def test_billing_sequence_breaks_flag_falls_and_shared_extracts(spark):
+    t = [dt.datetime(2025, m, 10) for m in (1, 2, 3)]
+    late = dt.datetime(2025, 3, 30)
+    schema = ("customer_id string, TotalCharges string, tenure int, "
+              "extracted_at timestamp_ntz, landed_at timestamp_ntz")
+    rows = [
+        ("a", "10.00", 1, t[0], t[0]), ("a", "20.00", 2, t[1], t[1]), ("a", "30.00", 3, t[2], t[2]),
+        ("a", "30.00", 3, t[2], t[2]),  # the same file landed twice
+        ("w", "50.00", 5, t[0], t[0]), ("w", "7.00", 1, t[1], t[1]),  # shared key: both fall
+        ("w", "abc", 4, t[1], late),  # same extract as the row before; amount does not parse
+        ("n", "NaN", 2, t[0], t[0]), ("n", "1.00", 3, t[1], t[1]),  # NaN is never a fall
+        (None, "1.00", 1, t[0], t[0]),
+    ]
+    df = spark.createDataFrame(rows, schema)
+    got = {r.month: tuple(r)[1:] for r in billing_sequence_breaks(df).collect()}
+    assert got == {
+        dt.date(2025, 2, 1): (4, 1, 1, 1, 1),
+        dt.date(2025, 3, 1): (1, 0, 0, 0, 0),
+    }
