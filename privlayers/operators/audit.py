@@ -78,3 +78,47 @@ def privacy_audit(
     )
     result = columns_row.unionByName(rows)
     return result.select("check_name", "checked", "violations", (F.col("violations") == 0).alias("passed"))
+
+
+def linkability(protected: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """Per protected column: how well its values still single out a customer.
+
+    Hashing keeps equal inputs equal, and masks keep most of the value (the
+    e-mail's first letter and domain, all but four phone digits), so a
+    protected value held by one customer links that customer across tables.
+    Columns: ``column_name``, ``row_count`` (rows with a value and a key),
+    ``customers`` (distinct keys with a value), ``distinct_values``,
+    ``single_customer_values`` (values held by exactly one customer) and
+    ``largest_group`` (most customers sharing one value).
+
+    Counted per (column, value, key) first, so the rows of a hot key or a
+    shared placeholder collapse map-side; every later step sees one row per
+    value or per key.
+    """
+    cells = F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").alias("_v")) for c in columns
+    ])).alias("cell")
+    per_key = (
+        protected.select(key, cells).select(key, "cell.column_name", "cell._v")
+        .filter(F.col(key).isNotNull() & F.col("_v").isNotNull())
+        .groupBy("column_name", "_v", key).agg(F.count(F.lit(1)).alias("_rows"))
+    )
+    per_value = per_key.groupBy("column_name", "_v").agg(
+        F.count(F.lit(1)).alias("_customers"), F.sum("_rows").alias("_rows")
+    )
+    values = per_value.groupBy("column_name").agg(
+        F.sum("_rows").cast("long").alias("row_count"),
+        F.count(F.lit(1)).alias("distinct_values"),
+        F.count_if(F.col("_customers") == 1).alias("single_customer_values"),
+        F.max("_customers").alias("largest_group"),
+    )
+    keys = per_key.select("column_name", key).distinct().groupBy("column_name").agg(
+        F.count(F.lit(1)).alias("customers")
+    )
+    # Columns without any value still get a row, with zeros.
+    names = protected.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    joined = names.join(values, "column_name", "left").join(keys, "column_name", "left")
+    counts = ("row_count", "customers", "distinct_values", "single_customer_values", "largest_group")
+    return joined.select(
+        "column_name", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in counts]
+    )

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from privlayers import storage
 from privlayers.functions.privacy import check_salt, mask_email, mask_phone, salted_hash
-from privlayers.operators.audit import audit_preview, privacy_audit
+from privlayers.operators.audit import audit_preview, linkability, privacy_audit
 from privlayers.plans import layers
 from privlayers.plans.policy import CHURN_FEATURES, CHURN_ONE_HOT, CHURN_POLICY, FeatureSpec
 from privlayers.sources.extracts import read_extract
@@ -276,3 +276,26 @@ SELECT c.customer_id, c.gender, c.SeniorCitizen, c.Partner, c.Dependents, c.Inte
        regexp_replace(c.telefone, '[0-9]{{4}}(\n?)$', '****\1') AS telefone_mascarado
 FROM c JOIN e ON c.customer_id = e.customer_id
 """
+
+
+PROTECTED_COLUMNS = ["cpf_anonimizado", "email_mascarado", "telefone_mascarado"]
+
+
+def protected_value_linkability_job(spark: SparkSession, source_dir: str, salt: str = EXAMPLE_SALT) -> DataFrame:
+    """Per protected Silver column: customers, distinct values, values held by
+    one customer only and the largest group sharing a value. Quantifies that
+    hashing and masking pseudonymise rather than anonymise."""
+    check_salt(salt)
+    silver = layers.silver_protect(_crm(spark, source_dir), _erp(spark, source_dir), salt)
+    return linkability(silver, "customer_id", PROTECTED_COLUMNS)
+
+
+PROTECTED_LINKABILITY_SQL = f"WITH silver AS ({PROTECTED_SILVER_SQL})\n" + "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS column_name, coalesce(sum(n), 0) AS row_count,
+       (SELECT count(DISTINCT customer_id) FROM silver WHERE {c} IS NOT NULL) AS customers,
+       count(*) AS distinct_values, count(*) FILTER (WHERE k = 1) AS single_customer_values,
+       coalesce(max(k), 0) AS largest_group
+FROM (SELECT {c}, count(*) AS n, count(DISTINCT customer_id) AS k FROM silver
+      WHERE {c} IS NOT NULL AND customer_id IS NOT NULL GROUP BY {c})"""
+    for c in PROTECTED_COLUMNS
+)

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from privlayers.operators import tables
+from privlayers.operators.audit import linkability
 from privlayers.operators.features import binary_flags, one_hot
 from privlayers.operators.joins import silo_join
 from privlayers.operators.sampling import exact_size, mark_exact, sample_exact
@@ -135,3 +136,18 @@ def test_cpf_repair_kinds(spark):
     assert out["f"][0] == "unpunctuated" and out["g"][0] == "reformatted"
     assert out["h"] == ("leading_zeros", "005.334.470-70")
     assert out["i"] == ("missing", None) and out["j"] == ("missing", None) and out["k"] == ("unrepairable", None)
+
+
+def test_linkability_counts_values_per_customer(spark):
+    rows = [
+        ("a", "h1", "m1"), ("a", "h1", "m1"),  # one customer, two rows, same values
+        ("b", "h2", "m1"), ("c", "h2", None),  # h2 and m1 are shared by two customers
+        ("d", "h3", "m2"), (None, "h4", "m3"),  # a null key is not counted
+    ]
+    df = spark.createDataFrame(rows, "k string, h string, m string")
+    got = {r.column_name: tuple(r)[1:] for r in linkability(df, "k", ["h", "m", "k"]).collect()}
+    assert got["h"] == (5, 4, 3, 2, 2)
+    assert got["m"] == (4, 3, 2, 1, 2)
+    assert got["k"] == (5, 4, 4, 4, 1)
+    empty = linkability(df.filter("k = 'none'"), "k", ["h"]).collect()
+    assert [tuple(r) for r in empty] == [("h", 0, 0, 0, 0, 0)]
