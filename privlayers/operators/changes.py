@@ -29,12 +29,6 @@ from privlayers.functions.amounts import parse_amount
 _INDEX_BITS = 33  # monotonically_increasing_id: partition index above, row index below
 
 
-def _ensure_checkpoint_dir(df: DataFrame) -> None:
-    sc = df.sparkSession.sparkContext
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(storage.shared_dir(df.sparkSession))
-
-
 def global_positions(df: DataFrame, order: Sequence[str], partitions: int | None = None) -> DataFrame:
     """``df`` with ``_pos``, its 0-based position when sorted by ``order``
     (ascending, nulls first), without gathering rows into one task."""
@@ -42,7 +36,7 @@ def global_positions(df: DataFrame, order: Sequence[str], partitions: int | None
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort = [F.col(f"`{c}`").asc_nulls_first() for c in order]
     ranged = df.repartitionByRange(n, *sort).sortWithinPartitions(*sort)
-    _ensure_checkpoint_dir(df)
+    storage.ensure_checkpoint_dir(spark)
     marked = ranged.withColumn("_mid", F.monotonically_increasing_id()).checkpoint()
     part = F.shiftright(F.col("_mid"), _INDEX_BITS)
     index = F.col("_mid").bitwiseAND(F.lit((1 << _INDEX_BITS) - 1))

@@ -17,7 +17,10 @@ def churn_score_model_job(spark: SparkSession, source_dir: str, salt: str = EXAM
     crm = read_extract(spark, source_dir, "crm_customers")
     erp = read_extract(spark, source_dir, "erp_billing")
     gold = layers.gold_features(layers.silver_protect(crm, erp, salt))
-    examples = customer_examples(gold)
+    # Fitting the scaler, the regression and scoring each read the examples;
+    # checkpointing them once keeps the Silver join from running three times.
+    storage.ensure_checkpoint_dir(spark)
+    examples = customer_examples(gold).checkpoint()
     model = train_churn_model(examples.filter(~held_out()))
     model.write().save(f"{storage.new_run_root(spark, 'churn_score_model')}/model")
     return score_customers(model, examples.filter(held_out()))
