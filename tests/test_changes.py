@@ -3,6 +3,9 @@
 import datetime as dt
 from collections import Counter, defaultdict
 
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
+
 from privlayers.operators.changes import (
     billing_sequence_breaks, consecutive_pairs, field_changes, global_positions,
 )
@@ -85,3 +88,26 @@ def test_billing_sequence_breaks_flag_falls_and_shared_extracts(spark):
         dt.date(2025, 2, 1): (4, 1, 1, 1, 1),
         dt.date(2025, 3, 1): (1, 0, 0, 0, 0),
     }
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    rows=st.lists(
+        st.tuples(
+            st.sampled_from(["hot", "hot", "hot", "a", "b", None]),
+            st.one_of(st.none(), st.integers(0, 6)),
+            st.one_of(st.none(), st.sampled_from(["x", "y", ""])),
+        ),
+        max_size=60,
+    ),
+    parts=st.integers(1, 9),
+)
+def test_consecutive_pairs_property(spark, rows, parts):
+    df = spark.createDataFrame(rows, "k string, t int, v string").distinct()
+    distinct_rows = list(set(rows))
+    spark.conf.set("spark.sql.shuffle.partitions", str(parts))
+    try:
+        got = Counter(tuple(r) for r in consecutive_pairs(df, "k", ["t", "v"]).collect())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert got == _brute_pairs(distinct_rows)
