@@ -13,6 +13,7 @@ the other side are copied once per bucket; all other keys join normally.
 from __future__ import annotations
 
 import math
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,29 +23,72 @@ def _partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def hot_keys_both(left: DataFrame, right: DataFrame, key: str, max_keys: int, min_rows: int = 1):
-    """Hot keys of each side: non-null keys holding more than 1/``max_keys``
-    of that side's non-null rows (and at least ``min_rows``), mapped to
-    (rows, side total). At most ``max_keys`` keys per side can qualify, which
-    bounds what is collected. One query: the per-key counts are shuffled once
-    and feed both the side totals (two rows, broadcast) and the filter."""
-    tagged = left.select(F.lit(0).alias("_side"), F.col(key)).unionByName(
-        right.select(F.lit(1).alias("_side"), F.col(key))
-    ).filter(F.col(key).isNotNull())
+def _hot_keys(sides: list[DataFrame], key: str, max_keys: int, min_rows: int) -> list[dict]:
+    tagged = None
+    for i, df in enumerate(sides):
+        part = df.select(F.lit(i).alias("_side"), F.col(key))
+        tagged = part if tagged is None else tagged.unionByName(part)
+    tagged = tagged.filter(F.col(key).isNotNull())
     counts = tagged.groupBy("_side", key).count()
     totals = counts.groupBy("_side").agg(F.sum("count").alias("_total"))
     rows = (
         counts.join(F.broadcast(totals), "_side")
         .filter((F.col("count") > F.lit(min_rows)) & (F.col("count") * F.lit(max_keys) > F.col("_total")))
         .select("_side", key, "count", "_total")
-        .limit(2 * max_keys).collect()
+        .limit(len(sides) * max_keys).collect()
     )
-    hot = ({}, {})
+    hot = [{} for _ in sides]
     for side, k, n, total in rows:
         hot[side][k] = (n, total)
     return hot
 
 
+def hot_keys_both(left: DataFrame, right: DataFrame, key: str, max_keys: int, min_rows: int = 1):
+    """Hot keys of each side: non-null keys holding more than 1/``max_keys``
+    of that side's non-null rows (and more than ``min_rows``), mapped to
+    (rows, side total). At most ``max_keys`` keys per side can qualify, which
+    bounds what is collected. One query: the per-key counts are shuffled once
+    and feed both the side totals (one row per side, broadcast) and the filter."""
+    hot_l, hot_r = _hot_keys([left, right], key, max_keys, min_rows)
+    return hot_l, hot_r
+
+
+def salt_buckets(hot: Mapping[str, tuple[int, int]], partitions: int) -> dict[str, int]:
+    """Salt buckets per hot key: enough that each holds about one partition's
+    share of rows. Keys that fit in one bucket need no splitting and are left out."""
+    b = {k: max(1, min(partitions, math.ceil(n * partitions / total))) for k, (n, total) in hot.items()}
+    return {k: v for k, v in b.items() if v > 1}
+
+
+def hot_key_buckets(rows: DataFrame, key: str, partitions: int | None = None) -> dict[str, int]:
+    """Salt buckets for the hot keys of one table, such as the billing rows
+    landed so far, to pass to ``lookup_join_salted``. Bounded: at most
+    ``2 * partitions`` keys."""
+    p = partitions or _partitions(rows)
+    (hot,) = _hot_keys([rows], key, 2 * p, 1)
+    return salt_buckets(hot, p)
+
+
+def lookup_join_salted(rows: DataFrame, lookup: DataFrame, key: str, buckets: Mapping[str, int]) -> DataFrame:
+    """Inner equi-join of ``rows`` with ``lookup`` on ``key``, equal to
+    ``lookup.join(rows, key)`` (columns: key, lookup columns, row columns).
+
+    Rows of the keys in ``buckets`` are spread over that many salt buckets by
+    a hash of the whole row, and the lookup rows of those keys are copied once
+    per bucket, so a hot key no longer lands in one task. It runs no action,
+    so it also works inside a streaming query, where adaptive execution and
+    its skew handling are off; the hot keys come from earlier data.
+    """
+    if not buckets:
+        return lookup.join(rows, key, "inner")
+    n_map = F.create_map(*[x for k, v in buckets.items() for x in (F.lit(k), F.lit(int(v)))])
+    n = F.coalesce(n_map[F.col(key)], F.lit(1))
+    row_cols = [F.col(f"`{c}`") for c in rows.columns]
+    salted_rows = rows.withColumn("_salt", F.pmod(F.xxhash64(*row_cols), n))
+    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n - 1)))
+    return copied.join(salted_rows, [key, "_salt"], "inner").drop("_salt")
+
+
 def _salted(big: DataFrame, small: DataFrame, key: str, buckets: dict) -> DataFrame:
     """Join rows of hot keys: ``big`` spread over per-key salt buckets,
     ``small`` copied once per bucket of its key."""
@@ -81,13 +125,7 @@ def silo_join(
     hot_l, hot_r = hot_keys_both(left, right, key, 2 * p, min_hot_rows)
     hot_l = {k: v for k, v in hot_l.items() if k not in hot_r}
 
-    def buckets(hot: dict) -> dict:
-        # Enough buckets that each holds about one partition's share of rows;
-        # a key that fits in one bucket needs no splitting.
-        b = {k: max(1, min(p, math.ceil(n * p / total))) for k, (n, total) in hot.items()}
-        return {k: v for k, v in b.items() if v > 1}
-
-    hot_r, hot_l = buckets(hot_r), buckets(hot_l)
+    hot_r, hot_l = salt_buckets(hot_r, p), salt_buckets(hot_l, p)
     if not hot_r and not hot_l:
         return left.join(right, key, "inner").select(*select)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from privlayers.operators import tables
 from privlayers.operators.audit import linkability
 from privlayers.operators.features import binary_flags, one_hot
-from privlayers.operators.joins import silo_join
+from privlayers.operators.joins import hot_key_buckets, lookup_join_salted, silo_join
 from privlayers.operators.sampling import exact_size, mark_exact, sample_exact
 from privlayers.operators.synthetic import dense_index, synthetic_contacts, synthetic_unique_ids
 
@@ -151,3 +151,19 @@ def test_linkability_counts_values_per_customer(spark):
     assert got["k"] == (5, 4, 4, 4, 1)
     empty = linkability(df.filter("k = 'none'"), "k", ["h"]).collect()
     assert [tuple(r) for r in empty] == [("h", 0, 0, 0, 0, 0)]
+
+
+def test_lookup_join_salted_equals_plain_join(spark):
+    rows = spark.createDataFrame(
+        [("hot", i) for i in range(300)] + [("a", 1), ("a", 1), ("b", 2), (None, 3), ("gone", 4)],
+        "k string, v int",
+    )
+    lookup = spark.createDataFrame([("hot", "x"), ("hot", "y"), ("a", "z"), ("b", None), (None, "n")],
+                                   "k string, w string")
+    buckets = hot_key_buckets(rows, "k", partitions=8)
+    assert buckets == {"hot": 8}
+    salted = lookup_join_salted(rows, lookup, "k", buckets)
+    assert salted.columns == ["k", "w", "v"]
+    expected = Counter(tuple(r) for r in lookup.join(rows, "k").collect())
+    assert Counter(tuple(r) for r in salted.collect()) == expected
+    assert sum(expected.values()) == 603
