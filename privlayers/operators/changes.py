@@ -59,6 +59,10 @@ def consecutive_pairs(df: DataFrame, key: str, order: Sequence[str], prefix: str
     Rows with a null key are left out. The output holds the columns of the
     row, then those of its predecessor (key excepted) renamed ``prefix + name``.
     The first row of each key has no predecessor and is not returned.
+
+    A range sort splits one key over tasks only where its order values
+    differ; rows equal in key and order share a task. Remove exact copies
+    first (a grouped ``distinct``), as the reports below do.
     """
     order = [c for c in order if c != key]
     rows = df.filter(F.col(key).isNotNull())
