@@ -111,3 +111,46 @@ def test_consecutive_pairs_property(spark, rows, parts):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert got == _brute_pairs(distinct_rows)
+
+
+# Amount texts with the values the lenient parser gives them (None: does not parse).
+_AMOUNTS = {"1.00": 1.0, " 2.50 ": 2.5, "10": 10.0, "abc": None, "NaN": float("nan"), "": None, None: None}
+
+
+def _brute_breaks(rows):
+    distinct = sorted({r for r in rows if r[0] is not None},
+                      key=lambda r: tuple((v is not None, v) for v in (r[0], r[3], r[4], r[1], r[2])))
+    out = defaultdict(lambda: [0, 0, 0, 0, set()])
+    for prev, cur in zip(distinct, distinct[1:]):
+        if prev[0] != cur[0]:
+            continue
+        a, b = _AMOUNTS[cur[1]], _AMOUNTS[prev[1]]
+        same = cur[3] == prev[3]
+        tenure_down = cur[2] is not None and prev[2] is not None and cur[2] < prev[2]
+        amount_down = a is not None and b is not None and a == a and b == b and a < b
+        o = out[cur[3].date().replace(day=1)]
+        o[0] += 1
+        o[1] += same
+        o[2] += tenure_down
+        o[3] += amount_down
+        if same or tenure_down or amount_down:
+            o[4].add(cur[0])
+    return {m: (v[0], v[1], v[2], v[3], len(v[4])) for m, v in out.items()}
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=st.lists(
+    st.tuples(
+        st.sampled_from(["w", "w", "a", "b", None]),
+        st.sampled_from(sorted(_AMOUNTS, key=str)),
+        st.one_of(st.none(), st.integers(0, 3)),
+        st.sampled_from([dt.datetime(2025, m, d) for m in (1, 2) for d in (3, 20)]),
+        st.sampled_from([dt.datetime(2025, 3, 1), dt.datetime(2025, 3, 2)]),
+    ),
+    max_size=40,
+))
+def test_billing_sequence_breaks_property(spark, rows):
+    schema = ("customer_id string, TotalCharges string, tenure int, "
+              "extracted_at timestamp_ntz, landed_at timestamp_ntz")
+    got = {r.month: tuple(r)[1:] for r in billing_sequence_breaks(spark.createDataFrame(rows, schema)).collect()}
+    assert got == _brute_breaks(rows)
