@@ -3,6 +3,8 @@
 from collections import Counter
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from privlayers.operators import tables
@@ -167,3 +169,24 @@ def test_lookup_join_salted_equals_plain_join(spark):
     expected = Counter(tuple(r) for r in lookup.join(rows, "k").collect())
     assert Counter(tuple(r) for r in salted.collect()) == expected
     assert sum(expected.values()) == 603
+
+
+def _brute_linkability(rows, col):
+    values = {}
+    n_rows, keys = 0, set()
+    for k, v in rows:
+        if k is None or v is None:
+            continue
+        n_rows += 1
+        keys.add(k)
+        values.setdefault(v, set()).add(k)
+    sizes = [len(s) for s in values.values()]
+    return (col, n_rows, len(keys), len(values), sum(1 for n in sizes if n == 1), max(sizes, default=0))
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=st.lists(st.tuples(st.sampled_from(["a", "b", "c", "w", "w", None]),
+                               st.sampled_from(["m1", "m2", "m3", "", None])), max_size=50))
+def test_linkability_property(spark, rows):
+    df = spark.createDataFrame(rows, "k string, m string")
+    assert [tuple(r) for r in linkability(df, "k", ["m"]).collect()] == [_brute_linkability(rows, "m")]
