@@ -154,3 +154,34 @@ def test_billing_sequence_breaks_property(spark, rows):
               "extracted_at timestamp_ntz, landed_at timestamp_ntz")
     got = {r.month: tuple(r)[1:] for r in billing_sequence_breaks(spark.createDataFrame(rows, schema)).collect()}
     assert got == _brute_breaks(rows)
+
+
+def _brute_field_changes(rows, fields):
+    states = sorted({r for r in rows if r[0] is not None},
+                    key=lambda r: tuple((v is not None, v) for v in r))
+    out = {}
+    for prev, cur in zip(states, states[1:]):
+        if prev[0] != cur[0]:
+            continue
+        month = cur[1].date().replace(day=1)
+        for i, f in enumerate(fields, start=2):
+            entry = out.setdefault((month, f), [0, 0, set()])
+            entry[0] += 1
+            if cur[i] != prev[i]:
+                entry[1] += 1
+                entry[2].add(cur[0])
+    return {k: (v[0], v[1], len(v[2])) for k, v in out.items()}
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=st.lists(st.tuples(
+    st.sampled_from(["a", "b", "w", "w", None]),
+    st.sampled_from([dt.datetime(2025, m, d) for m in (1, 2, 3) for d in (1, 15)]),
+    st.sampled_from(["x", "y", "", None]),
+    st.one_of(st.none(), st.integers(0, 1)),
+), max_size=40))
+def test_field_changes_property(spark, rows):
+    df = spark.createDataFrame(rows, "id string, ts timestamp_ntz, e string, n int")
+    got = {(r.month, r.field): (r.pairs, r.changes, r.customers)
+           for r in field_changes(df, "id", "ts", ["e", "n"]).collect()}
+    assert got == _brute_field_changes(rows, ["e", "n"])
