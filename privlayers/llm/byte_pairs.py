@@ -8,6 +8,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Encoded pre-tokens that a Python worker keeps in each of two generations: when
 # the new one is full, it replaces the old one, so frequent ones stay.
-REMEMBERED = 400_000
+REMEMBERED = 300_000
 ROWS_AT_ONCE = 500
 
 
@@ -146,6 +147,9 @@ class ByteBpe:
             ids += self.seen.get(piece) or self._look_up(piece)
         return ids
 
+    def decode(self, ids: list[int]) -> bytes:
+        return b"".join(map(self.tokens.__getitem__, ids))
+
 
 @lru_cache(maxsize=1)
 def _coder(tokens: tuple[bytes, ...], pattern: str) -> ByteBpe:
@@ -166,8 +170,10 @@ def encode_documents(
     id_col: str = "doc_id",
     text_col: str = "text",
     pattern: str = SPLIT_PATTERN,
+    with_decoded: bool = False,
 ) -> DataFrame:
-    """One row per document: its id and ``tokens``, the array of token numbers.
+    """One row per document: its id and ``tokens``, the array of token numbers; with
+    ``with_decoded`` also ``decoded``, the bytes decoded from these in the same pass.
 
     ``tokens`` are the vocabulary by rank (see ``read_ranks``). Every match of
     ``pattern`` is encoded by itself. A perfect hash finds those that are tokens as a
@@ -179,12 +185,16 @@ def encode_documents(
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = _coder(shared.value, pattern)
         for batch in _slices(batches):
-            ids = pa.array([coder.encode(t or "") for t in batch["text"].to_pylist()], pa.list_(pa.int32()))
-            yield pa.RecordBatch.from_arrays([batch["id"], ids], [id_col, "tokens"])
+            ids = [coder.encode(t or "") for t in batch["text"].to_pylist()]
+            columns = {id_col: batch["id"], "tokens": pa.array(ids, pa.list_(pa.int32()))}
+            if with_decoded:
+                columns["decoded"] = pa.array(map(coder.decode, ids), pa.binary())
+            yield pa.RecordBatch.from_pydict(columns)
 
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = texts.schema["id"].dataType.simpleString()
-    return texts.mapInArrow(encode, f"`{id_col}` {kind}, tokens array<int>")
+    decoded = ", decoded binary" if with_decoded else ""
+    return texts.mapInArrow(encode, f"`{id_col}` {kind}, tokens array<int>{decoded}")
 
 
 def decode_documents(encoded: DataFrame, tokens: tuple[bytes, ...], id_col: str = "doc_id") -> DataFrame:
@@ -194,7 +204,9 @@ def decode_documents(encoded: DataFrame, tokens: tuple[bytes, ...], id_col: str
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = shared.value.__getitem__
         for batch in _slices(batches):
-            data = [b"".join(map(part, ids or ())) for ids in batch["tokens"].to_pylist()]
+            lists = batch["tokens"]
+            ids, ends = lists.flatten().to_numpy(), pc.list_value_length(lists).fill_null(0).to_numpy().cumsum().tolist()
+            data = [b"".join(map(part, ids[a:b].tolist())) for a, b in zip([0, *ends], ends)]
             columns = [batch["id"], batch["tokens"], pa.array(data, pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, [id_col, "tokens", "decoded"])
 

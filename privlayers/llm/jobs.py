@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from privlayers.llm.byte_pairs import decode_documents, encode_documents, read_ranks
+from privlayers.llm.byte_pairs import encode_documents, read_ranks
 from privlayers.llm.cotraining import fit_quality_model, with_quality
 from privlayers.llm.exact_duplicates import exact_duplicate_groups
 from privlayers.llm.licenses import license_findings
@@ -71,7 +71,7 @@ def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
 def encoded_digests(docs: DataFrame, ranks_file: str) -> DataFrame:
     """Digests of every document's token numbers and of the text decoded from them."""
     tokens = read_ranks(docs.sparkSession, ranks_file)
-    coded = decode_documents(encode_documents(docs, tokens), tokens)
+    coded = encode_documents(docs, tokens, with_decoded=True)
     numbers = F.array_join(F.col("tokens").cast("array<string>"), " ")
     return coded.select(
         "doc_id",
