@@ -148,10 +148,13 @@ def co_train(views: tuple[np.ndarray, np.ndarray], labels: np.ndarray, pool: tup
     return QualityModel(*models, prior)
 
 
+TEXT_WIDTH, METADATA_WIDTH = len(text_view("")), len(metadata_view(None, None, None))
+
+
 def _views(text: pd.Series, source: pd.Series, lang: pd.Series, n_chars: pd.Series) -> tuple[np.ndarray, np.ndarray]:
-    texts = np.array([text_view(t or "") for t in text], dtype=float).reshape(len(text), -1)
+    texts = np.array([text_view(t or "") for t in text], dtype=float)
     metadata = np.array([metadata_view(*m) for m in zip(source, lang, n_chars)], dtype=float)
-    return texts, metadata.reshape(len(text), -1)
+    return texts.reshape(-1, TEXT_WIDTH), metadata.reshape(-1, METADATA_WIDTH)
 
 
 def _inputs(docs: DataFrame, text_col: str) -> list:
@@ -189,8 +192,8 @@ def fit_quality_model(
     # Both tables are bounded by the parameters; so is the broadcast list of ids.
     taught = rows.join(F.broadcast(chosen), "id").select("id", "label", "v.*").toPandas().sort_values("id")
     pool = others.select("id", "v.*").toPandas().sort_values("id")
-    stack = lambda frame, name: np.array(frame[name].tolist(), dtype=float).reshape(len(frame), -1)
-    pairs = [tuple(stack(frame, name) for name in ("text", "metadata")) for frame in (taught, pool)]
+    stack = lambda values, width: np.array(values.tolist(), dtype=float).reshape(-1, width)
+    pairs = [(stack(t["text"], TEXT_WIDTH), stack(t["metadata"], METADATA_WIDTH)) for t in (taught, pool)]
     return co_train(pairs[0], taught["label"].to_numpy(float), pairs[1])
 
 
