@@ -22,18 +22,19 @@ from privlayers.functions.synthetic import (
 _CPF_SPACE = 999_999_990
 _CPF_MULTIPLIER = 282_475_249  # 7**10
 _REPDIGIT_STEP = 111_111_111
+# Fixed, so that a key's index never depends on how Spark is set up.
+_INDEX_BUCKETS = 4096
 
 
-def dense_index(df: DataFrame, key: str, buckets: int | None = None) -> DataFrame:
+def dense_index(df: DataFrame, key: str, buckets: int = _INDEX_BUCKETS) -> DataFrame:
     """Distinct non-null keys with an index 0..d-1, without a global sort.
 
     Keys are spread over hash buckets, numbered inside each bucket by a window
     per bucket, and shifted by the sizes of the buckets before them; only the
     bucket sizes (one row per bucket) are combined in a single place.
     """
-    p = buckets or 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keys = df.select(key).filter(F.col(key).isNotNull()).distinct()
-    keyed = keys.withColumn("_bucket", F.pmod(F.xxhash64(F.col(key)), F.lit(p)))
+    keyed = keys.withColumn("_bucket", F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)))
     sizes = keyed.groupBy("_bucket").count()
     offsets = sizes.select(
         "_bucket",
@@ -42,7 +43,7 @@ def dense_index(df: DataFrame, key: str, buckets: int | None = None) -> DataFram
     numbered = keyed.withColumn(
         "_pos", F.row_number().over(Window.partitionBy("_bucket").orderBy(key)) - 1
     )
-    # ``offsets`` has one row per bucket, a size fixed by ``p``.
+    # ``offsets`` has one row per bucket, a size fixed by ``buckets``.
     return numbered.join(F.broadcast(offsets), "_bucket").select(
         key, (F.col("_offset") + F.col("_pos")).alias("_idx")
     )
@@ -69,8 +70,11 @@ def synthetic_contacts(df: DataFrame, key: str, seed: int) -> DataFrame:
 def synthetic_unique_ids(df: DataFrame, key: str, seed: int) -> DataFrame:
     """Append ``cpf`` (ddd.ddd.ddd-dd, valid check digits, never all digits
     equal) and ``email_pessoal`` (lower-case ASCII at a reserved example
-    domain), each distinct across keys and repeatable per key."""
+    domain), each distinct across keys and repeatable per key. More keys than
+    there are CPFs are an error."""
     idx = dense_index(df, key)
+    spent = F.raise_error(F.lit("more keys than distinct CPFs")).cast("long")
+    idx = idx.withColumn("_idx", F.when(F.col("_idx") < _CPF_SPACE, F.col("_idx")).otherwise(spent))
     y = F.pmod(F.col("_idx") * F.lit(_CPF_MULTIPLIER) + F.lit(int(seed)), F.lit(_CPF_SPACE))
     base = y + F.floor(y / F.lit(_REPDIGIT_STEP - 1)) + 1
     first, last = _names(seed, key)

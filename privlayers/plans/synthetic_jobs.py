@@ -47,10 +47,11 @@ def sample_exact_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def chaos_silos(base: DataFrame, seed: int = SEED, fraction: float = NULL_FRACTION) -> dict[str, DataFrame]:
     """CRM and billing silos with synthetic personal data and blanked charges."""
-    enriched = synthetic_unique_ids(synthetic_contacts(base, "customerID", seed), "customerID", seed)
-    silos = tables.silo_split(enriched, "customerID", {"crm": CRM_COLUMNS, "erp": ERP_COLUMNS}, "customer_id")
-    silos["erp"] = inject_nulls(silos["erp"], "MonthlyCharges", fraction, seed)
-    return silos
+    # Rows to blank are chosen before identities are added: the choice then depends on
+    # the source alone, and counting rows doesn't repeat the identity join.
+    blanked = inject_nulls(base, "MonthlyCharges", fraction, seed)
+    enriched = synthetic_unique_ids(synthetic_contacts(blanked, "customerID", seed), "customerID", seed)
+    return tables.silo_split(enriched, "customerID", {"crm": CRM_COLUMNS, "erp": ERP_COLUMNS}, "customer_id")
 
 
 def chaos_silos_setup_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -67,11 +68,11 @@ def chaos_silos_setup_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def csv_sink_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Export the billing extract as CSV (twice, the second replacing the
-    first) and return the files read back with the extract's schema."""
+    """Export the billing extract as CSV over an older export of the CRM extract,
+    and return the files read back with the billing schema."""
     erp = read_extract(spark, source_dir, "erp_billing")
     path = f"{storage.new_run_root(spark, 'csv_sink')}/erp_billing"
-    csv_sink(erp.limit(0), path)
+    csv_sink(read_extract(spark, source_dir, "crm_customers"), path)
     csv_sink(erp, path)
     return csv_scan(spark, path, ERP_SCHEMA)
 
