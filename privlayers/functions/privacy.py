@@ -9,14 +9,13 @@ every candidate CPF and compare, and the customer key survives untouched.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+import os
+
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-# Pattern for ``spark.sql.redaction.string.regex``. A salt is a literal inside
-# the hash expression, so printed plans would show it; with this setting Spark
-# prints ``*********(redacted)`` for the whole hash call instead. It names no
-# secret, so the setting itself is safe to show.
-SALT_REDACTION_REGEX = r"sha2\(.*?, 256\)"
+# Environment variable with the secret salt of jobs that are given none.
+SALT_VARIABLE = "PRIVLAYERS_SALT"
 
 
 class SaltError(ValueError):
@@ -30,6 +29,11 @@ def check_salt(salt: object) -> str:
     return salt
 
 
+def job_salt(salt: str | None) -> str:
+    """``salt``, or the one in the environment; ``SaltError`` if there is neither."""
+    return check_salt(os.environ.get(SALT_VARIABLE) if salt is None else salt)
+
+
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -40,16 +44,11 @@ def salted_hash(c: str | Column, salt: str, alias: str = "salted_hash") -> Colum
     No separator and no normalisation: punctuation, spaces and leading zeros
     change the digest. Null gives null (``concat`` keeps nulls, unlike
     ``concat_ws``). Equal values give equal digests, so they stay joinable.
-    The result is aliased because an unaliased expression would carry the salt
-    in its column name.
+    The salt is a one-row subquery, not a literal, so neither plans nor the errors
+    that quote them show it.
     """
-    check_salt(salt)
-    return F.sha2(F.concat(_col(c), F.lit(salt)), 256).alias(alias)
-
-
-def redact_salts(spark) -> None:
-    """Make ``explain`` output of this session hide salted hash calls."""
-    spark.conf.set("spark.sql.redaction.string.regex", SALT_REDACTION_REGEX)
+    secret = SparkSession.active().createDataFrame([(check_salt(salt),)], "salt string").scalar()
+    return F.sha2(F.concat(_col(c), secret), 256).alias(alias)
 
 
 def mask_email(c: str | Column) -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from privlayers import storage
+from privlayers.functions.privacy import job_salt
 from privlayers.operators import tables
 from privlayers.operators.features import binary_flags, lenient_cast, one_hot
 from privlayers.operators.joins import silo_join
@@ -19,7 +20,7 @@ from privlayers.operators.validation import (
 )
 from privlayers.plans import layers
 from privlayers.plans.policy import CHURN_POLICY
-from privlayers.plans.protection_jobs import EXAMPLE_SALT, PROTECTED_SILVER_SQL, amount_sql
+from privlayers.plans.protection_jobs import PROTECTED_SILVER_SQL, amount_sql
 from privlayers.sources.extracts import read_extract
 from privlayers.sources.snapshots import SnapshotTable
 
@@ -187,10 +188,11 @@ FROM erp_billing
 
 def pii_shape_quarantine_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per CRM row, whether e-mail and phone have a shape the masks protect;
-    failing rows are also written to a quarantine table."""
-    checked = pii_shape_check(read_extract(spark, source_dir, "crm_customers"))
-    quarantine = SnapshotTable(spark, f"{storage.new_run_root(spark, 'pii_shape_quarantine')}/crm_quarantine")
-    quarantine.write(checked.filter("quarantined"))
+    failing rows also go to a quarantine table, the others unchanged to a clean one."""
+    rows = read_extract(spark, source_dir, "crm_customers")
+    checked, root = pii_shape_check(rows), storage.new_run_root(spark, "pii_shape_quarantine")
+    SnapshotTable(spark, f"{root}/crm_quarantine").write(checked.filter("quarantined"))
+    SnapshotTable(spark, f"{root}/crm_clean").write(checked.filter("not quarantined").select(*rows.columns))
     return checked.select("customer_id", "extracted_at", "email_ok", "phone_ok", "quarantined")
 
 
@@ -208,10 +210,11 @@ FROM (SELECT customer_id, extracted_at,
 
 def billing_row_validate_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per billing row, which checks it passes; rows without key or charge are
-    also written to a quarantine table."""
-    checked = billing_row_check(read_extract(spark, source_dir, "erp_billing"))
-    quarantine = SnapshotTable(spark, f"{storage.new_run_root(spark, 'billing_row_validate')}/billing_quarantine")
-    quarantine.write(checked.filter("quarantined"))
+    also written to a quarantine table, the others unchanged to a clean one."""
+    rows = read_extract(spark, source_dir, "erp_billing")
+    checked, root = billing_row_check(rows), storage.new_run_root(spark, "billing_row_validate")
+    SnapshotTable(spark, f"{root}/billing_quarantine").write(checked.filter("quarantined"))
+    SnapshotTable(spark, f"{root}/billing_clean").write(checked.filter("not quarantined").select(*rows.columns))
     return checked.select("customer_id", "extracted_at", "landed_at", "key_ok", "charge_ok", "total_ok", "cpf_ok", "quarantined")
 
 
@@ -227,8 +230,9 @@ FROM v
 """
 
 
-def shared_identifier_report_job(spark: SparkSession, source_dir: str, salt: str = EXAMPLE_SALT) -> DataFrame:
+def shared_identifier_report_job(spark: SparkSession, source_dir: str, salt: str | None = None) -> DataFrame:
     """CPFs, e-mails and phones held by two or more customers, as salted digests."""
+    salt = job_salt(salt)
     crm = read_extract(spark, source_dir, "crm_customers")
     erp = read_extract(spark, source_dir, "erp_billing")
     sources = {"cpf": (erp, "cpf"), "email": (crm, "email_pessoal"), "phone": (crm, "telefone")}
@@ -247,8 +251,9 @@ GROUP BY kind, value HAVING count(DISTINCT customer_id) >= 2
 """
 
 
-def pii_leak_scan_job(spark: SparkSession, source_dir: str, salt: str = EXAMPLE_SALT) -> DataFrame:
+def pii_leak_scan_job(spark: SparkSession, source_dir: str, salt: str | None = None) -> DataFrame:
     """Per Silver text column and pattern, rows that still look like a raw identifier."""
+    salt = job_salt(salt)
     crm = read_extract(spark, source_dir, "crm_customers")
     erp = read_extract(spark, source_dir, "erp_billing")
     return pii_leak_scan(layers.silver_protect(crm, erp, salt))
@@ -268,9 +273,10 @@ PII_LEAK_SQL = f"WITH silver AS ({PROTECTED_SILVER_SQL})\n" + "\nUNION ALL\n".jo
 )
 
 
-def shared_pseudonym_report_job(spark: SparkSession, source_dir: str, salt: str = EXAMPLE_SALT) -> DataFrame:
+def shared_pseudonym_report_job(spark: SparkSession, source_dir: str, salt: str | None = None) -> DataFrame:
     """Hashed CPFs in Silver that link two or more customer keys, with how
     many customers and Silver rows share each one."""
+    salt = job_salt(salt)
     crm = read_extract(spark, source_dir, "crm_customers")
     erp = read_extract(spark, source_dir, "erp_billing")
     silver = layers.silver_protect(crm, erp, salt)
@@ -306,7 +312,7 @@ def _valid_sql(d: str) -> str:
 _REPEATED = "|".join(f"{k}{{11}}" for k in range(10))
 CPF_REPAIR_SQL = rf"""
 WITH s AS (SELECT customer_id, cpf, translate(cpf, '.- ', '') AS st FROM erp_billing),
-p AS (SELECT *, CASE WHEN regexp_full_match(st, '[0-9]{{9,10}}') THEN lpad(st, 11, '0') END AS pd FROM s),
+p AS (SELECT *, CASE WHEN regexp_full_match(st, '[0-9]{{1,10}}') THEN lpad(st, 11, '0') END AS pd FROM s),
 k AS (SELECT *, CASE
     WHEN cpf IS NULL OR cpf = '' THEN 'missing'
     WHEN regexp_full_match(st, '[0-9]{{11}}') AND regexp_full_match(st, '{_REPEATED}') THEN 'placeholder'

@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from privlayers import storage
 from privlayers.operators.model import customer_examples, held_out, score_customers, train_churn_model
 from privlayers.plans import layers
-from privlayers.plans.protection_jobs import EXAMPLE_SALT
+from privlayers.functions.privacy import job_salt
 from privlayers.sources.extracts import read_extract
 
 
-def churn_score_model_job(spark: SparkSession, source_dir: str, salt: str = EXAMPLE_SALT) -> DataFrame:
+def churn_score_model_job(spark: SparkSession, source_dir: str, salt: str | None = None) -> DataFrame:
     """Train on customers outside the hold-out set, store the model, and
     return the churn probability of every held-out customer."""
+    salt = job_salt(salt)
     crm = read_extract(spark, source_dir, "crm_customers")
     erp = read_extract(spark, source_dir, "erp_billing")
     gold = layers.gold_features(layers.silver_protect(crm, erp, salt))
@@ -22,5 +24,8 @@ def churn_score_model_job(spark: SparkSession, source_dir: str, salt: str = EXAM
     storage.ensure_checkpoint_dir(spark)
     examples = customer_examples(gold).checkpoint()
     model = train_churn_model(examples.filter(~held_out()))
-    model.write().save(f"{storage.new_run_root(spark, 'churn_score_model')}/model")
-    return score_customers(model, examples.filter(held_out()))
+    # The stored model scores: the fitted one also holds its training session, which
+    # tasks can't always be sent.
+    path = f"{storage.new_run_root(spark, 'churn_score_model')}/model"
+    model.write().save(path)
+    return score_customers(PipelineModel.load(path), examples.filter(held_out()))

@@ -9,10 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from privlayers.functions.privacy import job_salt
 from privlayers.operators import changes, profiling
 from privlayers.plans import layers
 from privlayers.plans.policy import CHURN_FEATURES, DOCUMENTED_VALUES
-from privlayers.plans.protection_jobs import EXAMPLE_SALT, GOLD_FEATURES_SQL, amount_sql
+from privlayers.plans.protection_jobs import GOLD_FEATURES_SQL, amount_sql
 from privlayers.sources.extracts import SCHEMAS, read_extract
 
 RAW_TABLES = ("crm_customers", "erp_billing", "churn_base", "crm_landing_lines")
@@ -172,8 +173,9 @@ def _gold(spark, source_dir, salt):
     return layers.gold_features(layers.silver_protect(crm, erp, salt), CHURN_FEATURES)
 
 
-def quasi_identifier_classes_job(spark: SparkSession, source_dir: str, salt: str = EXAMPLE_SALT) -> DataFrame:
+def quasi_identifier_classes_job(spark: SparkSession, source_dir: str, salt: str | None = None) -> DataFrame:
     """Gold quasi-identifier groups with fewer than five distinct customers."""
+    salt = job_salt(salt)
     return profiling.small_groups(_gold(spark, source_dir, salt), QUASI_IDENTIFIERS, "customer_id", 5)
 
 
@@ -199,8 +201,9 @@ GOLD_NUMERIC = ("SeniorCitizen", "tenure", "churn_label", "is_female", "has_part
                 "paperless_billing", "monthly_charges_num", "total_charges_num")
 
 
-def gold_feature_summary_job(spark: SparkSession, source_dir: str, salt: str = EXAMPLE_SALT) -> DataFrame:
+def gold_feature_summary_job(spark: SparkSession, source_dir: str, salt: str | None = None) -> DataFrame:
     """Rows, nulls, mean, min and max of every numeric Gold column."""
+    salt = job_salt(salt)
     return profiling.numeric_summary(_gold(spark, source_dir, salt), GOLD_NUMERIC)
 
 
@@ -215,10 +218,11 @@ def _latest_month_start(erp: DataFrame):
     return erp.agg(F.max(F.trunc(F.to_date("extracted_at"), "month"))).first()[0]
 
 
-def gold_latest_month_drift_job(spark: SparkSession, source_dir: str, salt: str = EXAMPLE_SALT) -> DataFrame:
+def gold_latest_month_drift_job(spark: SparkSession, source_dir: str, salt: str | None = None) -> DataFrame:
     """How each numeric Gold column moves when the latest extraction month
     arrives: Gold from extracts before that month against Gold from all
     extracts (row and null counts, means and the change of the mean)."""
+    salt = job_salt(salt)
     crm = read_extract(spark, source_dir, "crm_customers")
     erp = read_extract(spark, source_dir, "erp_billing")
     cut = _latest_month_start(erp)

@@ -5,8 +5,8 @@ tables do so under a fresh folder in the session's shared checkpoint folder.
 The ``*_SQL`` constants state the same results in DuckDB SQL over views named
 after the extracts; the tests compare the jobs with them.
 
-Salted jobs default to ``EXAMPLE_SALT``, the published salt of the invented
-example extracts. It protects nothing; real runs pass their own secret.
+Salted jobs take their secret as an argument or from the environment variable
+``PRIVLAYERS_SALT``, and fail without one.
 """
 
 from __future__ import annotations
@@ -14,13 +14,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from privlayers import storage
-from privlayers.functions.privacy import check_salt, mask_email, mask_phone, salted_hash
+from privlayers.functions.privacy import job_salt, mask_email, mask_phone, salted_hash
 from privlayers.operators.audit import audit_preview, linkability, privacy_audit
 from privlayers.plans import layers
 from privlayers.plans.policy import CHURN_FEATURES, CHURN_ONE_HOT, CHURN_POLICY, FeatureSpec
-from privlayers.sources.extracts import read_extract
-
-EXAMPLE_SALT = "fixture-salt"
+from privlayers.sources.csv import csv_scan, csv_sink
+from privlayers.sources.extracts import CRM_SCHEMA, ERP_SCHEMA, read_extract
 
 
 def _crm(spark, d):
@@ -31,9 +30,9 @@ def _erp(spark, d):
     return read_extract(spark, d, "erp_billing")
 
 
-def salted_hash_job(spark: SparkSession, source_dir: str, salt: str = EXAMPLE_SALT) -> DataFrame:
+def salted_hash_job(spark: SparkSession, source_dir: str, salt: str | None = None) -> DataFrame:
     """Billing key with the CPF replaced by its salted SHA-256 digest."""
-    check_salt(salt)
+    salt = job_salt(salt)
     return _erp(spark, source_dir).select("customer_id", salted_hash("cpf", salt, "cpf_anonimizado"))
 
 
@@ -67,9 +66,9 @@ FROM crm_customers
 """
 
 
-def silver_protect_job(spark: SparkSession, source_dir: str, salt: str = EXAMPLE_SALT) -> DataFrame:
+def silver_protect_job(spark: SparkSession, source_dir: str, salt: str | None = None) -> DataFrame:
     """Protected Silver, stored as a new version and read back."""
-    check_salt(salt)
+    salt = job_salt(salt)
     silver = layers.silver_protect(_crm(spark, source_dir), _erp(spark, source_dir), salt)
     table = layers.layer_table(spark, storage.new_run_root(spark, "silver_protect"), layers.SILVER, layers.SILVER_TABLE)
     table.write(silver)
@@ -132,14 +131,16 @@ def gold_table_from(spark: SparkSession, source_dir: str, salt: str, spec: Featu
     return table.read()
 
 
-def gold_features_job(spark: SparkSession, source_dir: str, salt: str = EXAMPLE_SALT) -> DataFrame:
+def gold_features_job(spark: SparkSession, source_dir: str, salt: str | None = None) -> DataFrame:
     """The churn feature table, stored as a new Gold version and read back."""
+    salt = job_salt(salt)
     return gold_table_from(spark, source_dir, salt, CHURN_FEATURES, "gold_features", layers.GOLD_TABLE)
 
 
-def gold_one_hot_features_job(spark: SparkSession, source_dir: str, salt: str = EXAMPLE_SALT) -> DataFrame:
+def gold_one_hot_features_job(spark: SparkSession, source_dir: str, salt: str | None = None) -> DataFrame:
     """Gold plus one 0/1 column per documented category of internet service,
     tech support, contract and payment method; stored and read back."""
+    salt = job_salt(salt)
     spec = FeatureSpec(CHURN_FEATURES.flags, CHURN_FEATURES.casts, CHURN_FEATURES.fills,
                        CHURN_FEATURES.drop, CHURN_ONE_HOT)
     return gold_table_from(spark, source_dir, salt, spec, "gold_one_hot_features", layers.GOLD_ONE_HOT_TABLE)
@@ -161,14 +162,26 @@ GOLD_ONE_HOT_SQL = (
 )
 
 
-def medallion_refresh_job(spark: SparkSession, source_dir: str, salt: str = EXAMPLE_SALT) -> DataFrame:
+def medallion_refresh_job(spark: SparkSession, source_dir: str, salt: str | None = None) -> DataFrame:
     """Bronze, Silver, Gold and the audit stored in one run; Gold read back."""
-    check_salt(salt)
+    salt = job_salt(salt)
     crm, erp = _crm(spark, source_dir), _erp(spark, source_dir)
     result = layers.medallion_refresh(spark, crm, erp, storage.new_run_root(spark, "medallion_refresh"), salt)
     return result["gold"]
 
 
+def csv_to_gold_refresh_job(spark: SparkSession, source_dir: str, salt: str | None = None) -> DataFrame:
+    """Stored Gold, built from CSV exports of both silos: the files feed Bronze,
+    and only stored Bronze feeds Silver, Gold and the privacy audit."""
+    salt = job_salt(salt)
+    root = storage.new_run_root(spark, "csv_to_gold_refresh")
+    csv_sink(_crm(spark, source_dir), f"{root}/landing/crm_customers")
+    csv_sink(_erp(spark, source_dir), f"{root}/landing/erp_billing")
+    crm = csv_scan(spark, f"{root}/landing/crm_customers", CRM_SCHEMA)
+    erp = csv_scan(spark, f"{root}/landing/erp_billing", ERP_SCHEMA)
+    return layers.medallion_refresh(spark, crm, erp, root, salt)["gold"]
+
+
 def bronze_ingest_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Both extracts stored unchanged as Bronze; the billing table read back."""
     sources = {"crm_customers": _crm(spark, source_dir), "erp_billing": _erp(spark, source_dir)}
@@ -184,10 +197,10 @@ def _silver_and_raw(spark, source_dir, salt):
     return silver, {"cpf": erp, "email_pessoal": crm, "telefone": crm}
 
 
-def privacy_audit_job(spark: SparkSession, source_dir: str, salt: str = EXAMPLE_SALT) -> DataFrame:
+def privacy_audit_job(spark: SparkSession, source_dir: str, salt: str | None = None) -> DataFrame:
     """The seven privacy checks of Silver against the raw extracts, stored
     next to Silver and read back."""
-    check_salt(salt)
+    salt = job_salt(salt)
     silver, raw = _silver_and_raw(spark, source_dir, salt)
     table = layers.layer_table(spark, storage.new_run_root(spark, "privacy_audit"), layers.SILVER, layers.AUDIT_TABLE)
     table.write(privacy_audit(silver, raw, CHURN_POLICY))
@@ -228,9 +241,9 @@ FROM silver
 PRIVACY_AUDIT_SQL = f"SELECT check_name, checked, violations, violations = 0 AS passed FROM ({PRIVACY_AUDIT_SQL})"
 
 
-def audit_preview_job(spark: SparkSession, source_dir: str, salt: str = EXAMPLE_SALT) -> DataFrame:
+def audit_preview_job(spark: SparkSession, source_dir: str, salt: str | None = None) -> DataFrame:
     """Key and protected columns of the first three Silver rows in sorted order."""
-    check_salt(salt)
+    salt = job_salt(salt)
     silver = layers.silver_protect(_crm(spark, source_dir), _erp(spark, source_dir), salt)
     return audit_preview(silver, "customer_id", ["cpf_anonimizado", "email_mascarado", "telefone_mascarado"], 3)
 
@@ -243,9 +256,10 @@ LIMIT 3
 """
 
 
-def silver_current_upsert_job(spark: SparkSession, source_dir: str, salt: str = EXAMPLE_SALT) -> DataFrame:
+def silver_current_upsert_job(spark: SparkSession, source_dir: str, salt: str | None = None) -> DataFrame:
     """Merge all CRM and billing extracts into a stored current Silver (one
     protected record per customer) and return its 17 Silver columns."""
+    salt = job_salt(salt)
     from privlayers.plans.current import CurrentSilver
 
     check_salt(salt)
@@ -281,11 +295,11 @@ FROM c JOIN e ON c.customer_id = e.customer_id
 PROTECTED_COLUMNS = ["cpf_anonimizado", "email_mascarado", "telefone_mascarado"]
 
 
-def protected_value_linkability_job(spark: SparkSession, source_dir: str, salt: str = EXAMPLE_SALT) -> DataFrame:
+def protected_value_linkability_job(spark: SparkSession, source_dir: str, salt: str | None = None) -> DataFrame:
     """Per protected Silver column: customers, distinct values, values held by
     one customer only and the largest group sharing a value. Quantifies that
     hashing and masking pseudonymise rather than anonymise."""
-    check_salt(salt)
+    salt = job_salt(salt)
     silver = layers.silver_protect(_crm(spark, source_dir), _erp(spark, source_dir), salt)
     return linkability(silver, "customer_id", PROTECTED_COLUMNS)
 

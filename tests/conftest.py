@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+# The salt of the invented extracts, for jobs that are given none.
+os.environ.setdefault("PRIVLAYERS_SALT", "fixture-salt")
 sys.path.insert(0, ROOT)
 sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 

@@ -3,11 +3,12 @@
 import math
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from privlayers.functions.amounts import parse_amount
 from privlayers.functions.cpf import cpf_digits, cpf_valid
-from privlayers.functions.privacy import SaltError, mask_email, mask_phone, redact_salts, salted_hash
+from privlayers.functions.privacy import SALT_VARIABLE, SaltError, job_salt, mask_email, mask_phone, salted_hash
 from privlayers.functions.shapes import email_ok, phone_ok
 
 
@@ -30,15 +31,21 @@ def test_salted_hash_refuses_missing_salt(salt):
     assert "fixture" not in str(err.value)
 
 
-def test_salt_stays_out_of_names_and_redacted_plans(spark):
+def test_salt_stays_out_of_names_plans_and_errors(spark):
     df = spark.createDataFrame([("1",)], "cpf string").select(salted_hash("cpf", "s3cr3t-salt", "h"))
     assert df.columns == ["h"]
-    redact_salts(spark)
-    try:
-        plan = df._jdf.queryExecution().toString()
-        assert "s3cr3t-salt" not in plan
-    finally:
-        spark.conf.unset("spark.sql.redaction.string.regex")
+    assert "s3cr3t-salt" not in df._jdf.queryExecution().toString()
+    with pytest.raises(AnalysisException) as error:
+        df.select("unknown").collect()
+    assert "s3cr3t-salt" not in str(error.value)
+
+
+def test_jobs_refuse_to_run_without_a_salt(monkeypatch):
+    monkeypatch.delenv(SALT_VARIABLE, raising=False)
+    with pytest.raises(SaltError):
+        job_salt(None)
+    monkeypatch.setenv(SALT_VARIABLE, "own")
+    assert job_salt(None) == "own" and job_salt("given") == "given"
 
 
 def test_mask_email_vectors(spark):
