@@ -43,7 +43,11 @@ def _render(field: T.StructField):
         quoted = F.concat(F.lit('"'), F.replace(c, F.lit('"'), F.lit('""')), F.lit('"'))
         text = F.when(c.rlike(_NEEDS_QUOTES), quoted).otherwise(c)
     elif isinstance(dt, T.TimestampNTZType):
-        text = F.date_format(c, _TS)
+        # Formatting functions would read it in the session's time zone; a cast doesn't.
+        plain = c.cast("string")
+        fraction = F.when(F.contains(plain, F.lit(".")), F.substring_index(plain, ".", -1)).otherwise("")
+        seconds = F.replace(F.substring_index(plain, ".", 1), F.lit(" "), F.lit("T"))
+        text = F.concat(seconds, F.lit("."), F.rpad(fraction, 6, "0"))
     elif isinstance(dt, T.TimestampType):
         text = F.date_format(c, _TS + "XXX")
     else:
@@ -60,17 +64,13 @@ def csv_sink(df: DataFrame, path: str) -> None:
     header = ",".join(
         f'"{n}"' if any(ch in n for ch in ',"\r\n') else n for n in df.columns
     )
-    lines = df.select(F.concat_ws(",", *[_render(f) for f in df.schema.fields]).alias("value"))
-
-    def with_header(batches):
-        import pandas as pd
-
-        yield pd.DataFrame({"value": [header]})
-        yield from batches
-
-    lines.mapInPandas(with_header, "value string").write.mode("overwrite").option(
-        "lineSep", "\n"
-    ).text(path)
+    line = F.concat_ws(",", *[_render(f) for f in df.schema.fields])
+    # Row numbers start anew in each partition, which becomes a file: its first line
+    # brings the header along. One more file holds the header alone, for empty tables.
+    first = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) == 0
+    lines = df.select(F.when(first, F.concat(F.lit(header + "\n"), line)).otherwise(line).alias("value"))
+    alone = df.sparkSession.range(0, 1, 1, 1).select(F.lit(header).alias("value"))
+    lines.union(alone).write.mode("overwrite").option("lineSep", "\n").text(path)
 
 
 class NoCsvFiles(FileNotFoundError):
@@ -90,9 +90,9 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType | str | None =
         raise NoCsvFiles(f"no CSV file under {path}")
     if schema is not None:
         return reader.schema(schema).csv(path)
-    df = reader.option("inferSchema", True).csv(path)
-    return df.select(*[
-        F.col(f"`{f.name}`").cast(T.TimestampNTZType()).alias(f.name)
-        if isinstance(f.dataType, T.TimestampType) else F.col(f"`{f.name}`")
-        for f in df.schema.fields
-    ])
+    # Zone-less text must never pass through the session's time zone.
+    inferred = reader.option("inferSchema", True).csv(path).schema
+    for f in inferred.fields:
+        if isinstance(f.dataType, T.TimestampType):
+            f.dataType = T.TimestampNTZType()
+    return reader.schema(inferred).csv(path)
