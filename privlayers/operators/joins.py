@@ -35,7 +35,7 @@ def _hot_keys(sides: list[DataFrame], key: str, max_keys: int, min_rows: int) ->
         counts.join(F.broadcast(totals), "_side")
         .filter((F.col("count") > F.lit(min_rows)) & (F.col("count") * F.lit(max_keys) > F.col("_total")))
         .select("_side", key, "count", "_total")
-        .limit(len(sides) * max_keys).collect()
+        .collect()
     )
     hot = [{} for _ in sides]
     for side, k, n, total in rows:
@@ -89,21 +89,6 @@ def lookup_join_salted(rows: DataFrame, lookup: DataFrame, key: str, buckets: Ma
     return copied.join(salted_rows, [key, "_salt"], "inner").drop("_salt")
 
 
-def _salted(big: DataFrame, small: DataFrame, key: str, buckets: dict) -> DataFrame:
-    """Join rows of hot keys: ``big`` spread over per-key salt buckets,
-    ``small`` copied once per bucket of its key."""
-    keys = list(buckets)
-    n_map = F.create_map(*[x for k in keys for x in (F.lit(k), F.lit(buckets[k]))])
-    big_cols = [F.col(f"`{c}`") for c in big.columns]
-    b = big.filter(F.col(key).isin(keys)).withColumn(
-        "_salt", F.pmod(F.xxhash64(*big_cols), n_map[F.col(key)])
-    )
-    s = small.filter(F.col(key).isin(keys)).withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), n_map[F.col(key)] - 1))
-    )
-    return b.join(s, [key, "_salt"], "inner").drop("_salt")
-
-
 def silo_join(
     left: DataFrame,
     right: DataFrame,
@@ -129,16 +114,15 @@ def silo_join(
     if not hot_r and not hot_l:
         return left.join(right, key, "inner").select(*select)
 
-    hot_all = list(hot_r) + list(hot_l)
-    cold = left.filter(~F.col(key).isin(hot_all)).join(
-        right.filter(~F.col(key).isin(hot_all)), key, "inner"
-    ).select(*select)
-    parts = [cold]
-    if hot_r:
-        parts.append(_salted(right, left, key, hot_r).select(*select))
-    if hot_l:
-        parts.append(_salted(left, right, key, hot_l).select(*select))
-    result = parts[0]
-    for extra in parts[1:]:
-        result = result.unionByName(extra)
-    return result
+    # One join reads each side once. A hot key's rows are spread over its salts on the
+    # side where it is hot and copied to each salt on the other; other keys have one.
+    n_map = F.create_map(*[F.lit(x) for pair in (hot_r | hot_l).items() for x in pair])
+    n = F.coalesce(n_map[F.col(key)], F.lit(1))
+
+    def salted(side: DataFrame, hot: dict[str, int]) -> DataFrame:
+        spread = F.array(F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in side.columns]), n))
+        copied = F.sequence(F.lit(0), n - 1).cast("array<bigint>")
+        salts = F.when(F.col(key).isin(*hot), spread).otherwise(copied) if hot else copied
+        return side.withColumn("_salt", F.explode(salts))
+
+    return salted(left, hot_l).join(salted(right, hot_r), [key, "_salt"], "inner").select(*select)
