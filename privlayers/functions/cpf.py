@@ -22,7 +22,7 @@ def cpf_digits(c: str | Column) -> Column:
     digits remain; otherwise null. No zero padding, so a CPF that lost leading
     zeros gives null."""
     stripped = F.translate(_col(c), ".- ", "")
-    return F.when(stripped.rlike(r"^[0-9]{11}$"), stripped)
+    return F.when(stripped.rlike(r"^[0-9]{11}\z"), stripped)
 
 
 def _digit(s: Column, pos: int) -> Column:
@@ -48,7 +48,7 @@ def cpf_valid(c: str | Column, digits: str | Column | None = None) -> Column:
     ds = [_digit(d, i) for i in range(1, 12)]
     first_ok = check_digit(ds[:9]) == ds[9]
     second_ok = check_digit(ds[:10]) == ds[10]
-    all_equal = d.rlike(r"^([0-9])\1{10}$")
+    all_equal = d.rlike(r"^([0-9])\1{10}\z")
     ok = d.isNotNull() & ~all_equal & first_ok & second_ok
     return F.when(v.isNull(), F.lit(None).cast("boolean")).otherwise(F.coalesce(ok, F.lit(False)))
 
@@ -81,23 +81,23 @@ REPAIR_KINDS = (
 
 def _valid_digits(d: Column) -> Column:
     ds = [_digit(d, i) for i in range(1, 12)]
-    return (~d.rlike(r"^([0-9])\1{10}$")) & (check_digit(ds[:9]) == ds[9]) & (check_digit(ds[:10]) == ds[10])
+    return (~d.rlike(r"^([0-9])\1{10}\z")) & (check_digit(ds[:9]) == ds[9]) & (check_digit(ds[:10]) == ds[10])
 
 
 def cpf_repair_kind(c: str | Column, stripped: str | Column, padded: str | Column) -> Column:
     """Which repair, if any, makes the CPF valid (see ``REPAIR_KINDS``).
 
     ``stripped`` is the CPF without dots, hyphens and spaces, and ``padded``
-    is ``stripped`` left-padded with zeros to eleven digits when it holds 9 or
+    is ``stripped`` left-padded with zeros to eleven digits when it holds 1 to
     10 digits only; operators compute both once and pass them in.
     """
     v, s, p = _col(c), _col(stripped), _col(padded)
-    eleven = s.rlike(r"^[0-9]{11}$")
+    eleven = s.rlike(r"^[0-9]{11}\z")
     return (
         F.when(v.isNull() | (v == ""), "missing")
-        .when(eleven & s.rlike(r"^([0-9])\1{10}$"), "placeholder")
-        .when(v.rlike(r"^[0-9]{3}\.[0-9]{3}\.[0-9]{3}-[0-9]{2}$") & _valid_digits(s), "valid")
-        .when(v.rlike(r"^[0-9]{11}$") & _valid_digits(s), "unpunctuated")
+        .when(eleven & s.rlike(r"^([0-9])\1{10}\z"), "placeholder")
+        .when(v.rlike(r"^[0-9]{3}\.[0-9]{3}\.[0-9]{3}-[0-9]{2}\z") & _valid_digits(s), "valid")
+        .when(v.rlike(r"^[0-9]{11}\z") & _valid_digits(s), "unpunctuated")
         .when(eleven & _valid_digits(s), "reformatted")
         .when(eleven, "bad_check_digit")
         .when(p.isNotNull() & _valid_digits(p), "leading_zeros")

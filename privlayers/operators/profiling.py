@@ -101,7 +101,7 @@ def silo_key_profile(silos: Mapping[str, DataFrame], key: str) -> DataFrame:
         k = key_counts(df, key)
         present = F.col(key).isNotNull()
         parts.append(k.agg(
-            F.sum("_rows").alias("row_count"),
+            F.coalesce(F.sum("_rows"), F.lit(0)).alias("row_count"),
             F.coalesce(F.sum(F.when(~present, F.col("_rows"))), F.lit(0)).alias("null_keys"),
             F.count(key).alias("distinct_keys"),
             F.count_if(present & (F.col("_rows") >= 2)).alias("repeated_keys"),
@@ -157,7 +157,8 @@ def layer_reconciliation(crm: DataFrame, erp: DataFrame, key: str, required: str
     ).withColumn("gold_rows", F.col("silver_rows"))
     names = ["crm_rows", "erp_rows", "crm_null_keys", "erp_null_keys", "erp_missing_charge",
              "keys_crm_only", "keys_erp_only", "silver_rows", "gold_rows"]
-    return _unpivot(row, [F.struct(F.lit(n).alias("metric"), F.col(n).cast("long").alias("value")) for n in names])
+    return _unpivot(row, [F.struct(F.lit(n).alias("metric"), F.coalesce(F.col(n), F.lit(0)).cast("long").alias("value"))
+                           for n in names])
 
 
 def delay_micros(df: DataFrame, start: str, end: str) -> Column:

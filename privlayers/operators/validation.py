@@ -122,7 +122,7 @@ def cpf_repair(df: DataFrame, column: str = "cpf", keep: Iterable[str] = ("custo
     """
     stripped = F.translate(F.col(column), ".- ", "")
     staged = df.select(*keep, column, stripped.alias("_s")).withColumn(
-        "_p", F.when(F.col("_s").rlike(r"^[0-9]{9,10}$"), F.lpad(F.col("_s"), 11, "0"))
+        "_p", F.when(F.col("_s").rlike(r"^[0-9]{1,10}\z"), F.lpad(F.col("_s"), 11, "0"))
     )
     kind = cpf_repair_kind(column, "_s", "_p")
     staged = staged.withColumn("repair", kind)

@@ -30,7 +30,7 @@ _FIELD = r'"(?:[^"]++|"")*+"|[^,"]*+'
 WELL_FORMED = rf"(?s)^(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
 FIELD_TOKEN = rf"(?s)(?<=^|,)({_FIELD})(?=,|\z)"
 _INTEGER = r"^[+-]?[0-9]+\z"
-_TIMESTAMP = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})\z"
+_TIMESTAMP = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-5][0-9])\z"
 
 GOOD, SKIPPED, QUARANTINED = "good", "skipped", "quarantined"
 

@@ -63,6 +63,10 @@ def _shape(schema: T.StructType) -> list[tuple[str, str]]:
     return [(f.name, f.dataType.simpleString()) for f in schema.fields]
 
 
+# Data folders that this process wrote; a purge deletes no others.
+_written: set[str] = set()
+
+
 class SnapshotTable:
     """A layer table whose every full refresh is kept as a numbered version."""
 
@@ -135,6 +139,7 @@ class SnapshotTable:
             )
         version = self._next_version()
         data_dir = f"{self.data_root}/v{version:06d}-{uuid.uuid4().hex[:12]}"
+        _written.add(data_dir)
         # The row count is observed while writing, so no second pass is needed.
         seen = Observation(f"load_{uuid.uuid4().hex[:8]}")
         df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(data_dir)
@@ -153,20 +158,28 @@ class SnapshotTable:
         """Remove all but the latest ``keep_latest`` versions and delete their data.
 
         The current version stays readable throughout: tombstones are logged
-        first, then unreferenced data folders are deleted.
+        first, then data folders that no live version uses are deleted, also those
+        that an earlier purge failed to delete. Only folders written in this
+        process are deleted; ``unused_data`` lists older ones for their owner to
+        remove. Raises ``SnapshotError`` if a deletion fails.
         """
         if keep_latest < 1:
             raise SnapshotError("at least the current version must be kept")
-        live = self.loads()
-        doomed, kept = live[:-keep_latest], live[-keep_latest:]
-        for x in doomed:
+        for x in self.loads()[:-keep_latest]:
             self._append(x.version, "purge", None)
-        still_used = {x.data_dir for x in kept}
-        for x in doomed:
-            if x.data_dir not in still_used and x.data_dir.startswith(self.data_root + "/v"):
-                storage.delete_tree(self.spark, x.data_dir)
+        for data_dir in self.unused_data():
+            if data_dir in _written:
+                if storage.path_exists(self.spark, data_dir) and not storage.delete_tree(self.spark, data_dir):
+                    raise SnapshotError(f"{data_dir} could not be deleted; purge again")
+                _written.discard(data_dir)
         return self.history()
 
+    def unused_data(self) -> list[str]:
+        """Data folders still there that no live version uses."""
+        used = {x.data_dir for x in self.loads()}
+        known = dict.fromkeys(e.data_dir for e in self._events() if e.event == "load")
+        return [d for d in known if d not in used and storage.path_exists(self.spark, d)]
+
     # -- reading ----------------------------------------------------------
     def _load(self, version: int) -> Load:
         for x in self.loads():
@@ -198,14 +211,3 @@ class SnapshotTable:
 
         return multiset_diff(self.as_of(old), self.as_of(new))
 
-
-def snapshot_write(df: DataFrame, table: SnapshotTable) -> int:
-    return table.write(df)
-
-
-def snapshot_read(table: SnapshotTable) -> DataFrame:
-    return table.read()
-
-
-def snapshot_as_of(table: SnapshotTable, version: int) -> DataFrame:
-    return table.as_of(version)
