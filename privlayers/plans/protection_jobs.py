@@ -124,7 +124,6 @@ FROM parsed
 
 
 def gold_table_from(spark: SparkSession, source_dir: str, salt: str, spec: FeatureSpec, job: str, name: str) -> DataFrame:
-    check_salt(salt)
     silver = layers.silver_protect(_crm(spark, source_dir), _erp(spark, source_dir), salt)
     table = layers.layer_table(spark, storage.new_run_root(spark, job), layers.GOLD, name)
     table.write(layers.gold_features(silver, spec))
@@ -262,7 +261,6 @@ def silver_current_upsert_job(spark: SparkSession, source_dir: str, salt: str |
     salt = job_salt(salt)
     from privlayers.plans.current import CurrentSilver
 
-    check_salt(salt)
     current = CurrentSilver(spark, storage.new_run_root(spark, "silver_current_upsert"), salt)
     merged = current.merge(_crm(spark, source_dir), _erp(spark, source_dir))
     return merged.drop("crm_extracted_at", "erp_extracted_at")
