@@ -25,7 +25,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     gathered into one row. Self-links keep their node; an empty table gives none.
     """
     links = links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("other"))
-    edges, before = stored(links.distinct(), "links"), None
+    links = stored(links.distinct(), "links")
+    edges, before = links, None
     while True:
         both = edges.union(edges.select(F.col("other"), F.col("node")))
         larger = _smallest_neighbour(both).where("other > node")
@@ -38,6 +39,6 @@ def connected_components(links: DataFrame) -> DataFrame:
         if mark == before:
             break
         before = mark
-    roots = links.select(F.least("node", "other").alias("node")).union(links.select("node")).distinct()
+    roots = links.select("node").union(links.select("other")).distinct()
     stars = edges.withColumnRenamed("other", "root")
     return roots.join(stars, "node", "left").select("node", F.coalesce("root", "node").alias("root"))
