@@ -68,7 +68,9 @@ def repeated_passages(
     """
     units = stored(_units(docs, id_col, text_col), "units")
     shared = units.groupBy("digest").agg(F.min("id").alias("kept_in"), F.count("*").alias("held"))
-    repeats = units.join(shared.where("held > 1"), "digest").where("id > kept_in or again")
+    # Stored, so that the join can split a frequent sentence over tasks.
+    shared = stored(shared.where("held > 1"), "shared_units")
+    repeats = units.join(shared, "digest").where("id > kept_in or again")
     repeats = repeats.dropDuplicates(["id", "n"])
     run = F.col("n") - F.row_number().over(Window.partitionBy("id").orderBy("n"))
     passages = repeats.withColumn("run", run).groupBy("id", "run").agg(
