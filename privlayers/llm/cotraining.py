@@ -158,7 +158,8 @@ def _views(text: pd.Series, source: pd.Series, lang: pd.Series, n_chars: pd.Seri
 
 
 def _inputs(docs: DataFrame, text_col: str) -> list:
-    return [F.col(text_col), F.col("source").cast("string"), F.col("lang").cast("string"), F.col("n_chars").cast("double")]
+    texts = [F.col(name).cast("string").alias(kind) for name, kind in ((text_col, "text"), ("source", "source"), ("lang", "lang"))]
+    return [*texts, F.col("n_chars").cast("double").alias("n_chars")]
 
 
 def fit_quality_model(
@@ -184,14 +185,14 @@ def fit_quality_model(
         texts, metadata = _views(text, source, lang, n_chars)
         return pd.DataFrame({"text": list(texts), "metadata": list(metadata)})
 
-    rows = docs.select(F.col(id_col).alias("id"), views(*_inputs(docs, text_col)).alias("v"))
+    rows = docs.select(F.col(id_col).alias("id"), *_inputs(docs, text_col))
     every = max(1, docs.count() // max_unlabelled)
-    others = docs.where(F.pmod(F.xxhash64(F.lit("pool"), id_col), F.lit(every)) == 0)
-    others = others.join(known.select(F.col("id").alias(id_col)), id_col, "left_anti")
-    others = others.select(F.col(id_col).alias("id"), views(*_inputs(docs, text_col)).alias("v"))
-    # Both tables are bounded by the parameters; so is the broadcast list of ids.
-    taught = rows.join(F.broadcast(chosen), "id").select("id", "label", "v.*").toPandas().sort_values("id")
-    pool = others.select("id", "v.*").toPandas().sort_values("id")
+    others = rows.where(F.pmod(F.xxhash64(F.lit("pool"), "id"), F.lit(every)) == 0).join(known, "id", "left_anti")
+    # Both tables are bounded by the parameters, and so is the broadcast list of ids;
+    # only the texts chosen are looked at.
+    seen = lambda chosen_rows: chosen_rows.withColumn("v", views("text", "source", "lang", "n_chars"))
+    taught = seen(rows.join(F.broadcast(chosen), "id")).select("id", "label", "v.*").toPandas().sort_values("id")
+    pool = seen(others).select("id", "v.*").toPandas().sort_values("id")
     stack = lambda values, width: np.array(values.tolist(), dtype=float).reshape(-1, width)
     pairs = [(stack(t["text"], TEXT_WIDTH), stack(t["metadata"], METADATA_WIDTH)) for t in (taught, pool)]
     return co_train(pairs[0], taught["label"].to_numpy(float), pairs[1])
