@@ -122,21 +122,25 @@ def _desc_key(df: DataFrame, name: str) -> list[Column]:
     return [c.isNull(), -v]
 
 
+def newest_row(df: DataFrame, newest_first: Sequence[str]) -> Column:
+    """A struct of all columns of ``df`` whose minimum is the newest row: the greatest
+    ``newest_first`` values in order, then, among rows tying there, the smallest row
+    comparing all columns in table order (nulls first, text by UTF-8 bytes)."""
+    order = [f for n in newest_first for f in _desc_key(df, n)]
+    fields = [o.alias(f"_o{i}") for i, o in enumerate(order)]
+    return F.struct(*fields, *[F.col(f"`{c}`") for c in df.columns])
+
+
 def latest_per_key(df: DataFrame, key: str, newest_first: Sequence[str]) -> DataFrame:
-    """One row per non-null key: the greatest ``newest_first`` values in order,
-    then, among rows tying there, the smallest row comparing all columns in
-    table order (nulls first, text by UTF-8 bytes).
+    """The newest row of each non-null key, as ``newest_row`` orders them.
 
     Written as one grouped ``min`` over a struct, so partial aggregation runs
     before the shuffle and a hot key never lands whole in one task.
     """
-    order = [f for n in newest_first for f in _desc_key(df, n)]
-    fields = [o.alias(f"_o{i}") for i, o in enumerate(order)]
-    row = F.struct(*fields, *[F.col(f"`{c}`") for c in df.columns])
     best = (
         df.filter(F.col(key).isNotNull())
         .groupBy(key)
-        .agg(F.min(row).alias("_best"))
+        .agg(F.min(newest_row(df, newest_first)).alias("_best"))
     )
     return best.select(*[F.col("_best").getField(c).alias(c) for c in df.columns])
 

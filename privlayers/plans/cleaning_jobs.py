@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from privlayers import storage
-from privlayers.functions.privacy import job_salt
+from privlayers.functions.privacy import job_salt, mask_email, mask_phone
 from privlayers.operators import tables
 from privlayers.operators.features import binary_flags, lenient_cast, one_hot
 from privlayers.operators.joins import silo_join
@@ -230,6 +230,39 @@ FROM v
 """
 
 
+def clean_silver_refresh_job(spark: SparkSession, source_dir: str, salt: str | None = None) -> DataFrame:
+    """Silver from clean rows only, stored and read back: no e-mail or phone in it is
+    unmasked. CRM rows that fail ``pii_shape_check`` or that a mask would not change, and
+    billing rows that fail ``billing_row_check``, go to quarantine tables with their checks."""
+    salt, root = job_salt(salt), storage.new_run_root(spark, "clean_silver_refresh")
+    crm, erp = (read_extract(spark, source_dir, name) for name in ("crm_customers", "erp_billing"))
+    unmasked = F.coalesce(mask_email("email_pessoal") == F.col("email_pessoal"), F.lit(False)) | F.coalesce(
+        mask_phone("telefone") == F.col("telefone"), F.lit(False)
+    )
+    checked_crm = pii_shape_check(crm).withColumn("unmasked", unmasked)
+    checked_crm = checked_crm.withColumn("quarantined", F.col("quarantined") | F.col("unmasked"))
+    clean = []
+    for name, rows, checked in (("crm_customers", crm, checked_crm), ("erp_billing", erp, billing_row_check(erp))):
+        layers.layer_table(spark, root, layers.BRONZE, f"{name}_quarantine").write(checked.filter("quarantined"))
+        table = layers.layer_table(spark, root, layers.BRONZE, f"{name}_clean")
+        table.write(checked.filter("not quarantined").select(*rows.columns))
+        clean.append(table.read())
+    silver = layers.layer_table(spark, root, layers.SILVER, layers.SILVER_TABLE)
+    silver.write(layers.silver_protect(*clean, salt))
+    return silver.read()
+
+
+CLEAN_SILVER_SQL = f"""
+WITH clean_crm AS (SELECT * FROM crm_customers
+  WHERE coalesce(regexp_full_match(email_pessoal, '{_WS}+@{_WS}+\\.{_WS}+', 's'), true)
+    AND coalesce(regexp_full_match(telefone, '[0-9 +()\\-]*[0-9]', 's')
+      AND length(regexp_replace(telefone, '[^0-9]', '', 'g')) BETWEEN 10 AND 13, true)
+    AND coalesce(strpos(substr(email_pessoal, 2), '@') > 0 AND NOT regexp_full_match(email_pessoal, '.\\*\\*\\*@[^@]*', 's'), true)
+    AND coalesce(regexp_matches(telefone, '[0-9]{{4}}\\n?$'), true))
+{PROTECTED_SILVER_SQL.replace("FROM crm_customers c", "FROM clean_crm c")}
+"""
+
+
 def shared_identifier_report_job(spark: SparkSession, source_dir: str, salt: str | None = None) -> DataFrame:
     """CPFs, e-mails and phones held by two or more customers, as salted digests."""
     salt = job_salt(salt)

@@ -12,10 +12,12 @@ Salted jobs take their secret as an argument or from the environment variable
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from privlayers import storage
 from privlayers.functions.privacy import job_salt, mask_email, mask_phone, salted_hash
 from privlayers.operators.audit import audit_preview, linkability, privacy_audit
+from privlayers.operators.tables import drop_incomplete
 from privlayers.plans import layers
 from privlayers.plans.policy import CHURN_FEATURES, CHURN_ONE_HOT, CHURN_POLICY, FeatureSpec
 from privlayers.sources.csv import csv_scan, csv_sink
@@ -241,9 +243,15 @@ PRIVACY_AUDIT_SQL = f"SELECT check_name, checked, violations, violations = 0 AS
 
 
 def audit_preview_job(spark: SparkSession, source_dir: str, salt: str | None = None) -> DataFrame:
-    """Key and protected columns of the first three Silver rows in sorted order."""
+    """Key and protected columns of the first three Silver rows in sorted order.
+
+    They belong to the three smallest keys that both silos hold, so Silver is built for these only."""
     salt = job_salt(salt)
-    silver = layers.silver_protect(_crm(spark, source_dir), _erp(spark, source_dir), salt)
+    crm, erp = _crm(spark, source_dir), drop_incomplete(_erp(spark, source_dir), CHURN_POLICY.required)
+    shared = crm.select("customer_id").distinct().join(erp.select("customer_id").distinct(), "customer_id")
+    first = [r.customer_id for r in shared.orderBy("customer_id").limit(3).collect()]
+    crm, erp = (silo.where(F.col("customer_id").isin(first)) for silo in (crm, erp))
+    silver = layers.silver_protect(crm, erp, salt)
     return audit_preview(silver, "customer_id", ["cpf_anonimizado", "email_mascarado", "telefone_mascarado"], 3)
 
 

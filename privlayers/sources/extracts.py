@@ -35,11 +35,14 @@ CHURN_SCHEMA = _schema(
 )
 LANDING_SCHEMA = _schema(("file_name", S), ("line_no", L), ("line", S))
 
+DELETION_SCHEMA = _schema(("customer_id", S), ("requested_at", TS))
+
 SCHEMAS = {
     "crm_customers": CRM_SCHEMA,
     "erp_billing": ERP_SCHEMA,
     "churn_base": CHURN_SCHEMA,
     "crm_landing_lines": LANDING_SCHEMA,
+    "deletion_requests": DELETION_SCHEMA,
 }
 
 

@@ -25,7 +25,8 @@ from __future__ import annotations
 import datetime as _dt
 import json
 import uuid
-from dataclasses import dataclass
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -56,6 +57,7 @@ class Load:
     data_dir: str
     row_count: int
     schema_json: str
+    loaded_at: _dt.datetime
 
 
 def _shape(schema: T.StructType) -> list[tuple[str, str]]:
@@ -63,6 +65,10 @@ def _shape(schema: T.StructType) -> list[tuple[str, str]]:
     return [(f.name, f.dataType.simpleString()) for f in schema.fields]
 
 
+def _utc_now() -> _dt.datetime:
+    return _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+
+
 # Data folders that this process wrote; a purge deletes no others.
 _written: set[str] = set()
 
@@ -97,7 +103,7 @@ class SnapshotTable:
         events = self._events()
         purged = {e.version for e in events if e.event == "purge"}
         out = [
-            Load(e.version, e.data_dir, e.row_count, e.schema_json)
+            Load(e.version, e.data_dir, e.row_count, e.schema_json, _dt.datetime.fromisoformat(e.recorded_at))
             for e in events
             if e.event == "load" and e.version not in purged
         ]
@@ -113,7 +119,7 @@ class SnapshotTable:
             load.data_dir if load else None,
             load.row_count if load else None,
             load.schema_json if load else None,
-            _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None).isoformat(),
+            (load.loaded_at if load else _utc_now()).isoformat(),
         )
         events = self._events()
         name = f"{self.log_path}/{len(events):020d}.json"
@@ -126,8 +132,9 @@ class SnapshotTable:
         return self.spark.createDataFrame(rows, "version bigint, row_count bigint")
 
     # -- writing ----------------------------------------------------------
-    def write(self, df: DataFrame) -> int:
-        """Store ``df`` as a new version and return its number.
+    def write(self, df: DataFrame, loaded_at: _dt.datetime | None = None) -> int:
+        """Store ``df`` as a new version and return its number. ``loaded_at`` is its
+        load time in UTC, now unless an older load is filed later.
 
         Refuses (``SnapshotError``) a load whose column names or types differ
         from the current version's. A failed write adds no version.
@@ -143,7 +150,7 @@ class SnapshotTable:
         # The row count is observed while writing, so no second pass is needed.
         seen = Observation(f"load_{uuid.uuid4().hex[:8]}")
         df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(data_dir)
-        load = Load(version, data_dir, int(seen.get["rows"]), df.schema.json())
+        load = Load(version, data_dir, int(seen.get["rows"]), df.schema.json(), loaded_at or _utc_now())
         self._append(version, "load", load)
         return version
 
@@ -151,11 +158,18 @@ class SnapshotTable:
         """Make ``version`` current again as a new version; nothing is deleted."""
         target = self._load(version)
         new_version = self._next_version()
-        self._append(new_version, "load", Load(new_version, target.data_dir, target.row_count, target.schema_json))
+        self._append(new_version, "load", replace(target, version=new_version, loaded_at=_utc_now()))
         return new_version
 
     def purge(self, keep_latest: int) -> DataFrame:
-        """Remove all but the latest ``keep_latest`` versions and delete their data.
+        """Remove all but the latest ``keep_latest`` versions and delete their data,
+        as ``remove`` does."""
+        if keep_latest < 1:
+            raise SnapshotError("at least the current version must be kept")
+        return self.remove([x.version for x in self.loads()[:-keep_latest]])
+
+    def remove(self, versions: Iterable[int]) -> DataFrame:
+        """Remove ``versions`` and delete their data; the current one can't be removed.
 
         The current version stays readable throughout: tombstones are logged
         first, then data folders that no live version uses are deleted, also those
@@ -163,10 +177,12 @@ class SnapshotTable:
         process are deleted; ``unused_data`` lists older ones for their owner to
         remove. Raises ``SnapshotError`` if a deletion fails.
         """
-        if keep_latest < 1:
-            raise SnapshotError("at least the current version must be kept")
-        for x in self.loads()[:-keep_latest]:
-            self._append(x.version, "purge", None)
+        versions = set(versions)
+        if versions and self.current_version() in versions:
+            raise SnapshotError("the current version must be kept")
+        for x in self.loads():
+            if x.version in versions:
+                self._append(x.version, "purge", None)
         for data_dir in self.unused_data():
             if data_dir in _written:
                 if storage.path_exists(self.spark, data_dir) and not storage.delete_tree(self.spark, data_dir):
@@ -205,9 +221,17 @@ class SnapshotTable:
         """Rows as load ``version`` left them (time travel)."""
         return self._read(self._load(version))
 
+    def all_versions(self, columns: Sequence[str]) -> DataFrame:
+        """``columns`` of the rows of every live version, each data folder read once,
+        with the folder's name as ``data_dir`` (versions after a rollback share one)."""
+        live = self.loads()
+        schema = T.StructType.fromJson(json.loads(self._load(self.current_version()).schema_json))
+        rows = self.spark.read.schema(schema).parquet(*dict.fromkeys(x.data_dir for x in live))
+        folder = F.element_at(F.split("_metadata.file_path", "/"), -2)
+        return rows.select(*[F.col(f"`{c}`") for c in columns], folder.alias("data_dir"))
+
     def diff(self, old: int, new: int) -> DataFrame:
         """Rows added and removed from version ``old`` to version ``new``."""
         from privlayers.operators.tables import multiset_diff
 
         return multiset_diff(self.as_of(old), self.as_of(new))
-

@@ -7,7 +7,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("crm_customers", "erp_billing", "churn_base", "crm_landing_lines")
+TABLES = ("crm_customers", "erp_billing", "churn_base", "crm_landing_lines", "deletion_requests")
 
 
 def duck(source_dir: str, sql: str):
