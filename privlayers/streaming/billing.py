@@ -86,20 +86,22 @@ def daily_volume(rows: DataFrame, allowed_seconds: int = 2 * 24 * 3600) -> DataF
 
 def stream_daily_volume(
     spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str,
-    trigger: dict | None = None, max_files_per_trigger: int | None = None,
+    trigger: dict | None = None, max_files_per_trigger: int | None = None, keep_versions: int = 10,
 ) -> StreamingQuery:
     """Keep a stored table of running daily counts up to date as rows land.
 
     The counts live in the checkpoint's state store (one row per day, so the
     state stays small) and no watermark is set, so late rows still update
     their day. Each batch stores the complete table as a new snapshot version;
-    a replayed batch stores the same counts again, never double counts.
+    a replayed batch stores the same counts again, never double counts. The
+    latest ``keep_versions`` versions stay readable.
     """
     rows = read_landed_billing(spark, landing_dir, max_files_per_trigger)
     table = SnapshotTable(spark, table_dir)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         table.write(batch)
+        table.purge(keep_versions)
 
     writer = daily_volume(rows).writeStream.outputMode("complete").option("checkpointLocation", checkpoint_dir)
     return _start(writer.foreachBatch(store), trigger)
