@@ -60,35 +60,6 @@ def salt_buckets(hot: Mapping[str, tuple[int, int]], partitions: int) -> dict[st
     return {k: v for k, v in b.items() if v > 1}
 
 
-def hot_key_buckets(rows: DataFrame, key: str, partitions: int | None = None) -> dict[str, int]:
-    """Salt buckets for the hot keys of one table, such as the billing rows
-    landed so far, to pass to ``lookup_join_salted``. Bounded: at most
-    ``2 * partitions`` keys."""
-    p = partitions or _partitions(rows)
-    (hot,) = _hot_keys([rows], key, 2 * p, 1)
-    return salt_buckets(hot, p)
-
-
-def lookup_join_salted(rows: DataFrame, lookup: DataFrame, key: str, buckets: Mapping[str, int]) -> DataFrame:
-    """Inner equi-join of ``rows`` with ``lookup`` on ``key``, equal to
-    ``lookup.join(rows, key)`` (columns: key, lookup columns, row columns).
-
-    Rows of the keys in ``buckets`` are spread over that many salt buckets by
-    a hash of the whole row, and the lookup rows of those keys are copied once
-    per bucket, so a hot key no longer lands in one task. It runs no action,
-    so it also works inside a streaming query, where adaptive execution and
-    its skew handling are off; the hot keys come from earlier data.
-    """
-    if not buckets:
-        return lookup.join(rows, key, "inner")
-    n_map = F.create_map(*[x for k, v in buckets.items() for x in (F.lit(k), F.lit(int(v)))])
-    n = F.coalesce(n_map[F.col(key)], F.lit(1))
-    row_cols = [F.col(f"`{c}`") for c in rows.columns]
-    salted_rows = rows.withColumn("_salt", F.pmod(F.xxhash64(*row_cols), n))
-    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n - 1)))
-    return copied.join(salted_rows, [key, "_salt"], "inner").drop("_salt")
-
-
 def silo_join(
     left: DataFrame,
     right: DataFrame,

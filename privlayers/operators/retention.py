@@ -27,20 +27,22 @@ def retention_report(tables: Mapping[str, SnapshotTable], personal: Mapping[str,
     for name, table in tables.items():
         loads = table.loads()
         listed = [
-            (name, x.version, x.loaded_at, (latest - x.loaded_at).days, x.row_count, x.data_dir.rsplit("/", 1)[-1],
-             after.loaded_at if after else None)
+            (name, x.version, x.loaded_at, (latest - x.loaded_at).days, x.row_count,
+             [table.folder_name(d) for d in x.data_dirs], after.loaded_at if after else None)
             for x, after in zip(loads, [*loads[1:], None])
         ]
         versions = table.spark.createDataFrame(
             listed, "table_name string, version bigint, loaded_at timestamp_ntz, age_days bigint, "
-                    "row_count bigint, data_dir string, replaced_at timestamp_ntz")
+                    "row_count bigint, data_dirs array<string>, replaced_at timestamp_ntz")
         held = {out: raw for out, raw in personal.items() if raw in table.read().columns}
         counts = table.all_versions(list(held.values())).groupBy("data_dir").agg(
             F.count(F.lit(1)).alias("_rows"), *[F.count_if(~F.col(raw).rlike(BLANK_TEXT)).alias(out) for out, raw in held.items()]
         )
         found = [F.coalesce(F.col(out), F.lit(0)).cast("long").alias(out) if out in held else F.lit(0).cast("long").alias(out)
                  for out in personal]
-        parts.append(versions.join(counts, "data_dir", "left").select(
+        by_version = versions.select("version", F.explode("data_dirs").alias("data_dir")).join(counts, "data_dir")
+        by_version = by_version.groupBy("version").agg(*[F.sum(out).alias(out) for out in held], F.sum("_rows").alias("_rows"))
+        parts.append(versions.join(by_version, "version", "left").select(
             "table_name", "version", "loaded_at", "age_days", "row_count", *found, "replaced_at"))
     report = reduce(DataFrame.unionByName, parts)
     any_held = reduce(lambda a, b: a | b, [F.col(out) > 0 for out in personal])
@@ -77,5 +79,5 @@ def erase_keys(tables: Mapping[str, SnapshotTable], requests: DataFrame, key: st
         if removed[name]:
             table.write(table.read().join(keys, key, "left_anti"))
         holding = {r.data_dir for r in table.all_versions([key]).join(keys, key, "left_semi").select("data_dir").distinct().collect()}
-        table.remove([x.version for x in table.loads() if x.data_dir.rsplit("/", 1)[-1] in holding])
+        table.remove([x.version for x in table.loads() if holding & set(map(table.folder_name, x.data_dirs))])
     return report

@@ -14,13 +14,16 @@ it: protected columns plus the extract time of each merged record.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from privlayers.functions.privacy import check_salt
 from privlayers.operators.tables import drop_incomplete, latest_per_key
 from privlayers.plans.layers import protect_columns
 from privlayers.plans.policy import CHURN_POLICY, ProtectionPolicy
-from privlayers.sources.snapshots import SnapshotTable
+from privlayers.sources.snapshots import BUCKETS, SnapshotTable
 
 CRM_ORDER = ("extracted_at",)
 ERP_ORDER = ("extracted_at", "landed_at")
@@ -49,30 +52,34 @@ def current_silver(crm_state: DataFrame, erp_state: DataFrame, salt: str,
 
 
 class CurrentSilver:
-    """Stored current state (raw latest rows in Bronze) and the Silver derived from it."""
+    """Stored current state (raw latest rows in Bronze) and the Silver derived from it.
 
-    def __init__(self, spark: SparkSession, root: str, salt: str, policy: ProtectionPolicy = CHURN_POLICY):
-        self.spark, self.salt, self.policy = spark, salt, policy
-        self.crm_state = SnapshotTable(spark, f"{root}/01_bronze/crm_current")
-        self.erp_state = SnapshotTable(spark, f"{root}/01_bronze/erp_current")
-        self.silver = SnapshotTable(spark, f"{root}/02_silver/telco_churn_silver_current")
+    All three tables are divided by a hash of the key, so a merge reads and rewrites
+    only the folders that the batch's customers belong to."""
 
-    def _merged(self, table: SnapshotTable, batch: DataFrame, reduce) -> DataFrame:
-        if table.loads():
-            batch = table.read().unionByName(batch.select(*table.read().columns))
-        return reduce(batch)
+    def __init__(self, spark: SparkSession, root: str, salt: str, policy: ProtectionPolicy = CHURN_POLICY,
+                 buckets: int = BUCKETS):
+        self.spark, self.salt, self.policy = spark, salt, policy
+        keyed = lambda path: SnapshotTable(spark, f"{root}/{path}", policy.key, buckets)
+        self.crm_state = keyed("01_bronze/crm_current")
+        self.erp_state = keyed("01_bronze/erp_current")
+        self.silver = keyed("02_silver/telco_churn_silver_current")
 
     def merge(self, crm_batch: DataFrame, erp_batch: DataFrame) -> DataFrame:
         """Merge a batch of extracts and return the current Silver."""
-        from privlayers.functions.privacy import check_salt
-
         check_salt(self.salt)
-        key = self.policy.key
-        crm = self._merged(self.crm_state, crm_batch, lambda df: latest_crm(df, key))
-        erp = self._merged(self.erp_state, erp_batch, lambda df: latest_billing(df, self.policy))
-        self.crm_state.write(crm)
-        self.erp_state.write(erp)
-        self.silver.write(current_silver(self.crm_state.read(), self.erp_state.read(), self.salt, self.policy))
+        touched = self.crm_state.buckets_of(crm_batch, erp_batch)
+
+        def merged(table: SnapshotTable, batch: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
+            if table.loads():
+                held = table.read_buckets(touched)
+                batch = held.unionByName(batch.select(*held.columns))
+            table.replace_buckets(reduce(batch), touched)
+            return table.read_buckets(touched)
+
+        crm = merged(self.crm_state, crm_batch, lambda df: latest_crm(df, self.policy.key))
+        erp = merged(self.erp_state, erp_batch, lambda df: latest_billing(df, self.policy))
+        self.silver.replace_buckets(current_silver(crm, erp, self.salt, self.policy), touched)
         return self.read()
 
     def read(self) -> DataFrame:

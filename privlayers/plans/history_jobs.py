@@ -20,7 +20,7 @@ from privlayers.plans.current import ERP_ORDER, latest_billing, latest_crm
 from privlayers.plans.policy import CHURN_POLICY
 from privlayers.plans.protection_jobs import CURRENT_SILVER_SQL, PROTECTED_SILVER_SQL, amount_sql
 from privlayers.sources.extracts import read_extract
-from privlayers.sources.snapshots import SnapshotTable
+from privlayers.sources.snapshots import BUCKETS, SnapshotTable
 
 TRAITS = ("SeniorCitizen", "is_female", "has_partner", "has_dependents", "Contract", "tenure")
 SUPPRESSION_ORDER = ("tenure", "Contract", "has_dependents", "has_partner", "is_female", "SeniorCitizen")
@@ -32,12 +32,13 @@ class CustomerHistory:
     """Stored history of protected CRM values, to which extracts are merged in any order.
 
     The state is what each extract showed of each customer, without raw personal data; periods
-    are derived from it, so a late extract corrects those around it.
+    are derived from it, so a late extract corrects those around it. Both tables are divided by
+    a hash of the customer, and a merge reads and rewrites only the folders of its customers.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.shown = SnapshotTable(spark, f"{root}/02_silver/customer_states")
-        self.periods = SnapshotTable(spark, f"{root}/02_silver/customer_history")
+    def __init__(self, spark: SparkSession, root: str, buckets: int = BUCKETS):
+        self.shown = SnapshotTable(spark, f"{root}/02_silver/customer_states", "customer_id", buckets)
+        self.periods = SnapshotTable(spark, f"{root}/02_silver/customer_history", "customer_id", buckets)
 
     def merge(self, crm: DataFrame) -> DataFrame:
         """Merge CRM extract rows and return the history. Of different rows of a customer in
@@ -46,12 +47,14 @@ class CustomerHistory:
             "customer_id", "extracted_at", *HISTORY_COLUMNS,
             mask_email("email_pessoal").alias("email_mascarado"), mask_phone("telefone").alias("telefone_mascarado"),
         )
+        touched = self.shown.buckets_of(shown)
         if self.shown.loads():
-            shown = shown.unionByName(self.shown.read())
+            shown = shown.unionByName(self.shown.read_buckets(touched))
         values = F.struct(*shown.columns[2:])
         states = shown.groupBy("customer_id", "extracted_at").agg(F.min(values).alias("_v"))
-        self.shown.write(states.select("customer_id", "extracted_at", "_v.*"))
-        self.periods.write(unchanged_periods(self.shown.read(), "customer_id", "extracted_at"))
+        self.shown.replace_buckets(states.select("customer_id", "extracted_at", "_v.*"), touched)
+        periods = unchanged_periods(self.shown.read_buckets(touched), "customer_id", "extracted_at")
+        self.periods.replace_buckets(periods, touched)
         return self.periods.read()
 
 

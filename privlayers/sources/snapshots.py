@@ -1,23 +1,23 @@
-"""Versioned layer tables on plain Parquet (full refresh with time travel).
+"""Versioned layer tables on plain Parquet, with time travel.
 
 Layout of a table folder::
 
-    <table>/data/v<version>-<id>/   one folder of Parquet files per load
-    <table>/loads/<n>.json          log, one small commit file per event
-
-A load first writes its data folder; only after that succeeds is a row
-appended to the log, so a load that fails midway is never listed and readers
-keep seeing the previous version. Commit files are written under a temporary
-name and renamed into place; their number grows with the loads, not with the
-data, and the Spark driver reads them directly. Log events are appended, never rewritten:
-``load`` adds a version, ``purge`` marks a version as removed. Readers take the
-latest listed version, or a named one for time travel. One writer per table is
-assumed; the log guards against failed jobs, not concurrent writers.
-
-A rollback adds a new version that points at the old version's data folder,
-so restoring a 100 TB table copies nothing. Purging deletes a data folder only
-when no remaining version points at it, and only folders that the store itself
-recorded as written under ``<table>/data/``.
+    <table>/data/v<version>-<id>/   the Parquet files that a load wrote
+    <table>/loads/<n>.json          the live versions after change n
+
+A load first writes its data folder; only after that succeeds is a new list of
+versions stored, so a load that fails midway is never listed and readers keep
+seeing the previous version. Lists are written under a temporary name and
+renamed into place; readers open only the newest. One writer per table is
+assumed; a second one that stores a list of the same number fails.
+
+A version names the folders that hold its rows. A full refresh has one of its own,
+an append adds one to those of the version before, and a rollback points at an old
+version's, so neither copies stored rows. Purging deletes a data folder only when
+no remaining version names it.
+
+A table with a ``key`` divides its rows into folders by a hash of it. A small batch
+then reads and replaces only the folders of its keys.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ import datetime as _dt
 import json
 import uuid
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -34,17 +34,7 @@ from pyspark.sql import types as T
 
 from privlayers import storage
 
-_EVENT_FIELDS = ("version", "event", "data_dir", "row_count", "schema_json", "recorded_at")
-
-
-@dataclass(frozen=True)
-class _Event:
-    version: int
-    event: str
-    data_dir: str | None
-    row_count: int | None
-    schema_json: str | None
-    recorded_at: str
+BUCKETS = 32
 
 
 class SnapshotError(RuntimeError):
@@ -54,12 +44,36 @@ class SnapshotError(RuntimeError):
 @dataclass(frozen=True)
 class Load:
     version: int
-    data_dir: str
+    data_dirs: tuple[str, ...]
     row_count: int
     schema_json: str
     loaded_at: _dt.datetime
 
 
+@dataclass(frozen=True)
+class _Versions:
+    """What a list of versions says: the live ones, the next number, folders that
+    only removed versions named, and the last stream batch that was appended."""
+
+    number: int = -1
+    loads: tuple[Load, ...] = field(default=())
+    next_version: int = 0
+    retired: tuple[str, ...] = ()
+    last_batch: int = -1
+
+    def to_json(self) -> str:
+        return json.dumps(asdict(self), default=_dt.datetime.isoformat)
+
+    @classmethod
+    def from_json(cls, text: str) -> _Versions:
+        said = json.loads(text)
+        loads = [
+            Load(**{**x, "data_dirs": tuple(x["data_dirs"]), "loaded_at": _dt.datetime.fromisoformat(x["loaded_at"])})
+            for x in said["loads"]
+        ]
+        return cls(**{**said, "loads": tuple(loads), "retired": tuple(said["retired"])})
+
+
 def _shape(schema: T.StructType) -> list[tuple[str, str]]:
     """Column names and types, ignoring nullability."""
     return [(f.name, f.dataType.simpleString()) for f in schema.fields]
@@ -74,57 +88,42 @@ _written: set[str] = set()
 
 
 class SnapshotTable:
-    """A layer table whose every full refresh is kept as a numbered version."""
+    """A layer table whose every load is kept as a numbered version.
 
-    def __init__(self, spark: SparkSession, path: str):
+    With ``key``, rows are stored by a hash of it in ``buckets`` folders; choose the
+    number so that one folder is cheap to rewrite, and keep it for the table's life."""
+
+    def __init__(self, spark: SparkSession, path: str, key: str | None = None, buckets: int = BUCKETS):
         self.spark = spark
         self.path = path.rstrip("/")
         self.log_path = f"{self.path}/loads"
         self.data_root = f"{self.path}/data"
-        self._cache: list | None = None
+        self.key, self.buckets = key, buckets
+        self._bucket = f"bucket_of_{buckets}"
+        self._cache: _Versions | None = None
 
-    # -- log --------------------------------------------------------------
-    def _events(self) -> list:
-        """Log events in commit order. The single writer keeps its own copy
+    # -- versions ---------------------------------------------------------
+    def _versions(self) -> _Versions:
+        """The newest list of versions. The single writer keeps its own copy
         after the first read."""
         if self._cache is None:
             names = [n for n in storage.list_names(self.spark, self.log_path) if n.endswith(".json")]
-            self._cache = [
-                _Event(**json.loads(storage.read_text(self.spark, f"{self.log_path}/{n}"))) for n in names
-            ]
+            newest = storage.read_text(self.spark, f"{self.log_path}/{names[-1]}") if names else None
+            self._cache = _Versions.from_json(newest) if newest else _Versions()
         return self._cache
 
     def refresh(self) -> None:
-        """Forget the cached log, e.g. after another process wrote to the table."""
+        """Forget the cached versions, e.g. after another process wrote to the table."""
         self._cache = None
 
     def loads(self) -> list[Load]:
-        """Live versions in version order (the log is small: one row per load)."""
-        events = self._events()
-        purged = {e.version for e in events if e.event == "purge"}
-        out = [
-            Load(e.version, e.data_dir, e.row_count, e.schema_json, _dt.datetime.fromisoformat(e.recorded_at))
-            for e in events
-            if e.event == "load" and e.version not in purged
-        ]
-        return sorted(out, key=lambda x: x.version)
-
-    def _next_version(self) -> int:
-        events = self._events()
-        return 1 + max((e.version for e in events), default=-1)
-
-    def _append(self, version: int, event: str, load: Load | None) -> None:
-        entry = _Event(
-            version, event,
-            load.data_dir if load else None,
-            load.row_count if load else None,
-            load.schema_json if load else None,
-            (load.loaded_at if load else _utc_now()).isoformat(),
-        )
-        events = self._events()
-        name = f"{self.log_path}/{len(events):020d}.json"
-        storage.write_text_atomic(self.spark, name, json.dumps(entry.__dict__))
-        events.append(entry)
+        """Live versions in version order."""
+        return list(self._versions().loads)
+
+    def _commit(self, **changes) -> None:
+        after = replace(self._versions(), number=self._versions().number + 1, **changes)
+        storage.write_text_atomic(self.spark, f"{self.log_path}/{after.number:020d}.json", after.to_json())
+        self._cache = after
 
     def history(self) -> DataFrame:
         """One row per live version: version, row_count."""
@@ -132,6 +131,34 @@ class SnapshotTable:
         return self.spark.createDataFrame(rows, "version bigint, row_count bigint")
 
     # -- writing ----------------------------------------------------------
+    def _add(self, df: DataFrame, kept: Sequence[str], kept_rows: int, loaded_at: _dt.datetime | None = None,
+             batch: int | None = None) -> int:
+        """Store ``df`` and make it, with the folders ``kept``, the current version."""
+        now = self._versions()
+        if now.loads and _shape(T.StructType.fromJson(json.loads(now.loads[-1].schema_json))) != _shape(df.schema):
+            raise SnapshotError(
+                f"schema of the load differs from the current version of {self.path}; refused"
+            )
+        folder = f"{self.data_root}/v{now.next_version:06d}-{uuid.uuid4().hex[:12]}"
+        # The row count is observed while writing, so no second pass is needed.
+        seen = Observation(f"load_{uuid.uuid4().hex[:8]}")
+        rows = df.observe(seen, F.count(F.lit(1)).alias("rows"))
+        if self.key:
+            # Rebalancing gives a folder few files, and splits a large one over tasks.
+            bucketed = rows.withColumn(self._bucket, self._bucket_of()).hint("rebalance", F.col(self._bucket))
+            bucketed.write.partitionBy(self._bucket).parquet(folder)
+            names = storage.list_names(self.spark, folder, folders=True)
+            written = [f"{folder}/{n}" for n in names if n.startswith(self._bucket)]
+        else:
+            rows.write.parquet(folder)
+            written = [folder]
+        _written.update(written)
+        count = kept_rows + int(seen.get["rows"])
+        load = Load(now.next_version, (*kept, *written), count, df.schema.json(), loaded_at or _utc_now())
+        self._commit(loads=(*now.loads, load), next_version=load.version + 1,
+                     last_batch=now.last_batch if batch is None else batch)
+        return load.version
+
     def write(self, df: DataFrame, loaded_at: _dt.datetime | None = None) -> int:
         """Store ``df`` as a new version and return its number. ``loaded_at`` is its
         load time in UTC, now unless an older load is filed later.
@@ -139,27 +166,60 @@ class SnapshotTable:
         Refuses (``SnapshotError``) a load whose column names or types differ
         from the current version's. A failed write adds no version.
         """
-        live = self.loads()
-        if live and _shape(T.StructType.fromJson(json.loads(live[-1].schema_json))) != _shape(df.schema):
-            raise SnapshotError(
-                f"schema of the load differs from the current version of {self.path}; refused"
-            )
-        version = self._next_version()
-        data_dir = f"{self.data_root}/v{version:06d}-{uuid.uuid4().hex[:12]}"
-        _written.add(data_dir)
-        # The row count is observed while writing, so no second pass is needed.
-        seen = Observation(f"load_{uuid.uuid4().hex[:8]}")
-        df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(data_dir)
-        load = Load(version, data_dir, int(seen.get["rows"]), df.schema.json(), loaded_at or _utc_now())
-        self._append(version, "load", load)
-        return version
+        return self._add(df, (), 0, loaded_at)
+
+    def has_batch(self, batch: int) -> bool:
+        """Whether the stream batch of that number was appended."""
+        return batch <= self._versions().last_batch
+
+    def append(self, df: DataFrame, batch: int | None = None) -> int:
+        """Add the rows of ``df`` to the current version's, as a new version.
+
+        ``batch`` is the number of a stream's batch, of one stream per table; a batch
+        that the table has, which a restarted stream repeats, is not added again. Many
+        small appends make many folders: ``write(read())`` puts them together.
+        """
+        if batch is not None and self.has_batch(batch):
+            return self.current_version()
+        now = self.loads()[-1:]
+        return self._add(df, now[0].data_dirs if now else (), now[0].row_count if now else 0, batch=batch)
+
+    def _bucket_of(self):
+        return F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int")
+
+    def buckets_of(self, *batches: DataFrame) -> list[int]:
+        """The folders, by number, that the keys of ``batches`` belong to."""
+        keyed = [df.where(F.col(self.key).isNotNull()).select(self._bucket_of().alias("b")).distinct() for df in batches]
+        return sorted({r.b for df in keyed for r in df.collect()})
+
+    def _split(self, numbers: Iterable[int]) -> tuple[list[str], list[str]]:
+        """The current version's folders of the buckets ``numbers``, and the others."""
+        names = {f"{self._bucket}={n}" for n in numbers}
+        dirs = self._load(self.current_version()).data_dirs
+        if any(not d.rsplit("/", 1)[-1].startswith(f"{self._bucket}=") for d in dirs):
+            raise SnapshotError(f"{self.path} was not stored in {self.buckets} buckets of {self.key}")
+        inside = [d for d in dirs if d.rsplit("/", 1)[-1] in names]
+        return inside, [d for d in dirs if d not in inside]
+
+    def read_buckets(self, numbers: Iterable[int]) -> DataFrame:
+        """Current rows of the buckets ``numbers``; no other folder is read."""
+        return self._read(replace(self._load(self.current_version()), data_dirs=tuple(self._split(numbers)[0])))
+
+    def replace_buckets(self, df: DataFrame, numbers: Iterable[int]) -> int:
+        """Put ``df`` in place of the rows of the buckets ``numbers``, which all its keys
+        belong to; other folders stay as they are. A table without a version gets its first."""
+        if not self.loads():
+            return self.write(df)
+        old, kept = self._split(numbers)
+        gone = self.read_buckets(numbers).count() if old else 0
+        return self._add(df, kept, self.loads()[-1].row_count - gone)
 
     def rollback(self, version: int) -> int:
         """Make ``version`` current again as a new version; nothing is deleted."""
-        target = self._load(version)
-        new_version = self._next_version()
-        self._append(new_version, "load", replace(target, version=new_version, loaded_at=_utc_now()))
-        return new_version
+        now = self._versions()
+        again = replace(self._load(version), version=now.next_version, loaded_at=_utc_now())
+        self._commit(loads=(*now.loads, again), next_version=again.version + 1)
+        return again.version
 
     def purge(self, keep_latest: int) -> DataFrame:
         """Remove all but the latest ``keep_latest`` versions and delete their data,
@@ -171,30 +231,31 @@ class SnapshotTable:
     def remove(self, versions: Iterable[int]) -> DataFrame:
         """Remove ``versions`` and delete their data; the current one can't be removed.
 
-        The current version stays readable throughout: tombstones are logged
-        first, then data folders that no live version uses are deleted, also those
+        The current version stays readable throughout: the list without them is stored
+        first, then data folders that no live version names are deleted, also those
         that an earlier purge failed to delete. Only folders written in this
         process are deleted; ``unused_data`` lists older ones for their owner to
         remove. Raises ``SnapshotError`` if a deletion fails.
         """
-        versions = set(versions)
+        versions, now = set(versions), self._versions()
         if versions and self.current_version() in versions:
             raise SnapshotError("the current version must be kept")
-        for x in self.loads():
-            if x.version in versions:
-                self._append(x.version, "purge", None)
+        live = tuple(x for x in now.loads if x.version not in versions)
+        if len(live) < len(now.loads):
+            used = {d for x in live for d in x.data_dirs}
+            named = dict.fromkeys([*now.retired, *(d for x in now.loads for d in x.data_dirs)])
+            left = tuple(d for d in named if d not in used and storage.path_exists(self.spark, d))
+            self._commit(loads=live, retired=left)
         for data_dir in self.unused_data():
             if data_dir in _written:
-                if storage.path_exists(self.spark, data_dir) and not storage.delete_tree(self.spark, data_dir):
+                if not storage.delete_tree(self.spark, data_dir):
                     raise SnapshotError(f"{data_dir} could not be deleted; purge again")
                 _written.discard(data_dir)
         return self.history()
 
     def unused_data(self) -> list[str]:
-        """Data folders still there that no live version uses."""
-        used = {x.data_dir for x in self.loads()}
-        known = dict.fromkeys(e.data_dir for e in self._events() if e.event == "load")
-        return [d for d in known if d not in used and storage.path_exists(self.spark, d)]
+        """Data folders still there that no live version names."""
+        return [d for d in self._versions().retired if storage.path_exists(self.spark, d)]
 
     # -- reading ----------------------------------------------------------
     def _load(self, version: int) -> Load:
@@ -205,7 +266,9 @@ class SnapshotTable:
 
     def _read(self, load: Load) -> DataFrame:
         schema = T.StructType.fromJson(json.loads(load.schema_json))
-        return self.spark.read.schema(schema).parquet(load.data_dir)
+        if not load.data_dirs:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*load.data_dirs)
 
     def current_version(self) -> int:
         live = self.loads()
@@ -221,13 +284,16 @@ class SnapshotTable:
         """Rows as load ``version`` left them (time travel)."""
         return self._read(self._load(version))
 
+    def folder_name(self, data_dir: str) -> str:
+        """A data folder's name below the table, as ``all_versions`` gives it."""
+        return data_dir.removeprefix(f"{self.data_root}/")
+
     def all_versions(self, columns: Sequence[str]) -> DataFrame:
         """``columns`` of the rows of every live version, each data folder read once,
-        with the folder's name as ``data_dir`` (versions after a rollback share one)."""
-        live = self.loads()
-        schema = T.StructType.fromJson(json.loads(self._load(self.current_version()).schema_json))
-        rows = self.spark.read.schema(schema).parquet(*dict.fromkeys(x.data_dir for x in live))
-        folder = F.element_at(F.split("_metadata.file_path", "/"), -2)
+        with the folder's name as ``data_dir`` (versions may share folders)."""
+        dirs = tuple(dict.fromkeys(d for x in self.loads() for d in x.data_dirs))
+        rows = self._read(replace(self.loads()[-1], data_dirs=dirs))
+        folder = F.regexp_extract("_metadata.file_path", ".*/data/(.+)/[^/]+$", 1) if dirs else F.lit("")
         return rows.select(*[F.col(f"`{c}`") for c in columns], folder.alias("data_dir"))
 
     def diff(self, old: int, new: int) -> DataFrame:

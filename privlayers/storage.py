@@ -50,12 +50,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def list_names(spark: SparkSession, path: str) -> list[str]:
-    """Names of the files directly under ``path`` (empty if it does not exist)."""
+def list_names(spark: SparkSession, path: str, folders: bool = False) -> list[str]:
+    """Names of the files, or the folders, directly under ``path`` (empty if it does not exist)."""
     p, fs = _fs(spark, path)
     if not fs.exists(p):
         return []
-    return sorted(str(st.getPath().getName()) for st in fs.listStatus(p) if st.isFile())
+    return sorted(str(st.getPath().getName()) for st in fs.listStatus(p) if st.isDirectory() == folders)
 
 
 def write_text_atomic(spark: SparkSession, path: str, text: str) -> None:

@@ -2,18 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from privlayers.functions.privacy import check_salt
-from privlayers.operators.joins import lookup_join_salted
-from privlayers.operators.tables import drop_incomplete, missing
 from privlayers.operators.profiling import delay_micros
-from privlayers.plans.layers import protect_columns
-from privlayers.plans.policy import CHURN_POLICY, ProtectionPolicy
+from privlayers.operators.tables import missing
+from privlayers.plans.layers import silver_protect
 from privlayers.sources.extracts import ERP_SCHEMA
 from privlayers.sources.snapshots import SnapshotTable
 
@@ -39,39 +35,26 @@ def stream_bronze_billing(
     return _start(writer.outputMode("append"), trigger)
 
 
-def protect_billing_batch(
-    erp: DataFrame, crm: DataFrame, salt: str, policy: ProtectionPolicy = CHURN_POLICY,
-    hot_keys: Mapping[str, int] | None = None,
-) -> DataFrame:
-    """Silver rows of a batch of billing rows against the whole CRM table.
-
-    ``hot_keys`` maps keys known to be hot (``hot_key_buckets`` over earlier
-    billing rows) to salt buckets, so their rows spread over tasks."""
-    key = policy.key
-    erp_silo = drop_incomplete(erp.select(key, *policy.erp_columns), policy.required)
-    crm_silo = crm.select(key, *policy.crm_columns)
-    joined = lookup_join_salted(erp_silo, crm_silo, key, hot_keys or {})
-    return protect_columns(joined.select(key, *policy.crm_columns, *policy.erp_columns), salt, policy)
-
-
 def stream_silver_billing(
-    spark: SparkSession, landing_dir: str, crm: DataFrame, silver_dir: str, checkpoint_dir: str,
+    spark: SparkSession, landing_dir: str, crm: SnapshotTable, silver: SnapshotTable, checkpoint_dir: str,
     salt: str, trigger: dict | None = None, max_files_per_trigger: int | None = None,
-    hot_keys: Mapping[str, int] | None = None,
 ) -> StreamingQuery:
-    """Protect landed billing rows against the CRM table and append them to Silver.
+    """Protect landed billing rows against the stored CRM table and append them to Silver.
 
-    A stream-static inner join: each batch of billing rows meets the whole CRM
-    table, so every joined pair is written once, late rows included. Adaptive
-    execution is off inside streaming queries, so hot keys are not split at
-    run time; pass ``hot_keys`` (from ``hot_key_buckets`` over billing rows
-    landed earlier) to spread them over salt buckets.
+    ``crm`` is stored by a hash of its key, so a batch reads only the folders of the
+    customers in it. Every joined pair is written once, late rows included: Silver notes
+    the last batch appended, and a batch that a restart repeats is not added again. Keys
+    that are hot in a batch are found and spread in its join.
     """
     check_salt(salt)
     rows = read_landed_billing(spark, landing_dir, max_files_per_trigger)
-    silver = protect_billing_batch(rows, crm, salt, hot_keys=hot_keys)
-    writer = silver.writeStream.format("parquet").option("checkpointLocation", checkpoint_dir).option("path", silver_dir)
-    return _start(writer.outputMode("append"), trigger)
+
+    def protect(batch: DataFrame, batch_id: int) -> None:
+        if not silver.has_batch(batch_id):
+            known = crm.read_buckets(crm.buckets_of(batch))
+            silver.append(silver_protect(known, batch, salt), batch_id)
+
+    return _start(rows.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(protect), trigger)
 
 
 def daily_volume(rows: DataFrame, allowed_seconds: int = 2 * 24 * 3600) -> DataFrame:

@@ -41,7 +41,7 @@ def parse_with_spark(spark, lines):
 
 
 def test_landing_parse_matches_plain_reading(spark, sf):
-    lines = ODD_LINES + [r.line for r in read_extract(spark, sf, "crm_landing_lines").limit(400).collect()]
+    lines = ODD_LINES + [r.line for r in read_extract(spark, sf, "crm_landing_lines").collect()]
     classified = parse_with_spark(spark, lines).collect()
     for r in classified:
         status, values = ref.parse(r.line)

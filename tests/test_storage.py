@@ -45,7 +45,7 @@ def test_versions_time_travel_diff_rollback_purge(spark):
 def test_purge_deletes_unreferenced_data(spark):
     t = table(spark)
     t.write(spark.createDataFrame([(1,)], "k int"))
-    first = t.loads()[0].data_dir
+    first = t.loads()[0].data_dirs[0]
     t.write(spark.createDataFrame([(2,)], "k int"))
     t.purge(1)
     assert not storage.path_exists(spark, first)
