@@ -103,3 +103,15 @@ def test_repeated_passages_are_cut_at_their_offsets(spark):
     cut = {r.doc_id: r for r in remove_repeated_passages(docs(spark, texts)).collect()}
     assert cut[1].text == f"{own[2]}\n {own[3]}" and cut[1].removed[0].start == len(own[2]) + 1
     assert all(cut[i].text == texts[i] for i in (0, 2, 3, 4, 5))
+
+
+def test_passages_inside_sentences_are_found_whole(spark):
+    words = lambda s, n: " ".join(f"{s}{i}" for i in range(n))
+    passage = f"{words('a', 20)}. {words('b', 12)}. {words('c', 21)}"
+    texts = [f"Own {words('d', 40)} {passage} {words('e', 9)}.", f"{words('f', 33)} {passage.upper()} {words('g', 30)}", words("h", 7) + " " + words("c", 25)]
+    texts += [f"{words('i', 5)} {words('b', 12)}. {words('j', 30)}", f"{words('k', 50)} {words('a', 20)}. {words('b', 5)}"]
+    found = {r.doc_id: r for r in repeated_passages(docs(spark, texts)).collect()}
+    assert {i: (texts[i][r.start : r.start + r.length], r.n_words, r.kept_in) for i, r in found.items()} == {
+        1: (passage.upper(), 53, 0),
+        4: (f"{words('a', 20)}. {words('b', 5)}", 25, 0),
+    }
