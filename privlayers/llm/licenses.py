@@ -24,15 +24,19 @@ SENTENCES = (
     "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.",
     "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.",
     "This work is licensed under the GNU General Public License, version 3.",
-    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
-    "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.",
+    "This program is free software:",
+    "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
     "Licensed under CC BY-NC 4.0.",
     "Licensed under CC BY 4.0.",
     "Licensed under CC BY-SA 4.0.",
     "This work is licensed under a Creative Commons Attribution 4.0 International License.",
     "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
     "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
+    "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation;",
+    "either version 2 of the License, or (at your option) any later version.",
 )
+# Where texts are cut; a known sentence has such marks only at its end.
+SENTENCE_END = r"[.!?:;]+(?=\s|$)"
 
 # Licence identifier and the sentences, by number, that name it when they follow in this order.
 RULES = (
@@ -45,8 +49,8 @@ RULES = (
     ("BSD-3-Clause", (8, 9, 10, 11)),
     ("BSD-2-Clause", (8, 9, 10)),
     ("GPL-3.0", (12,)),
-    ("GPL-3.0-or-later", (13,)),
-    ("GPL-2.0-or-later", (14,)),
+    ("GPL-3.0-or-later", (13, 14)),
+    ("GPL-2.0-or-later", (13, 21, 22)),
     ("CC-BY-NC-4.0", (15,)),
     ("CC-BY-4.0", (16,)),
     ("CC-BY-SA-4.0", (17,)),
@@ -107,13 +111,16 @@ def license_findings(
     wrapped over lines). A rule holds when its sentences follow in order with no
     other known sentence between. Null and empty texts give no rows; rows that
     repeat an id give rows of their own. Other columns of ``docs`` are ignored.
+    Known sentences that texts would be cut inside are refused.
     """
-    end = r"[.!?:;]+(?=\s|$)"
+    uncut = [s for s in sentences if re.search(SENTENCE_END + r"\s*\S", s)]
+    if uncut:
+        raise ValueError(f"these would never match, list their parts instead: {uncut}")
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     # A plain search for telling words spares most texts the patterns.
     telling = [F.contains(F.lower("text"), F.lit(w)) for w in _telling_words(sentences)]
     texts = texts.where(reduce(or_, telling)).select(
-        "id", _known(F.col("text"), rf"{end}|\n", sentences).alias("a"), _known(F.col("text"), end, sentences).alias("b")
+        "id", _known(F.col("text"), rf"{SENTENCE_END}|\n", sentences).alias("a"), _known(F.col("text"), SENTENCE_END, sentences).alias("b")
     ).where("size(a) > 0 or size(b) > 0")
     found = F.array_union(_licenses(F.col("a"), rules), _licenses(F.col("b"), rules))
     known = F.when(F.size("a") >= F.size("b"), F.col("a")).otherwise(F.col("b"))

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from privlayers.llm.cotraining import fit_quality_model, with_quality
-from privlayers.llm.licenses import SENTENCES, license_findings
+from privlayers.llm.licenses import RULES, SENTENCES, license_findings
 from privlayers.llm.main_text import extract_main_text, main_text, minimum_cut
 from privlayers.llm.mixing import cycled_weights, fit_budget, mix_documents, mixed_copies
 from privlayers.llm.quality_rules import quality_verdicts
@@ -104,6 +104,19 @@ def test_licenses(spark):
     assert got == [(0, "MIT"), (1, "MIT"), (3, "BSD-2-Clause"), (4, "BSD-3-Clause")]
 
 
+def test_every_license_rule_holds_on_its_own_sentences(spark):
+    texts = [gap.join(SENTENCES[i] for i in order) for _, order in RULES for gap in (" ", "\n")]
+    texts.append("""
+ * This program is free software; you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation; either version 2 of the License, or
+ * (at your option) any later version.""")
+    got = sorted((r.doc_id, r.license) for r in license_findings(docs(spark, texts)).collect())
+    assert got == list(enumerate([name for name, _ in RULES for _ in range(2)] + ["GPL-2.0-or-later"]))
+    with pytest.raises(ValueError):
+        license_findings(docs(spark, texts), sentences=("One part: another part.",), rules=(("X", (0,)),))
+
+
 def test_minimum_cut_matches_all_labellings():
     for _ in range(100):
         n = RANDOM.randint(1, 7)
