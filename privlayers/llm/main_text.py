@@ -41,6 +41,11 @@ CONTENT_WORDS = frozenset("article body content entry main post story text".spli
 # Capacities: what it costs to part a block from the label that its features speak
 # for, and to give two related blocks different labels.
 CERTAIN, LIKELY, NEXT_TO, SAME_PARENT = 1000, 6, 2, 3
+# The same for names: one made of telling words only, one that holds such a word among
+# others, and a form, which can also be wrapped around a whole page.
+NAMED, HINTED, IN_FORM = 14, 5, 2
+# Names that only tell how an element is laid out, as in "has-sidebar" or "entry-header".
+LAYOUT_WORDS, STATE_WORDS = frozenset(["header", "sidebar"]), frozenset("has is no with without".split())
 
 
 class _Blocks(HTMLParser):
@@ -55,17 +60,34 @@ class _Blocks(HTMLParser):
         self.fresh = True
 
     def _evidence(self, tag: str, attrs: list) -> int:
-        """-1 for boilerplate, 1 for content, 0 for what its parent is."""
-        said = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
-        named = set(re.findall("[a-z]+", re.sub("(?<=[a-z])(?=[A-Z])", " ", said).lower()))
+        """Below 0 for boilerplate, above 0 for content, 0 if nothing is known."""
         above = self.open[-1][2]
+        if tag in ("body", "html"):
+            return above
+        named = 0
+        for name in " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).split():
+            parts = set(re.findall("[a-z]+", re.sub("(?<=[a-z])(?=[A-Z])", " ", name).lower()))
+            telling = parts & BOILERPLATE_WORDS
+            if parts & STATE_WORDS or telling == {"header"} and above > 0:
+                continue
+            if telling and parts == telling:
+                named = -NAMED
+            elif telling and not (parts & CONTENT_WORDS and telling <= LAYOUT_WORDS):
+                named = min(named, -HINTED)
+            elif not telling and parts & CONTENT_WORDS and named == 0:
+                named = NAMED
         if tag == "header" and above > 0:
             return above  # an article's own heading
         if tag in CONTENT:
-            return -1 if above < 0 or named & BOILERPLATE_WORDS else 1
-        if tag in BOILERPLATE or (named & BOILERPLATE_WORDS and tag not in ("body", "html")):
-            return -1
-        return 1 if above == 0 and named & CONTENT_WORDS and tag not in ("body", "html") else above
+            # A whole page can be in a wrapper, but articles among comments or in an aside are not its text.
+            return -NAMED if named == -NAMED else above if tag == "article" and above <= -NAMED else CERTAIN
+        if tag == "form":
+            return min(named, above, -HINTED if above > 0 else -IN_FORM)
+        if tag in BOILERPLATE:
+            return -CERTAIN
+        if named < 0:
+            return min(named, above)
+        return named if named and -NAMED < above <= 0 else above
 
     def _close(self, at: int) -> None:
         for name, _, _ in self.open[at:]:
@@ -190,14 +212,15 @@ def minimum_cut(gain: list[int], edges: list[tuple[int, int, int]]) -> list[bool
 def main_text(html: str | None) -> str:
     """The main text of a page, a line for each block; empty if it has none.
 
-    Elements and their names speak for content or boilerplate; where they say nothing,
-    long blocks with few links count as content. Neighbouring blocks and those of one
+    Elements speak for content or boilerplate. Their names do too, but can be outweighed
+    by the text: long blocks with few links count as content. Neighbouring blocks and those of one
     parent tend to the same label."""
     blocks = page_blocks(html or "")
     gain, edges, last = [], [], {}
     for i, (text, linked, parent, evidence) in enumerate(blocks):
-        prose = text.count(" ") >= 9 and linked < 0.5
-        gain.append(CERTAIN * evidence if evidence else LIKELY if prose else -LIKELY if linked >= 0.5 else -1)
+        spaces = text.count(" ")
+        looks = -LIKELY if linked >= 0.5 else 2 * LIKELY if spaces >= 39 else LIKELY if spaces >= 9 else -1
+        gain.append(evidence if abs(evidence) == CERTAIN else evidence + looks)
         if i:
             edges.append((i - 1, i, NEXT_TO))
         if parent in last:

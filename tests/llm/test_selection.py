@@ -139,3 +139,19 @@ def test_main_text(spark):
     pages = spark.createDataFrame([(1, page, "old"), (2, None, None), (3, "", ""), (4, "plain words &lt", "")], "page_id int, html string, text string")
     got = {r.page_id: r.text for r in extract_main_text(pages).collect()}
     assert got[1] == main_text(page) and got[2] == got[3] == ""
+
+
+def test_main_text_inside_wrappers_with_boilerplate_names():
+    text = "<h1 class='entry-header'>Title</h1><p>" + "plain words of a story " * 4 + "<p>Short."
+    kept = "Title\n" + ("plain words of a story " * 4).strip() + "\nShort."
+    menu, end = "<nav><a href=x>Home</a></nav>", "<div class='site-footer'>Owner</div>"
+    for page in (
+        f"<div class='content-sidebar-wrap'><main>{text}</main></div>",
+        f"<article class='post has-sidebar'>{text}</article>",
+        f"<form>{menu}<main>{text}</main>{end}</form>",
+        f"<form>{menu}<div class='content'>{text}</div>{end}</form>",
+        f"<div class='page-overlay'><article>{text}</article></div>",
+    ):
+        assert main_text(f"<body>{menu}{page}{end}") == kept, page
+    comment = "<div id='comments'><article>" + "words of a reader " * 5 + "</article></div>"
+    assert main_text(f"<main>{text}{comment}</main>") == kept
