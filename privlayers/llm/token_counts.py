@@ -16,6 +16,8 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from privlayers.llm.corpus import stored
+
 # Longer texts are cut into chunks of so many characters, which tasks share.
 CHUNK_CHARS = 65_536
 # Transitions that a Python worker keeps; beyond it, it compiles anew.
@@ -301,8 +303,8 @@ def count_tokens(
     ``merges`` and ``specials`` come from ``read_merges``. A special token's string in
     a text counts as one token. Null texts count as empty. Texts over ``chunk_chars``
     are cut into chunks that are spread over tasks; the chunks' state maps then compose
-    to the text's count. Ids must be unique among such long texts. Other columns are
-    ignored.
+    to the text's count. Rows without an id, or that repeat one, each have their own count.
+    Other columns are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast((merges, specials))
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
@@ -320,14 +322,14 @@ def count_tokens(
         # Special tokens split a text into parts of their own.
         counter = _counter(*shared.value)
         for batch in batches:
-            for key, text, n_bytes in zip(batch["id"], batch["text"], batch["n_bytes"]):
+            for row, key, text, n_bytes in zip(batch["row"], batch["id"], batch["text"], batch["n_bytes"]):
                 parts = counter.specials.split(text) if counter.specials else [text]
                 rows = [
-                    (key, n_bytes, len(parts) - 1, p, i, part[i : i + chunk_chars])
+                    (row, key, n_bytes, len(parts) - 1, p, i, part[i : i + chunk_chars])
                     for p, part in enumerate(parts)
                     for i in range(0, max(len(part), 1), chunk_chars)
                 ]
-                yield pd.DataFrame(rows, columns=["id", "n_bytes", "specials", "part", "at", "chunk"])
+                yield pd.DataFrame(rows, columns=["row", "id", "n_bytes", "specials", "part", "at", "chunk"])
 
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counter = _counter(*shared.value)
@@ -344,9 +346,11 @@ def count_tokens(
         return group.iloc[:1][["id", "n_bytes"]].assign(n_tokens=total)
 
     short = texts.where(~is_long).mapInPandas(count, f"id {kind}, n_bytes long, n_tokens long")
-    place = f"id {kind}, n_bytes long, specials int, part int, at int"
-    chunks = texts.where(is_long).mapInPandas(cut, f"{place}, chunk string").repartition("id", "part", "at")
+    place = f"row long, id {kind}, n_bytes long, specials int, part int, at int"
+    # Stored, so that a task that runs again finds the same row numbers.
+    whole = stored(texts.where(is_long).withColumn("row", F.monotonically_increasing_id()), "long_texts")
+    chunks = whole.mapInPandas(cut, f"{place}, chunk string").repartition("row", "part", "at")
     maps = chunks.mapInPandas(summarise, f"{place}, head string, inner long, rest string")
     # A group has a short row for each chunk of one text.
-    long = maps.groupBy("id").applyInPandas(compose, f"id {kind}, n_bytes long, n_tokens long")
+    long = maps.groupBy("row").applyInPandas(compose, f"id {kind}, n_bytes long, n_tokens long")
     return short.union(long).select(F.col("id").alias(id_col), "n_bytes", "n_tokens")

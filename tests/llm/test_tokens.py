@@ -52,3 +52,11 @@ def test_counts_match_with_and_without_chunks(spark, docs, chunk_chars):
     plain = [t or "" for t in TEXTS]
     encoded = library.encode_batch(plain, add_special_tokens=False)
     assert got == {i: (len(t.encode()), len(e.ids)) for i, (t, e) in enumerate(zip(plain, encoded))}
+
+
+def test_long_texts_without_an_id_or_with_the_same_one_are_counted_apart(spark):
+    rows = [(i, "some words " * n) for i, n in ((None, 30), (None, 40), (7, 50), (7, 60), (7, 1))]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    merges = read_merges(spark, tokenizer_file("byte_bpe_50k.json"))
+    counts = [sorted(map(str, count_tokens(table, *merges, chunk_chars=n).collect())) for n in (100, 10_000)]
+    assert counts[0] == counts[1] and len(counts[0]) == 5
