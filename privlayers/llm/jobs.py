@@ -11,17 +11,20 @@ from pyspark.sql import functions as F
 from privlayers.llm.byte_pairs import encode_documents, read_ranks
 from privlayers.llm.cotraining import fit_quality_model, with_quality
 from privlayers.llm.exact_duplicates import exact_duplicate_groups
+from privlayers.llm.lexical_search import best_documents
 from privlayers.llm.licenses import license_findings
 from privlayers.llm.main_text import extract_main_text
 from privlayers.llm.mixing import cycled_weights, mixed_copies
 from privlayers.llm.near_duplicates import near_duplicate_groups
 from privlayers.llm.quality_rules import quality_verdicts
 from privlayers.llm.repeated_passages import repeated_passages
+from privlayers.llm.shards import assign_shards
 from privlayers.llm.token_counts import count_tokens, read_merges
 
 MIX_WEIGHTS = (5, 2, 1)
 MIN_QUALITY = 0.5
 TOKEN_LIMIT = 512
+SHARDS = 16
 RANKS_FILE, TOKENIZER_FILE = "byte_bpe_50k.tiktoken", "byte_bpe_50k.json"
 
 
@@ -102,3 +105,21 @@ def token_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     merges, specials = read_merges(spark, tokenizer_file(TOKENIZER_FILE))
     counts = count_tokens(read_table(spark, source_dir, "documents"), merges, specials)
     return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def shuffled_shards(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Shard and slot of every document in a reproducible shuffle, with its size and checksum.
+
+    Shards hold equal numbers of documents (``law`` is ``rows``); with one more shard, all
+    documents move, so ``grown_shard`` is null."""
+    text = F.coalesce("text", F.lit(""))
+    size = (F.octet_length(text) + F.lit(1).cast("long")).alias("size")
+    rows = read_table(spark, source_dir, "documents").select("doc_id", size, F.crc32(text).alias("text_crc32"))
+    placed = assign_shards(rows, SHARDS, ["doc_id"])
+    grown = F.lit(None).cast("int").alias("grown_shard")
+    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", grown)
+
+
+def ranked_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best, to find leaked items."""
+    return best_documents(read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "benchmark"))
