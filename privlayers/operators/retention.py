@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from privlayers import storage
 from privlayers.operators.profiling import BLANK_TEXT
-from privlayers.sources.snapshots import SnapshotTable
+from privlayers.sources.snapshots import SnapshotError, SnapshotTable
 
 
 def retention_report(tables: Mapping[str, SnapshotTable], personal: Mapping[str, str]) -> DataFrame:
@@ -20,30 +20,28 @@ def retention_report(tables: Mapping[str, SnapshotTable], personal: Mapping[str,
 
     ``purge_from`` is the time from which a newer version replaced one that holds such values;
     it is null for the current version and for versions without any. The versions of a table
-    are read in one scan of those columns and counted per data folder.
+    are read in one scan of those columns and counted per data folder. Tables without a version have no rows.
     """
-    latest = max(x.loaded_at for t in tables.values() for x in t.loads())
+    latest = max((x.loaded_at for t in tables.values() for x in t.loads()), default=None)
     parts = []
     for name, table in tables.items():
         loads = table.loads()
         listed = [
-            (name, x.version, x.loaded_at, (latest - x.loaded_at).days, x.row_count,
-             [table.folder_name(d) for d in x.data_dirs], after.loaded_at if after else None)
+            (name, x.version, x.loaded_at, (latest - x.loaded_at).days, x.row_count, x.data_dir.rsplit("/", 1)[-1],
+             after.loaded_at if after else None)
             for x, after in zip(loads, [*loads[1:], None])
         ]
         versions = table.spark.createDataFrame(
             listed, "table_name string, version bigint, loaded_at timestamp_ntz, age_days bigint, "
-                    "row_count bigint, data_dirs array<string>, replaced_at timestamp_ntz")
-        held = {out: raw for out, raw in personal.items() if raw in table.read().columns}
-        counts = table.all_versions(list(held.values())).groupBy("data_dir").agg(
-            F.count(F.lit(1)).alias("_rows"), *[F.count_if(~F.col(raw).rlike(BLANK_TEXT)).alias(out) for out, raw in held.items()]
-        )
+                    "row_count bigint, data_dir string, replaced_at timestamp_ntz")
+        held = {out: raw for out, raw in personal.items() if loads and raw in table.read().columns}
+        if held:
+            filled = [F.count_if(~F.col(raw).rlike(BLANK_TEXT)).alias(out) for out, raw in held.items()]
+            counts = table.all_versions(list(held.values())).groupBy("data_dir").agg(*filled)
+            versions = versions.join(counts, "data_dir", "left")
         found = [F.coalesce(F.col(out), F.lit(0)).cast("long").alias(out) if out in held else F.lit(0).cast("long").alias(out)
                  for out in personal]
-        by_version = versions.select("version", F.explode("data_dirs").alias("data_dir")).join(counts, "data_dir")
-        by_version = by_version.groupBy("version").agg(*[F.sum(out).alias(out) for out in held], F.sum("_rows").alias("_rows"))
-        parts.append(versions.join(by_version, "version", "left").select(
-            "table_name", "version", "loaded_at", "age_days", "row_count", *found, "replaced_at"))
+        parts.append(versions.select("table_name", "version", "loaded_at", "age_days", "row_count", *found, "replaced_at"))
     report = reduce(DataFrame.unionByName, parts)
     any_held = reduce(lambda a, b: a | b, [F.col(out) > 0 for out in personal])
     return report.withColumn("purge_from", F.when(any_held, F.col("replaced_at"))).drop("replaced_at")
@@ -53,9 +51,11 @@ def erase_keys(tables: Mapping[str, SnapshotTable], requests: DataFrame, key: st
     """Remove every row of the requested keys from all versions of ``tables``.
 
     Each table that holds such a row gets a new version without them; older versions that hold
-    one are then removed with their data (see ``SnapshotTable.remove`` for folders of other
-    processes). Rows with a null key stay. Running it again changes nothing, so a run that
-    stopped midway is simply repeated.
+    one are then removed with their data. Rows with a null key stay. Running it again changes
+    nothing, so a run that stopped midway is simply repeated.
+
+    The library deletes no folders that another process wrote. While such a folder may still
+    hold erased rows, ``SnapshotError`` names it: its owner deletes it and runs this again.
 
     Returns one row per requested key: the key, ``first_requested_at`` and, named as in
     ``tables``, the rows removed from each table's current version. The report is stored
@@ -78,6 +78,10 @@ def erase_keys(tables: Mapping[str, SnapshotTable], requests: DataFrame, key: st
     for name, table in tables.items():
         if removed[name]:
             table.write(table.read().join(keys, key, "left_anti"))
-        holding = {r.data_dir for r in table.all_versions([key]).join(keys, key, "left_semi").select("data_dir").distinct().collect()}
-        table.remove([x.version for x in table.loads() if holding & set(map(table.folder_name, x.data_dirs))])
+        holding = table.all_versions([key]).join(keys, key, "left_semi").select("data_dir").distinct()
+        found = {r.data_dir for r in holding.collect()}
+        table.remove([x.version for x in table.loads() if x.data_dir.rsplit("/", 1)[-1] in found])
+    left = [folder for table in tables.values() for folder in table.unused_data()]
+    if left:
+        raise SnapshotError(f"erased rows may remain in folders that another process wrote; delete them: {left}")
     return report

@@ -230,19 +230,23 @@ FROM v
 """
 
 
+def checked_silos(crm: DataFrame, erp: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """CRM and billing rows with their checks; ``quarantined`` are those that fail
+    ``pii_shape_check`` or ``billing_row_check``, or that a mask would not change."""
+    unmasked = F.coalesce(mask_email("email_pessoal") == F.col("email_pessoal"), F.lit(False)) | F.coalesce(
+        mask_phone("telefone") == F.col("telefone"), F.lit(False)
+    )
+    checked = pii_shape_check(crm).withColumn("unmasked", unmasked)
+    return checked.withColumn("quarantined", F.col("quarantined") | F.col("unmasked")), billing_row_check(erp)
+
+
 def clean_silver_refresh_job(spark: SparkSession, source_dir: str, salt: str | None = None) -> DataFrame:
     """Silver from clean rows only, stored and read back: no e-mail or phone in it is
-    unmasked. CRM rows that fail ``pii_shape_check`` or that a mask would not change, and
-    billing rows that fail ``billing_row_check``, go to quarantine tables with their checks."""
+    unmasked. Rows that ``checked_silos`` finds faulty go to quarantine tables with their checks."""
     salt, root = job_salt(salt), storage.new_run_root(spark, "clean_silver_refresh")
     crm, erp = (read_extract(spark, source_dir, name) for name in ("crm_customers", "erp_billing"))
-    unmasked = F.coalesce(mask_email("email_pessoal") == F.col("email_pessoal"), F.lit(False)) | F.coalesce(
-        mask_phone("telefone") == F.col("telefone"), F.lit(False)
-    )
-    checked_crm = pii_shape_check(crm).withColumn("unmasked", unmasked)
-    checked_crm = checked_crm.withColumn("quarantined", F.col("quarantined") | F.col("unmasked"))
     clean = []
-    for name, rows, checked in (("crm_customers", crm, checked_crm), ("erp_billing", erp, billing_row_check(erp))):
+    for name, rows, checked in zip(("crm_customers", "erp_billing"), (crm, erp), checked_silos(crm, erp)):
         layers.layer_table(spark, root, layers.BRONZE, f"{name}_quarantine").write(checked.filter("quarantined"))
         table = layers.layer_table(spark, root, layers.BRONZE, f"{name}_clean")
         table.write(checked.filter("not quarantined").select(*rows.columns))

@@ -23,7 +23,7 @@ from privlayers.functions.privacy import check_salt
 from privlayers.operators.tables import drop_incomplete, latest_per_key
 from privlayers.plans.layers import protect_columns
 from privlayers.plans.policy import CHURN_POLICY, ProtectionPolicy
-from privlayers.sources.snapshots import BUCKETS, SnapshotTable
+from privlayers.sources.keyed import KeyedTable
 
 CRM_ORDER = ("extracted_at",)
 ERP_ORDER = ("extracted_at", "landed_at")
@@ -54,13 +54,11 @@ def current_silver(crm_state: DataFrame, erp_state: DataFrame, salt: str,
 class CurrentSilver:
     """Stored current state (raw latest rows in Bronze) and the Silver derived from it.
 
-    All three tables are divided by a hash of the key, so a merge reads and rewrites
-    only the folders that the batch's customers belong to."""
+    A merge reads and rewrites only the partitions that the batch's customers belong to."""
 
-    def __init__(self, spark: SparkSession, root: str, salt: str, policy: ProtectionPolicy = CHURN_POLICY,
-                 buckets: int = BUCKETS):
-        self.spark, self.salt, self.policy = spark, salt, policy
-        keyed = lambda path: SnapshotTable(spark, f"{root}/{path}", policy.key, buckets)
+    def __init__(self, spark: SparkSession, root: str, salt: str, policy: ProtectionPolicy = CHURN_POLICY):
+        self.salt, self.policy = salt, policy
+        keyed = lambda path: KeyedTable(spark, f"{root}/{path}", policy.key)
         self.crm_state = keyed("01_bronze/crm_current")
         self.erp_state = keyed("01_bronze/erp_current")
         self.silver = keyed("02_silver/telco_churn_silver_current")
@@ -68,18 +66,18 @@ class CurrentSilver:
     def merge(self, crm_batch: DataFrame, erp_batch: DataFrame) -> DataFrame:
         """Merge a batch of extracts and return the current Silver."""
         check_salt(self.salt)
-        touched = self.crm_state.buckets_of(crm_batch, erp_batch)
+        key = self.policy.key
+        keys = crm_batch.select(key).union(erp_batch.select(key)).where(F.col(key).isNotNull()).distinct()
 
-        def merged(table: SnapshotTable, batch: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
-            if table.loads():
-                held = table.read_buckets(touched)
-                batch = held.unionByName(batch.select(*held.columns))
-            table.replace_buckets(reduce(batch), touched)
-            return table.read_buckets(touched)
+        def merged(table: KeyedTable, batch: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
+            if table.exists():
+                batch = table.rows_of(keys).unionByName(batch)
+            table.replace(reduce(batch), keys)
+            return table.rows_of(keys)
 
-        crm = merged(self.crm_state, crm_batch, lambda df: latest_crm(df, self.policy.key))
+        crm = merged(self.crm_state, crm_batch, lambda df: latest_crm(df, key))
         erp = merged(self.erp_state, erp_batch, lambda df: latest_billing(df, self.policy))
-        self.silver.replace_buckets(current_silver(crm, erp, self.salt, self.policy), touched)
+        self.silver.replace(current_silver(crm, erp, self.salt, self.policy), keys)
         return self.read()
 
     def read(self) -> DataFrame:

@@ -14,13 +14,13 @@ from privlayers.functions.privacy import job_salt, mask_email, mask_phone
 from privlayers.operators.history import latest_known, unchanged_periods
 from privlayers.operators.release import k_anonymous
 from privlayers.operators.retention import erase_keys
-from privlayers.operators.tables import drop_incomplete
+from privlayers.operators.tables import drop_incomplete, newest_row
 from privlayers.plans import layers
 from privlayers.plans.current import ERP_ORDER, latest_billing, latest_crm
 from privlayers.plans.policy import CHURN_POLICY
 from privlayers.plans.protection_jobs import CURRENT_SILVER_SQL, PROTECTED_SILVER_SQL, amount_sql
 from privlayers.sources.extracts import read_extract
-from privlayers.sources.snapshots import BUCKETS, SnapshotTable
+from privlayers.sources.keyed import KeyedTable
 
 TRAITS = ("SeniorCitizen", "is_female", "has_partner", "has_dependents", "Contract", "tenure")
 SUPPRESSION_ORDER = ("tenure", "Contract", "has_dependents", "has_partner", "is_female", "SeniorCitizen")
@@ -32,13 +32,13 @@ class CustomerHistory:
     """Stored history of protected CRM values, to which extracts are merged in any order.
 
     The state is what each extract showed of each customer, without raw personal data; periods
-    are derived from it, so a late extract corrects those around it. Both tables are divided by
-    a hash of the customer, and a merge reads and rewrites only the folders of its customers.
+    are derived from it, so a late extract corrects those around it. A merge reads and rewrites
+    only the partitions that its customers belong to.
     """
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = BUCKETS):
-        self.shown = SnapshotTable(spark, f"{root}/02_silver/customer_states", "customer_id", buckets)
-        self.periods = SnapshotTable(spark, f"{root}/02_silver/customer_history", "customer_id", buckets)
+    def __init__(self, spark: SparkSession, root: str):
+        self.shown = KeyedTable(spark, f"{root}/02_silver/customer_states", "customer_id")
+        self.periods = KeyedTable(spark, f"{root}/02_silver/customer_history", "customer_id")
 
     def merge(self, crm: DataFrame) -> DataFrame:
         """Merge CRM extract rows and return the history. Of different rows of a customer in
@@ -47,14 +47,12 @@ class CustomerHistory:
             "customer_id", "extracted_at", *HISTORY_COLUMNS,
             mask_email("email_pessoal").alias("email_mascarado"), mask_phone("telefone").alias("telefone_mascarado"),
         )
-        touched = self.shown.buckets_of(shown)
-        if self.shown.loads():
-            shown = shown.unionByName(self.shown.read_buckets(touched))
-        values = F.struct(*shown.columns[2:])
-        states = shown.groupBy("customer_id", "extracted_at").agg(F.min(values).alias("_v"))
-        self.shown.replace_buckets(states.select("customer_id", "extracted_at", "_v.*"), touched)
-        periods = unchanged_periods(self.shown.read_buckets(touched), "customer_id", "extracted_at")
-        self.periods.replace_buckets(periods, touched)
+        keys, columns = shown.select("customer_id").distinct(), shown.columns
+        if self.shown.exists():
+            shown = shown.unionByName(self.shown.rows_of(keys))
+        states = shown.groupBy("customer_id", "extracted_at").agg(F.min(F.struct(*columns[2:])).alias("_v"))
+        self.shown.replace(states.select("customer_id", "extracted_at", "_v.*"), keys)
+        self.periods.replace(unchanged_periods(self.shown.rows_of(keys), "customer_id", "extracted_at"), keys)
         return self.periods.read()
 
 
@@ -87,11 +85,14 @@ def gold_point_in_time_job(spark: SparkSession, source_dir: str, salt: str | Non
     salt = job_salt(salt)
     crm = read_extract(spark, source_dir, "crm_customers").distinct()
     erp = drop_incomplete(read_extract(spark, source_dir, "erp_billing"), CHURN_POLICY.required)
-    pairs = latest_known(crm, erp, "customer_id", "extracted_at", "landed_at", ERP_ORDER).select(
-        "customer_id", F.col("extracted_at").alias("observed_at"), *CHURN_POLICY.crm_columns,
-        *[F.col("fact").getField(c).alias(c) for c in CHURN_POLICY.erp_columns],
-    )
-    return layers.gold_features(layers.protect_columns(pairs, salt))
+    # Ties are settled by raw values, and only among rows that landed together. After that,
+    # values are protected, because the search for the newest row stores its input.
+    erp = erp.where("customer_id IS NOT NULL").groupBy("customer_id", "landed_at").agg(F.min(newest_row(erp, ERP_ORDER)).alias("_best"))
+    erp = erp.select(*[F.col("_best").getField(c).alias(c) for c in ("customer_id", "extracted_at", "landed_at", *CHURN_POLICY.erp_columns)])
+    crm, erp = layers.protect_silo(crm, salt), layers.protect_silo(erp, salt)
+    pairs = latest_known(crm, erp, "customer_id", "extracted_at", "landed_at", ERP_ORDER)
+    columns = [F.col("fact").getField(c).alias(c) if c in erp.columns[1:] else F.col(c) for c in layers.silver_columns()]
+    return layers.gold_features(pairs.select(columns[0], F.col("extracted_at").alias("observed_at"), *columns[1:]))
 
 
 GOLD_POINT_IN_TIME_SQL = f"""
@@ -159,7 +160,7 @@ def customer_erasure_job(spark: SparkSession, source_dir: str, salt: str | None
     and Gold: one row per customer with the rows removed from each table."""
     salt, root = job_salt(salt), storage.new_run_root(spark, "customer_erasure")
     crm, erp = (read_extract(spark, source_dir, name) for name in ("crm_customers", "erp_billing"))
-    layers.medallion_refresh(spark, crm, erp, root, salt)
+    layers.medallion_refresh(spark, crm, erp, root, salt, refuse_leaks=False)
     tables = {
         "bronze_crm_rows": layers.layer_table(spark, root, layers.BRONZE, "crm_customers"),
         "bronze_billing_rows": layers.layer_table(spark, root, layers.BRONZE, "erp_billing"),

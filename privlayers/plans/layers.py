@@ -7,9 +7,9 @@ tables under a root folder, each refresh a new version.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,7 +20,7 @@ from privlayers.operators.features import one_hot_columns
 from privlayers.operators.joins import silo_join
 from privlayers.operators.tables import drop_incomplete
 from privlayers.plans.policy import (
-    CHURN_FEATURES, CHURN_POLICY, HASH, MASK_EMAIL, FeatureSpec, ProtectionPolicy,
+    CHURN_FEATURES, CHURN_POLICY, HASH, MASK_EMAIL, FeatureSpec, ProtectionPolicy, ProtectionRule,
 )
 from privlayers.sources.snapshots import SnapshotTable
 
@@ -33,22 +33,40 @@ def layer_table(spark: SparkSession, root: str, layer: str, name: str) -> Snapsh
     return SnapshotTable(spark, f"{root.rstrip('/')}/{layer}/{name}")
 
 
-def protect_columns(df: DataFrame, salt: str, policy: ProtectionPolicy = CHURN_POLICY) -> DataFrame:
-    """Add the protected columns and remove every raw personal-data column."""
-    check_salt(salt)
-    raw = set(policy.raw_columns)
-    missing_cols = [c for c in raw if c not in df.columns]
-    if missing_cols:
-        raise ValueError(f"columns to protect are missing: {sorted(missing_cols)}")
+def _protected(salt: str, rules: Iterable[ProtectionRule]) -> list[Column]:
     out = []
-    for r in policy.protected:
+    for r in rules:
         if r.action == HASH:
             out.append(salted_hash(r.source, salt, r.output))
         elif r.action == MASK_EMAIL:
             out.append(mask_email(r.source).alias(r.output))
         else:
             out.append(mask_phone(r.source).alias(r.output))
-    return df.select(*[F.col(f"`{c}`") for c in df.columns if c not in raw], *out)
+    return out
+
+
+def protect_columns(df: DataFrame, salt: str, policy: ProtectionPolicy = CHURN_POLICY) -> DataFrame:
+    """Add the protected columns and remove every raw personal-data column."""
+    check_salt(salt)
+    raw = set(policy.raw_columns)
+    missing_cols = [c for c in raw if c not in df.columns]
+    if missing_cols:
+        raise ValueError(f"columns to protect are missing: {sorted(missing_cols)}")
+    return df.select(*[F.col(f"`{c}`") for c in df.columns if c not in raw], *_protected(salt, policy.protected))
+
+
+def protect_silo(df: DataFrame, salt: str, policy: ProtectionPolicy = CHURN_POLICY) -> DataFrame:
+    """One silo's rows with the personal data that it holds protected, for use before they are
+    joined: checkpoints and streaming state then hold no raw values."""
+    check_salt(salt)
+    kept = [F.col(f"`{c}`") for c in df.columns if c not in policy.raw_columns]
+    return df.select(*kept, *_protected(salt, [r for r in policy.protected if r.source in df.columns]))
+
+
+def silver_columns(policy: ProtectionPolicy = CHURN_POLICY) -> list[str]:
+    """Silver's columns in order."""
+    kept = [c for c in (*policy.crm_columns, *policy.erp_columns) if c not in policy.raw_columns]
+    return [policy.key, *kept, *[r.output for r in policy.protected]]
 
 
 def silver_protect(
@@ -104,7 +122,40 @@ def bronze_ingest(
 
 
 class AuditFailed(RuntimeError):
-    """The privacy audit of Silver found violations."""
+    """The privacy audit of new Silver found violations, so it was not published."""
+
+
+def publish_layers(
+    spark: SparkSession,
+    silver: DataFrame,
+    raw: Mapping[str, DataFrame],
+    root: str,
+    policy: ProtectionPolicy = CHURN_POLICY,
+    spec: FeatureSpec = CHURN_FEATURES,
+    refuse_leaks: bool = True,
+) -> DataFrame:
+    """Store new Silver and the Gold built from it, audit that Silver, and only then make both
+    current. Returns the audit, which is stored in any case.
+
+    ``raw`` maps each raw column to the table that holds it. If a check finds violations, the
+    stored rows are deleted, readers keep what they had, and ``AuditFailed`` names the checks;
+    without ``refuse_leaks``, the tables are published all the same.
+    """
+    silver_table = layer_table(spark, root, SILVER, SILVER_TABLE)
+    gold_table = layer_table(spark, root, GOLD, GOLD_TABLE)
+    new_silver = silver_table.stage(silver)
+    stored_silver = silver_table.read_staged(new_silver)
+    audit_table = layer_table(spark, root, SILVER, AUDIT_TABLE)
+    audit_table.write(privacy_audit(stored_silver, raw, policy))
+    audit = audit_table.read()
+    failed = sorted(r.check_name for r in audit.where(~F.col("passed")).collect()) if refuse_leaks else []
+    if failed:
+        silver_table.discard(new_silver)
+        raise AuditFailed(f"new Silver was not published; failed checks: {', '.join(failed)}")
+    new_gold = gold_table.stage(gold_features(stored_silver, spec))
+    silver_table.publish(new_silver)
+    gold_table.publish(new_gold)
+    return audit
 
 
 def medallion_refresh(
@@ -115,31 +166,18 @@ def medallion_refresh(
     salt: str,
     policy: ProtectionPolicy = CHURN_POLICY,
     spec: FeatureSpec = CHURN_FEATURES,
-    fail_on_violation: bool = False,
+    refuse_leaks: bool = True,
 ) -> dict[str, DataFrame]:
     """One run from raw extracts to stored Bronze, Silver, Gold and the audit.
 
-    Stages run in order and the first error ends the run; a stage that fails
-    leaves the previous version of its table current. The salt is checked
-    before anything is stored. Returns the stored tables read back.
+    Stages run in order and the first error ends the run; a stage that fails leaves the
+    previous version of its table current. The salt is checked before anything is stored.
+    See ``publish_layers`` for the audit. Returns the stored tables read back.
     """
     check_salt(salt)
     bronze = bronze_ingest(spark, {"crm_customers": crm, "erp_billing": erp}, root)
-    silver_table = layer_table(spark, root, SILVER, SILVER_TABLE)
-    silver_table.write(silver_protect(bronze["crm_customers"], bronze["erp_billing"], salt, policy))
-    silver = silver_table.read()
-    gold_table = layer_table(spark, root, GOLD, GOLD_TABLE)
-    gold_table.write(gold_features(silver, spec))
-    raw = {
-        "cpf": bronze["erp_billing"], "email_pessoal": bronze["crm_customers"],
-        "telefone": bronze["crm_customers"],
-    }
-    audit_table = layer_table(spark, root, SILVER, AUDIT_TABLE)
-    audit_table.write(privacy_audit(silver, raw, policy))
-    audit = audit_table.read()
-    if fail_on_violation and audit.filter(~F.col("passed")).limit(1).count() > 0:
-        raise AuditFailed("privacy audit of Silver found violations; see the stored audit table")
-    return {
-        "crm_customers": bronze["crm_customers"], "erp_billing": bronze["erp_billing"],
-        "silver": silver, "gold": gold_table.read(), "audit": audit,
-    }
+    crm, erp = bronze["crm_customers"], bronze["erp_billing"]
+    raw = {"cpf": erp, "email_pessoal": crm, "telefone": crm}
+    audit = publish_layers(spark, silver_protect(crm, erp, salt, policy), raw, root, policy, spec, refuse_leaks)
+    silver, gold = (layer_table(spark, root, *at).read() for at in ((SILVER, SILVER_TABLE), (GOLD, GOLD_TABLE)))
+    return {**bronze, "silver": silver, "gold": gold, "audit": audit}

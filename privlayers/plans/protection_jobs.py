@@ -164,10 +164,11 @@ GOLD_ONE_HOT_SQL = (
 
 
 def medallion_refresh_job(spark: SparkSession, source_dir: str, salt: str | None = None) -> DataFrame:
-    """Bronze, Silver, Gold and the audit stored in one run; Gold read back."""
+    """Bronze, Silver, Gold and the audit stored in one run; Gold read back. Malformed contacts,
+    which the masks leave as they are, show in the audit and don't stop the run."""
     salt = job_salt(salt)
     crm, erp = _crm(spark, source_dir), _erp(spark, source_dir)
-    result = layers.medallion_refresh(spark, crm, erp, storage.new_run_root(spark, "medallion_refresh"), salt)
+    result = layers.medallion_refresh(spark, crm, erp, storage.new_run_root(spark, "medallion_refresh"), salt, refuse_leaks=False)
     return result["gold"]
 
 
@@ -180,7 +181,7 @@ def csv_to_gold_refresh_job(spark: SparkSession, source_dir: str, salt: str | No
     csv_sink(_erp(spark, source_dir), f"{root}/landing/erp_billing")
     crm = csv_scan(spark, f"{root}/landing/crm_customers", CRM_SCHEMA)
     erp = csv_scan(spark, f"{root}/landing/erp_billing", ERP_SCHEMA)
-    return layers.medallion_refresh(spark, crm, erp, root, salt)["gold"]
+    return layers.medallion_refresh(spark, crm, erp, root, salt, refuse_leaks=False)["gold"]
 
 
 def bronze_ingest_job(spark: SparkSession, source_dir: str) -> DataFrame:

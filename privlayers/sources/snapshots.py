@@ -1,23 +1,8 @@
-"""Versioned layer tables on plain Parquet, with time travel.
+"""Versioned layer tables: every load is kept and can be read again.
 
-Layout of a table folder::
-
-    <table>/data/v<version>-<id>/   the Parquet files that a load wrote
-    <table>/loads/<n>.json          the live versions after change n
-
-A load first writes its data folder; only after that succeeds is a new list of
-versions stored, so a load that fails midway is never listed and readers keep
-seeing the previous version. Lists are written under a temporary name and
-renamed into place; readers open only the newest. One writer per table is
-assumed; a second one that stores a list of the same number fails.
-
-A version names the folders that hold its rows. A full refresh has one of its own,
-an append adds one to those of the version before, and a rollback points at an old
-version's, so neither copies stored rows. Purging deletes a data folder only when
-no remaining version names it.
-
-A table with a ``key`` divides its rows into folders by a hash of it. A small batch
-then reads and replaces only the folders of its keys.
+A load writes its rows to a folder of its own and then appends a row to the Parquet table of
+loads. A load that fails midway is never listed, so readers keep what they had. One writer per
+table is assumed.
 """
 
 from __future__ import annotations
@@ -26,249 +11,157 @@ import datetime as _dt
 import json
 import uuid
 from collections.abc import Iterable, Sequence
-from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from privlayers import storage
+from privlayers.operators.tables import multiset_diff
 
-BUCKETS = 32
+LOADS = "version bigint, data_dir string, row_count bigint, loaded_at timestamp_ntz, schema string, removed boolean"
 
 
 class SnapshotError(RuntimeError):
     """A snapshot operation was refused; nothing was changed."""
 
 
-@dataclass(frozen=True)
-class Load:
-    version: int
-    data_dirs: tuple[str, ...]
-    row_count: int
-    schema_json: str
-    loaded_at: _dt.datetime
-
-
-@dataclass(frozen=True)
-class _Versions:
-    """What a list of versions says: the live ones, the next number, folders that
-    only removed versions named, and the last stream batch that was appended."""
-
-    number: int = -1
-    loads: tuple[Load, ...] = field(default=())
-    next_version: int = 0
-    retired: tuple[str, ...] = ()
-    last_batch: int = -1
-
-    def to_json(self) -> str:
-        return json.dumps(asdict(self), default=_dt.datetime.isoformat)
-
-    @classmethod
-    def from_json(cls, text: str) -> _Versions:
-        said = json.loads(text)
-        loads = [
-            Load(**{**x, "data_dirs": tuple(x["data_dirs"]), "loaded_at": _dt.datetime.fromisoformat(x["loaded_at"])})
-            for x in said["loads"]
-        ]
-        return cls(**{**said, "loads": tuple(loads), "retired": tuple(said["retired"])})
-
-
 def _shape(schema: T.StructType) -> list[tuple[str, str]]:
     """Column names and types, ignoring nullability."""
     return [(f.name, f.dataType.simpleString()) for f in schema.fields]
 
 
-def _utc_now() -> _dt.datetime:
-    return _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-
-
-# Data folders that this process wrote; a purge deletes no others.
-_written: set[str] = set()
+def _schema(load: Row) -> T.StructType:
+    return T.StructType.fromJson(json.loads(load.schema))
 
 
 class SnapshotTable:
-    """A layer table whose every load is kept as a numbered version.
-
-    With ``key``, rows are stored by a hash of it in ``buckets`` folders; choose the
-    number so that one folder is cheap to rewrite, and keep it for the table's life."""
+    """A layer table whose every load is a numbered version."""
 
-    def __init__(self, spark: SparkSession, path: str, key: str | None = None, buckets: int = BUCKETS):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.log_path = f"{self.path}/loads"
+        self.loads_path = f"{self.path}/loads"
         self.data_root = f"{self.path}/data"
-        self.key, self.buckets = key, buckets
-        self._bucket = f"bucket_of_{buckets}"
-        self._cache: _Versions | None = None
+        self._noted: list[Row] | None = None
 
     # -- versions ---------------------------------------------------------
-    def _versions(self) -> _Versions:
-        """The newest list of versions. The single writer keeps its own copy
-        after the first read."""
-        if self._cache is None:
-            names = [n for n in storage.list_names(self.spark, self.log_path) if n.endswith(".json")]
-            newest = storage.read_text(self.spark, f"{self.log_path}/{names[-1]}") if names else None
-            self._cache = _Versions.from_json(newest) if newest else _Versions()
-        return self._cache
+    def _notes(self) -> list[Row]:
+        """Rows of the table of loads. The single writer keeps its own copy."""
+        if self._noted is None:
+            there = storage.path_exists(self.spark, self.loads_path)
+            self._noted = self.spark.read.schema(LOADS).parquet(self.loads_path).collect() if there else []
+        return self._noted
+
+    def _note(self, rows: list[tuple]) -> None:
+        notes = self._notes()
+        added = self.spark.createDataFrame(rows, LOADS).coalesce(1)
+        added.write.mode("append").parquet(self.loads_path)
+        self._noted = notes + [Row(*added.columns)(*r) for r in rows]
 
     def refresh(self) -> None:
-        """Forget the cached versions, e.g. after another process wrote to the table."""
-        self._cache = None
-
-    def loads(self) -> list[Load]:
-        """Live versions in version order."""
-        return list(self._versions().loads)
+        """Forget the versions read so far, e.g. after another process wrote to the table."""
+        self._noted = None
 
-    def _commit(self, **changes) -> None:
-        after = replace(self._versions(), number=self._versions().number + 1, **changes)
-        storage.write_text_atomic(self.spark, f"{self.log_path}/{after.number:020d}.json", after.to_json())
-        self._cache = after
+    def loads(self) -> list[Row]:
+        """Live versions in order: version, data_dir, row_count (rows that the load stored), loaded_at, schema."""
+        removed = {r.version for r in self._notes() if r.removed}
+        return sorted((r for r in self._notes() if r.version not in removed), key=lambda r: r.version)
 
     def history(self) -> DataFrame:
         """One row per live version: version, row_count."""
-        rows = [(x.version, x.row_count) for x in self.loads()]
-        return self.spark.createDataFrame(rows, "version bigint, row_count bigint")
+        return self.spark.createDataFrame([(r.version, r.row_count) for r in self.loads()], "version bigint, row_count bigint")
 
     # -- writing ----------------------------------------------------------
-    def _add(self, df: DataFrame, kept: Sequence[str], kept_rows: int, loaded_at: _dt.datetime | None = None,
-             batch: int | None = None) -> int:
-        """Store ``df`` and make it, with the folders ``kept``, the current version."""
-        now = self._versions()
-        if now.loads and _shape(T.StructType.fromJson(json.loads(now.loads[-1].schema_json))) != _shape(df.schema):
-            raise SnapshotError(
-                f"schema of the load differs from the current version of {self.path}; refused"
-            )
-        folder = f"{self.data_root}/v{now.next_version:06d}-{uuid.uuid4().hex[:12]}"
+    def _next_version(self) -> int:
+        return max((r.version for r in self._notes()), default=-1) + 1
+
+    def stage(self, df: DataFrame) -> Row:
+        """Store ``df`` without making it a version; ``publish`` does that.
+
+        Refuses (``SnapshotError``) rows whose column names or types differ from the current version's.
+        """
+        live = self.loads()
+        if live and _shape(_schema(live[-1])) != _shape(df.schema):
+            raise SnapshotError(f"schema of the load differs from the current version of {self.path}; refused")
+        folder = f"{self.data_root}/{uuid.uuid4().hex}"
+        storage.made_here(folder)
         # The row count is observed while writing, so no second pass is needed.
         seen = Observation(f"load_{uuid.uuid4().hex[:8]}")
-        rows = df.observe(seen, F.count(F.lit(1)).alias("rows"))
-        if self.key:
-            # Rebalancing gives a folder few files, and splits a large one over tasks.
-            bucketed = rows.withColumn(self._bucket, self._bucket_of()).hint("rebalance", F.col(self._bucket))
-            bucketed.write.partitionBy(self._bucket).parquet(folder)
-            names = storage.list_names(self.spark, folder, folders=True)
-            written = [f"{folder}/{n}" for n in names if n.startswith(self._bucket)]
-        else:
-            rows.write.parquet(folder)
-            written = [folder]
-        _written.update(written)
-        count = kept_rows + int(seen.get["rows"])
-        load = Load(now.next_version, (*kept, *written), count, df.schema.json(), loaded_at or _utc_now())
-        self._commit(loads=(*now.loads, load), next_version=load.version + 1,
-                     last_batch=now.last_batch if batch is None else batch)
-        return load.version
+        df.observe(seen, F.count(F.lit(1)).alias("rows")).write.parquet(folder)
+        return Row(data_dir=folder, row_count=int(seen.get["rows"]), schema=df.schema.json())
 
-    def write(self, df: DataFrame, loaded_at: _dt.datetime | None = None) -> int:
-        """Store ``df`` as a new version and return its number. ``loaded_at`` is its
-        load time in UTC, now unless an older load is filed later.
+    def publish(self, staged: Row, loaded_at: _dt.datetime | None = None) -> int:
+        """Make staged rows the current version and return its number."""
+        version = self._next_version()
+        now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+        self._note([(version, staged.data_dir, staged.row_count, loaded_at or now, staged.schema, False)])
+        return version
 
-        Refuses (``SnapshotError``) a load whose column names or types differ
-        from the current version's. A failed write adds no version.
-        """
-        return self._add(df, (), 0, loaded_at)
+    def discard(self, staged: Row) -> None:
+        """Delete staged rows that won't be published."""
+        storage.delete_made_here(self.spark, staged.data_dir)
 
-    def has_batch(self, batch: int) -> bool:
-        """Whether the stream batch of that number was appended."""
-        return batch <= self._versions().last_batch
+    def write(self, df: DataFrame, loaded_at: _dt.datetime | None = None) -> int:
+        """Store ``df`` as a new version and return its number. ``loaded_at`` is its load time in
+        UTC, now unless an older load is filed later. A failed write adds no version."""
+        return self.publish(self.stage(df), loaded_at)
 
-    def append(self, df: DataFrame, batch: int | None = None) -> int:
-        """Add the rows of ``df`` to the current version's, as a new version.
+    def append(self, df: DataFrame, batch: int) -> None:
+        """Add the rows of a stream's batch to the current version, or to a new one if there is none.
 
-        ``batch`` is the number of a stream's batch, of one stream per table; a batch
-        that the table has, which a restarted stream repeats, is not added again. Many
-        small appends make many folders: ``write(read())`` puts them together.
+        A batch is a partition of its own, which a restarted stream overwrites, so its rows count
+        once. Nothing grows with the number of batches but the table. One stream per table.
         """
-        if batch is not None and self.has_batch(batch):
-            return self.current_version()
-        now = self.loads()[-1:]
-        return self._add(df, now[0].data_dirs if now else (), now[0].row_count if now else 0, batch=batch)
-
-    def _bucket_of(self):
-        return F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int")
-
-    def buckets_of(self, *batches: DataFrame) -> list[int]:
-        """The folders, by number, that the keys of ``batches`` belong to."""
-        keyed = [df.where(F.col(self.key).isNotNull()).select(self._bucket_of().alias("b")).distinct() for df in batches]
-        return sorted({r.b for df in keyed for r in df.collect()})
-
-    def _split(self, numbers: Iterable[int]) -> tuple[list[str], list[str]]:
-        """The current version's folders of the buckets ``numbers``, and the others."""
-        names = {f"{self._bucket}={n}" for n in numbers}
-        dirs = self._load(self.current_version()).data_dirs
-        if any(not d.rsplit("/", 1)[-1].startswith(f"{self._bucket}=") for d in dirs):
-            raise SnapshotError(f"{self.path} was not stored in {self.buckets} buckets of {self.key}")
-        inside = [d for d in dirs if d.rsplit("/", 1)[-1] in names]
-        return inside, [d for d in dirs if d not in inside]
-
-    def read_buckets(self, numbers: Iterable[int]) -> DataFrame:
-        """Current rows of the buckets ``numbers``; no other folder is read."""
-        return self._read(replace(self._load(self.current_version()), data_dirs=tuple(self._split(numbers)[0])))
-
-    def replace_buckets(self, df: DataFrame, numbers: Iterable[int]) -> int:
-        """Put ``df`` in place of the rows of the buckets ``numbers``, which all its keys
-        belong to; other folders stay as they are. A table without a version gets its first."""
         if not self.loads():
-            return self.write(df)
-        old, kept = self._split(numbers)
-        gone = self.read_buckets(numbers).count() if old else 0
-        return self._add(df, kept, self.loads()[-1].row_count - gone)
+            self.write(df.limit(0))
+        rows = df.withColumn("_batch", F.lit(batch)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        rows.partitionBy("_batch").parquet(self.loads()[-1].data_dir)
 
     def rollback(self, version: int) -> int:
-        """Make ``version`` current again as a new version; nothing is deleted."""
-        now = self._versions()
-        again = replace(self._load(version), version=now.next_version, loaded_at=_utc_now())
-        self._commit(loads=(*now.loads, again), next_version=again.version + 1)
-        return again.version
+        """Make ``version`` current again as a new version; nothing is copied or deleted."""
+        return self.publish(self._load(version))
 
     def purge(self, keep_latest: int) -> DataFrame:
-        """Remove all but the latest ``keep_latest`` versions and delete their data,
-        as ``remove`` does."""
+        """Remove all but the latest ``keep_latest`` versions, as ``remove`` does."""
         if keep_latest < 1:
             raise SnapshotError("at least the current version must be kept")
-        return self.remove([x.version for x in self.loads()[:-keep_latest]])
+        return self.remove([r.version for r in self.loads()[:-keep_latest]])
 
     def remove(self, versions: Iterable[int]) -> DataFrame:
         """Remove ``versions`` and delete their data; the current one can't be removed.
 
-        The current version stays readable throughout: the list without them is stored
-        first, then data folders that no live version names are deleted, also those
-        that an earlier purge failed to delete. Only folders written in this
-        process are deleted; ``unused_data`` lists older ones for their owner to
-        remove. Raises ``SnapshotError`` if a deletion fails.
+        They are taken off the list first, so the current version stays readable throughout.
+        Only folders written in this process are deleted; ``unused_data`` lists the others for
+        their owner to remove. Raises ``SnapshotError`` if a deletion fails.
         """
-        versions, now = set(versions), self._versions()
-        if versions and self.current_version() in versions:
-            raise SnapshotError("the current version must be kept")
-        live = tuple(x for x in now.loads if x.version not in versions)
-        if len(live) < len(now.loads):
-            used = {d for x in live for d in x.data_dirs}
-            named = dict.fromkeys([*now.retired, *(d for x in now.loads for d in x.data_dirs)])
-            left = tuple(d for d in named if d not in used and storage.path_exists(self.spark, d))
-            self._commit(loads=live, retired=left)
-        for data_dir in self.unused_data():
-            if data_dir in _written:
-                if not storage.delete_tree(self.spark, data_dir):
-                    raise SnapshotError(f"{data_dir} could not be deleted; purge again")
-                _written.discard(data_dir)
+        gone = [r for r in self.loads() if r.version in set(versions)]
+        if gone:
+            if gone[-1].version == self.current_version():
+                raise SnapshotError("the current version must be kept")
+            self._note([(r.version, None, None, None, None, True) for r in gone])
+        for folder in self.unused_data():
+            if not storage.delete_made_here(self.spark, folder):
+                raise SnapshotError(f"{folder} could not be deleted; purge again")
         return self.history()
 
     def unused_data(self) -> list[str]:
-        """Data folders still there that no live version names."""
-        return [d for d in self._versions().retired if storage.path_exists(self.spark, d)]
+        """Data folders that no live version names, those of failed loads included."""
+        used = {r.data_dir.rsplit("/", 1)[-1] for r in self.loads()}
+        return [f"{self.data_root}/{n}" for n in storage.list_names(self.spark, self.data_root, folders=True) if n not in used]
 
     # -- reading ----------------------------------------------------------
-    def _load(self, version: int) -> Load:
-        for x in self.loads():
-            if x.version == version:
-                return x
+    def _load(self, version: int) -> Row:
+        for load in self.loads():
+            if load.version == version:
+                return load
         raise SnapshotError(f"version {version} of {self.path} was never loaded successfully or was purged")
 
-    def _read(self, load: Load) -> DataFrame:
-        schema = T.StructType.fromJson(json.loads(load.schema_json))
-        if not load.data_dirs:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*load.data_dirs)
+    def read_staged(self, *loads: Row) -> DataFrame:
+        """Rows of loads, published or only staged."""
+        # Batches of streams lie in folders of their own below a load's.
+        reader = self.spark.read.schema(_schema(loads[-1])).option("recursiveFileLookup", True)
+        return reader.parquet(*dict.fromkeys(r.data_dir for r in loads))
 
     def current_version(self) -> int:
         live = self.loads()
@@ -278,26 +171,18 @@ class SnapshotTable:
 
     def read(self) -> DataFrame:
         """Rows of the latest successful load."""
-        return self._read(self._load(self.current_version()))
+        return self.as_of(self.current_version())
 
     def as_of(self, version: int) -> DataFrame:
         """Rows as load ``version`` left them (time travel)."""
-        return self._read(self._load(version))
-
-    def folder_name(self, data_dir: str) -> str:
-        """A data folder's name below the table, as ``all_versions`` gives it."""
-        return data_dir.removeprefix(f"{self.data_root}/")
+        return self.read_staged(self._load(version))
 
     def all_versions(self, columns: Sequence[str]) -> DataFrame:
-        """``columns`` of the rows of every live version, each data folder read once,
-        with the folder's name as ``data_dir`` (versions may share folders)."""
-        dirs = tuple(dict.fromkeys(d for x in self.loads() for d in x.data_dirs))
-        rows = self._read(replace(self.loads()[-1], data_dirs=dirs))
-        folder = F.regexp_extract("_metadata.file_path", ".*/data/(.+)/[^/]+$", 1) if dirs else F.lit("")
-        return rows.select(*[F.col(f"`{c}`") for c in columns], folder.alias("data_dir"))
+        """``columns`` of the rows of every live version, each data folder read once, with the
+        folder's name as ``data_dir`` (a version that was restored shares its folder)."""
+        folder = F.regexp_extract("_metadata.file_path", "/data/([0-9a-f]{32})/", 1)
+        return self.read_staged(*self.loads()).select(*[F.col(f"`{c}`") for c in columns], folder.alias("data_dir"))
 
     def diff(self, old: int, new: int) -> DataFrame:
         """Rows added and removed from version ``old`` to version ``new``."""
-        from privlayers.operators.tables import multiset_diff
-
         return multiset_diff(self.as_of(old), self.as_of(new))

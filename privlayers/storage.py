@@ -21,7 +21,7 @@ def shared_dir(spark: SparkSession) -> str:
         base = spark.sparkContext.getCheckpointDir()
     if not base:
         if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         base = tempfile.mkdtemp(prefix="privlayers-")
         spark.sparkContext.setCheckpointDir(base)
     return base.rstrip("/")
@@ -58,32 +58,27 @@ def list_names(spark: SparkSession, path: str, folders: bool = False) -> list[st
     return sorted(str(st.getPath().getName()) for st in fs.listStatus(p) if st.isDirectory() == folders)
 
 
-def write_text_atomic(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file under a temporary name, then rename it into
-    place, so readers never see a partial file; fails if ``path`` exists."""
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    """Size of all files below ``path``."""
     p, fs = _fs(spark, path)
-    jvm = spark.sparkContext._jvm
-    tmp = jvm.org.apache.hadoop.fs.Path(p.getParent(), f".{p.getName()}.{uuid.uuid4().hex}.tmp")
-    out = fs.create(tmp, False)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
-    if fs.exists(p) or not fs.rename(tmp, p):
-        fs.delete(tmp, False)
-        raise FileExistsError(f"{path} already exists")
-
-
-def read_text(spark: SparkSession, path: str) -> str:
-    p, fs = _fs(spark, path)
-    stream = fs.open(p)
-    try:
-        return str(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
-    finally:
-        stream.close()
+    return int(fs.getContentSummary(p).getLength())
+
+
+# Folders that this process made; the library deletes no others.
+_made: set[str] = set()
+
+
+def made_here(path: str) -> None:
+    """Note that this process makes the folder ``path``."""
+    _made.add(path)
 
 
-def delete_tree(spark: SparkSession, path: str) -> bool:
-    """Delete a folder. Callers pass only folders the library created."""
+def delete_made_here(spark: SparkSession, path: str) -> bool:
+    """Delete a folder that this process made, and leave any other. False if a deletion failed."""
+    if path not in _made:
+        return True
     p, fs = _fs(spark, path)
-    return bool(fs.delete(p, True))
+    if fs.exists(p) and not fs.delete(p, True):
+        return False
+    _made.discard(path)
+    return True

@@ -11,6 +11,7 @@ from privlayers.operators.profiling import delay_micros
 from privlayers.operators.tables import missing
 from privlayers.plans.layers import silver_protect
 from privlayers.sources.extracts import ERP_SCHEMA
+from privlayers.sources.keyed import KeyedTable
 from privlayers.sources.snapshots import SnapshotTable
 
 
@@ -36,23 +37,21 @@ def stream_bronze_billing(
 
 
 def stream_silver_billing(
-    spark: SparkSession, landing_dir: str, crm: SnapshotTable, silver: SnapshotTable, checkpoint_dir: str,
+    spark: SparkSession, landing_dir: str, crm: KeyedTable, silver: SnapshotTable, checkpoint_dir: str,
     salt: str, trigger: dict | None = None, max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Protect landed billing rows against the stored CRM table and append them to Silver.
 
-    ``crm`` is stored by a hash of its key, so a batch reads only the folders of the
-    customers in it. Every joined pair is written once, late rows included: Silver notes
-    the last batch appended, and a batch that a restart repeats is not added again. Keys
-    that are hot in a batch are found and spread in its join.
+    A batch reads only the partitions of ``crm`` that hold its customers. Every joined pair is
+    stored once, late rows included: a batch that a restart repeats replaces its first attempt.
+    Keys that are hot in a batch are found and spread in its join.
     """
     check_salt(salt)
     rows = read_landed_billing(spark, landing_dir, max_files_per_trigger)
 
     def protect(batch: DataFrame, batch_id: int) -> None:
-        if not silver.has_batch(batch_id):
-            known = crm.read_buckets(crm.buckets_of(batch))
-            silver.append(silver_protect(known, batch, salt), batch_id)
+        keys = batch.select("customer_id").where("customer_id IS NOT NULL").distinct()
+        silver.append(silver_protect(crm.rows_of(keys), batch, salt), batch_id)
 
     return _start(rows.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(protect), trigger)
 

@@ -8,59 +8,67 @@ from pyspark.sql.streaming import StreamingQuery
 
 from privlayers import storage
 from privlayers.functions.privacy import check_salt
+from privlayers.operators.tables import drop_incomplete
 from privlayers.plans.layers import (
-    BRONZE, GOLD, GOLD_TABLE, SILVER, SILVER_TABLE, gold_features, layer_table, silver_protect,
+    BRONZE, GOLD, GOLD_TABLE, SILVER, SILVER_TABLE, gold_features, layer_table, protect_silo, silver_columns,
 )
+from privlayers.plans.policy import CHURN_POLICY
 from privlayers.sources.extracts import CRM_SCHEMA, ERP_SCHEMA
-from privlayers.sources.snapshots import SnapshotTable
 
+# Parts that a customer's billing rows are spread over in the join.
+SPREAD = 4
 
-def _beside(new: DataFrame, table: SnapshotTable, others: DataFrame) -> DataFrame:
-    """``new`` and the stored rows whose customers may be among ``others``."""
-    return new.unionByName(table.read_buckets(table.buckets_of(others))) if table.loads() else new
+
+def protected_pairs(crm: DataFrame, erp: DataFrame, salt: str, spread: int = SPREAD) -> DataFrame:
+    """Silver rows as a join of two streams, each pair once, whichever of its rows comes first.
+
+    Spark keeps the rows of both sides as state, so both are protected before the join. A
+    customer's billing rows are spread over ``spread`` parts, each with a copy of its CRM rows,
+    because one customer may hold a large share of them.
+    """
+    policy = CHURN_POLICY
+    erp = drop_incomplete(erp.select(policy.key, *policy.erp_columns), policy.required)
+    part = F.pmod(F.xxhash64(*erp.columns[1:]), F.lit(spread)).cast("int").alias("_part")
+    erp = protect_silo(erp.select("*", part), salt)
+    crm = protect_silo(crm.select(policy.key, *policy.crm_columns), salt)
+    crm = crm.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(spread - 1))))
+    return crm.join(erp, [policy.key, "_part"]).select(*silver_columns(policy))
 
 
 def stream_layers(
     spark: SparkSession, crm_dir: str, erp_dir: str, root: str, checkpoint_dir: str, salt: str,
     trigger: dict | None = None, max_files_per_trigger: int | None = None,
-) -> StreamingQuery:
-    """Add landed CRM and billing rows to stored Bronze, Silver and Gold.
+) -> list[StreamingQuery]:
+    """Add landed CRM and billing rows to stored Bronze, Silver and Gold: one stream per silo
+    for Bronze, and one that joins both for Silver and Gold.
 
-    Both silos are one stream, so they share batches and progress. A batch adds the pairs
-    of its CRM rows with all billing rows so far, and of its billing rows with the CRM rows
-    stored before; so every pair is added once, whichever row comes first. Bronze is
-    written last: until Silver and Gold have a batch, it holds only the earlier rows, and a
-    restart that repeats the batch finds the same pairs. Each table notes the last batch it
-    got, and skips one that it has.
+    A batch may hold rows of one silo only, and is stored once even if a restart repeats it. No
+    row of either silo is ever too late, so the join's state grows with the tables: for large
+    ones, choose Spark's RocksDB state store.
     """
     check_salt(salt)
     storage.ensure_checkpoint_dir(spark)
-    keyed = lambda name: SnapshotTable(spark, layer_table(spark, root, BRONZE, name).path, "customer_id")
-    bronze_crm, bronze_erp = keyed("crm_customers"), keyed("erp_billing")
-    silver = layer_table(spark, root, SILVER, SILVER_TABLE)
-    gold = layer_table(spark, root, GOLD, GOLD_TABLE)
 
-    def landed(folder: str, schema, name: str) -> DataFrame:
+    def landed(folder: str, schema) -> DataFrame:
         reader = spark.readStream.schema(schema)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        return reader.parquet(folder).select(F.struct("*").alias(name))
+        return reader.parquet(folder)
+
+    def started(rows: DataFrame, name: str, store) -> StreamingQuery:
+        writer = rows.writeStream.option("checkpointLocation", f"{checkpoint_dir}/{name}").foreachBatch(store)
+        return writer.trigger(**(trigger or {"availableNow": True})).start()
 
-    rows = landed(crm_dir, CRM_SCHEMA, "crm").unionByName(landed(erp_dir, ERP_SCHEMA, "erp"), allowMissingColumns=True)
+    silver, gold = layer_table(spark, root, SILVER, SILVER_TABLE), layer_table(spark, root, GOLD, GOLD_TABLE)
 
-    def add(batch: DataFrame, batch_id: int) -> None:
-        crm = batch.where("crm IS NOT NULL").select("crm.*")
-        erp = batch.where("erp IS NOT NULL").select("erp.*")
-        if not gold.has_batch(batch_id):
-            pairs = silver_protect(crm, _beside(erp, bronze_erp, crm), salt)
-            if bronze_crm.loads():
-                known = bronze_crm.read_buckets(bronze_crm.buckets_of(erp))
-                pairs = pairs.unionByName(silver_protect(known, erp, salt))
-            pairs = pairs.checkpoint()
-            silver.append(pairs, batch_id)
-            gold.append(gold_features(pairs), batch_id)
-        bronze_crm.append(crm, batch_id)
-        bronze_erp.append(erp, batch_id)
+    def add_pairs(batch: DataFrame, batch_id: int) -> None:
+        # Silver is stored first and Gold made from the same pairs; a restart repeats both.
+        pairs = batch.checkpoint()
+        silver.append(pairs, batch_id)
+        gold.append(gold_features(pairs), batch_id)
 
-    writer = rows.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(add)
-    return writer.trigger(**(trigger or {"availableNow": True})).start()
+    crm, erp = landed(crm_dir, CRM_SCHEMA), landed(erp_dir, ERP_SCHEMA)
+    bronze = {"crm_customers": crm, "erp_billing": erp}
+    tables = {name: layer_table(spark, root, BRONZE, name) for name in bronze}
+    queries = [started(rows, name, tables[name].append) for name, rows in bronze.items()]
+    return [*queries, started(protected_pairs(crm, erp, salt), "pairs", add_pairs)]

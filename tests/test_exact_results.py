@@ -92,7 +92,7 @@ def test_purge_deletes_what_an_earlier_purge_left(spark, monkeypatch):
     for n in range(3):
         table.write(spark.range(n))
     with monkeypatch.context() as broken:
-        broken.setattr("privlayers.storage.delete_tree", lambda *_: False)
+        broken.setattr("privlayers.storage.delete_made_here", lambda *_: False)
         with pytest.raises(Exception, match="could not be deleted"):
             table.purge(1)
     assert len(table.unused_data()) == 2

@@ -73,7 +73,7 @@ def test_medallion_checks_salt_and_sources_before_storing(spark, data_dir):
     assert not storage.path_exists(spark, root)
     with pytest.raises(Exception):
         xj.medallion_refresh_job(spark, os.path.join(data_dir, "no-such-scale"))
-    out = layers.medallion_refresh(spark, crm, erp, root, "fixture-salt")
+    out = layers.medallion_refresh(spark, crm, erp, root, "fixture-salt", refuse_leaks=False)
     assert out["gold"].count() == layers.gold_features(layers.silver_protect(crm, erp, "fixture-salt")).count()
     assert out["audit"].count() == 7
 

@@ -45,7 +45,7 @@ def test_versions_time_travel_diff_rollback_purge(spark):
 def test_purge_deletes_unreferenced_data(spark):
     t = table(spark)
     t.write(spark.createDataFrame([(1,)], "k int"))
-    first = t.loads()[0].data_dirs[0]
+    first = t.loads()[0].data_dir
     t.write(spark.createDataFrame([(2,)], "k int"))
     t.purge(1)
     assert not storage.path_exists(spark, first)
@@ -65,6 +65,7 @@ def test_schema_change_and_failed_load_leave_table_intact(spark):
         t.write(failing)
     fresh = SnapshotTable(spark, t.path)
     assert [x.version for x in fresh.loads()] == [0]
+    assert len(fresh.unused_data()) == 1, "the failed load's folder is not listed"
     assert [tuple(r) for r in fresh.read().collect()] == [(1, "a")]
 
 
