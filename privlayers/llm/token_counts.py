@@ -2,7 +2,8 @@
 
 A state knows what the rest of the text needs to know of the text so far. A
 transition reads a character and says by how much it changes the number of tokens,
-so counting looks up one transition per character and builds no tokens.
+so counting builds no tokens. The transitions of a whole word are composed when it
+first occurs, and looked up in one step from then on.
 """
 
 from __future__ import annotations
@@ -22,6 +23,10 @@ from privlayers.llm.corpus import stored
 CHUNK_CHARS = 65_536
 # Transitions that a Python worker keeps; beyond it, it compiles anew.
 MAX_TRANSITIONS = 500_000
+# Words whose composed transitions it keeps, and the length of those worth keeping.
+MAX_WORDS, WORD_CHARS = 300_000, 64
+# Neighbouring chunks whose state maps one task composes.
+COMPOSED = 64
 # Tokens tried to find out whether a place in a window is still of use.
 TRIED = 12
 
@@ -145,6 +150,19 @@ class State(dict):
         return found
 
 
+class WordCounts(dict):
+    """A word with the white space before it -> its number of tokens."""
+
+    def __init__(self, read: Callable[[str], int]):
+        self.read = read
+
+    def __missing__(self, word: str) -> int:
+        n = self.read(word)
+        if len(word) <= WORD_CHARS:
+            self[word] = n
+        return n
+
+
 class TokenCounter:
     """Counts tokens; splits text like the usual byte-level pattern: endings such as
     's, an optional space with letters, numbers or other signs, and white space,
@@ -153,6 +171,7 @@ class TokenCounter:
     def __init__(self, merges: list[tuple[bytes, bytes]], specials: tuple[str, ...] = ()):
         self.pairs = PairMerges(merges)
         self.specials = regex.compile("|".join(map(regex.escape, sorted(specials, key=len, reverse=True)))) if specials else None
+        self.words = WordCounts(self._read)
         self._restart()
 
     def _restart(self) -> None:
@@ -214,8 +233,8 @@ class TokenCounter:
             return self._state(kind, after), n
         return self._begin(char)
 
-    def run(self, text: str) -> int:
-        """Number of tokens of ``text`` without special tokens."""
+    def _read(self, text: str) -> int:
+        """Number of tokens of ``text``, one transition per character."""
         if self.made > MAX_TRANSITIONS:
             self._restart()
         state, n = self.start, 0
@@ -224,6 +243,15 @@ class TokenCounter:
             n += more
         return n
 
+    def run(self, text: str) -> int:
+        """Number of tokens of ``text`` without special tokens.
+
+        Where white space follows another character, every state leads to the same one, so
+        the words between such places count by themselves."""
+        if len(self.words) > MAX_WORDS:
+            self.words.clear()
+        return sum(map(self.words.__getitem__, WORDS(text)))
+
     def count(self, text: str) -> int:
         """Number of tokens of ``text``; a special token's string counts as that token."""
         if self.specials is None:
@@ -231,8 +259,7 @@ class TokenCounter:
         parts = self.specials.split(text)
         return sum(map(self.run, parts)) + len(parts) - 1
 
-    # Where white space follows another character, every state leads to the same one.
-    # So a chunk's map from states to states and counts is: the text before its first
+    # As words count by themselves, a chunk's map from states to states and counts is: the text before its first
     # such place, whose count depends on the state before; the tokens between its first
     # and last; and the text from the last on, which leads to the state after. A chunk
     # without such a place is all head, and ``rest`` is None.
@@ -259,16 +286,16 @@ class TokenCounter:
 
 
 SETTLED = regex.compile(r"\S(?=\s)").finditer
+WORDS = regex.compile(r"\s*\S+|\s+").findall
 
 
-def prefix_scan(items: list, compose: Callable) -> list:
-    """Running compositions of ``items``, in rounds that double the reach: each
-    round's compositions are independent of each other."""
-    items, reach = list(items), 1
-    while reach < len(items):
-        items = items[:reach] + [compose(a, b) for a, b in zip(items, items[reach:])]
-        reach *= 2
-    return items
+def composed(items: list, compose: Callable):
+    """The composition of all ``items`` in order, by rounds that compose neighbours: the
+    up-sweep of a parallel prefix scan."""
+    while len(items) > 1:
+        pairs = [compose(a, b) for a, b in zip(items[::2], items[1::2])]
+        items = pairs + items[len(pairs) * 2 :]
+    return items[0]
 
 
 def read_merges(spark: SparkSession, path: str) -> tuple[tuple[tuple[bytes, bytes], ...], tuple[str, ...]]:
@@ -337,20 +364,30 @@ def count_tokens(
             maps = [counter.chunk_map(c) for c in batch.pop("chunk")]
             yield batch.assign(**{n: [m[i] for m in maps] for i, n in enumerate(("head", "inner", "rest"))})
 
+    def part_map(part: pd.DataFrame) -> tuple[str, int, str | None]:
+        part = part.sort_values("at")
+        rests = [None if pd.isna(r) else r for r in part["rest"]]
+        return composed(list(zip(part["head"], map(int, part["inner"]), rests)), _counter(*shared.value).compose)
+
     def compose(group: pd.DataFrame) -> pd.DataFrame:
-        counter, total = _counter(*shared.value), int(group["specials"].iloc[0])
-        for _, part in group.sort_values("at").groupby("part"):
-            rests = [None if pd.isna(r) else r for r in part["rest"]]
-            maps = list(zip(part["head"], map(int, part["inner"]), rests))
-            total += counter.total(prefix_scan(maps, counter.compose)[-1])
-        return group.iloc[:1][["id", "n_bytes"]].assign(n_tokens=total)
+        """Neighbouring chunks as one."""
+        head, inner, rest = part_map(group)
+        return group.nsmallest(1, "at").assign(head=head, inner=inner, rest=rest)
+
+    def total(group: pd.DataFrame) -> pd.DataFrame:
+        counter, n = _counter(*shared.value), int(group["specials"].iloc[0])
+        n += sum(counter.total(part_map(part)) for _, part in group.groupby("part"))
+        return group.iloc[:1][["id", "n_bytes"]].assign(n_tokens=n)
 
     short = texts.where(~is_long).mapInPandas(count, f"id {kind}, n_bytes long, n_tokens long")
     place = f"row long, id {kind}, n_bytes long, specials int, part int, at int"
     # Stored, so that a task that runs again finds the same row numbers.
     whole = stored(texts.where(is_long).withColumn("row", F.monotonically_increasing_id()), "long_texts")
     chunks = whole.mapInPandas(cut, f"{place}, chunk string").repartition("row", "part", "at")
-    maps = chunks.mapInPandas(summarise, f"{place}, head string, inner long, rest string")
-    # A group has a short row for each chunk of one text.
-    long = maps.groupBy("row").applyInPandas(compose, f"id {kind}, n_bytes long, n_tokens long")
+    mapped = f"{place}, head string, inner long, rest string"
+    maps = chunks.mapInPandas(summarise, mapped)
+    near = F.floor(F.col("at") / (COMPOSED * chunk_chars))
+    maps = maps.groupBy("row", "part", near).applyInPandas(compose, mapped)
+    # A group has a short row for every ``COMPOSED`` chunks of one text.
+    long = maps.groupBy("row").applyInPandas(total, f"id {kind}, n_bytes long, n_tokens long")
     return short.union(long).select(F.col("id").alias(id_col), "n_bytes", "n_tokens")

@@ -3,13 +3,14 @@
 import base64
 import os
 import random
+import tracemalloc
 
 import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
 from privlayers.llm.byte_pairs import SPLIT_PATTERN, PerfectHash, decode_documents, encode_documents, read_ranks
-from privlayers.llm.token_counts import count_tokens, read_merges
+from privlayers.llm.token_counts import TokenCounter, composed, count_tokens, read_merges
 
 PIECES = ["'", "s", "re", "ll", "'ve", "'l", "'r", " ", "  ", "\n", "\t", "a", "Z", "é", "1", "½", "!", "<|endoftext|>", "　", "\x85", "漢", "👍", "the"]
 RANDOM = random.Random(7)
@@ -60,3 +61,16 @@ def test_long_texts_without_an_id_or_with_the_same_one_are_counted_apart(spark):
     merges = read_merges(spark, tokenizer_file("byte_bpe_50k.json"))
     counts = [sorted(map(str, count_tokens(table, *merges, chunk_chars=n).collect())) for n in (100, 10_000)]
     assert counts[0] == counts[1] and len(counts[0]) == 5
+
+
+def test_a_long_text_without_spaces_takes_memory_in_proportion(spark):
+    counter = TokenCounter(read_merges(spark, tokenizer_file("byte_bpe_50k.json"))[0])
+    text = "".join(RANDOM.choices("abcdefgh", k=400_000))
+    maps = [counter.chunk_map(text[i : i + 400]) for i in range(0, len(text), 400)]
+    tracemalloc.start()
+    whole = composed(maps, counter.compose)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert whole == (text, 0, None) and peak < 5 * len(text)
+    library = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
+    assert counter.total(whole) == len(library.encode(text, add_special_tokens=False).ids)
