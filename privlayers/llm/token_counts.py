@@ -9,6 +9,7 @@ first occurs, and looked up in one step from then on.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -24,11 +25,11 @@ CHUNK_CHARS = 65_536
 # Transitions that a Python worker keeps; beyond it, it compiles anew.
 MAX_TRANSITIONS = 500_000
 # Words whose composed transitions it keeps, and the length of those worth keeping.
-MAX_WORDS, WORD_CHARS = 300_000, 64
+MAX_WORDS, WORD_CHARS = 500_000, 64
 # Neighbouring chunks whose state maps one task composes.
 COMPOSED = 64
 # Tokens tried to find out whether a place in a window is still of use.
-TRIED = 12
+TRIED = 3
 
 # Kinds of pre-token, and what may still become one of the endings 're, 've and 'll.
 LETTERS, NUMBERS, OTHERS, QUOTE, ENDING, SPACES, NOTHING = range(7)
@@ -286,7 +287,9 @@ class TokenCounter:
 
 
 SETTLED = regex.compile(r"\S(?=\s)").finditer
-WORDS = regex.compile(r"\s*\S+|\s+").findall
+# The same white space, spelt out for the faster standard library.
+BLANK = r"\t-\r\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+WORDS = re.compile(f"[{BLANK}]*[^{BLANK}]+|[{BLANK}]+").findall
 
 
 def composed(items: list, compose: Callable):
