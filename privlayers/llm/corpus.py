@@ -29,3 +29,24 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     path = new_run_root(spark, job)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+# A number of its own for every row: ids may be missing or repeated.
+ROW = "document row"
+
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``ROW``. Store it before rows are matched by it: in another plan, or
+    when a task runs again, the same row may get another number."""
+    return docs.withColumn(ROW, F.monotonically_increasing_id())
+
+
+def smallest_id(id_col: str = "id") -> Column:
+    """What has the smallest id for its minimum, a missing id only if there is no other; of
+    equal ids, the first row's."""
+    return F.struct(F.col(id_col).isNull().alias("missing"), F.col(id_col).alias("id"), F.col(ROW).alias("row"))
+
+
+def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """Stored, numbered ``docs`` without the rows whose numbers ``dropped`` holds."""
+    return docs.join(dropped.select(ROW), ROW, "left_anti").drop(ROW)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from privlayers.llm.corpus import SPACE_RUN, stored
+from privlayers.llm.corpus import ROW, SPACE_RUN, numbered, smallest_id, stored, without
 
 # Runs merged at once: each level settles this many bits of a run's number.
 LEVEL_BITS = 4
@@ -14,9 +14,8 @@ SPREAD = 8
 
 
 def merge_digest_runs(digests: DataFrame, partitions: int) -> DataFrame:
-    """Columns ``digest``, ``check``, ``keep_id`` (smallest ``id``) and
-    ``group_size`` for every distinct text of ``digests`` (``id``, ``digest``,
-    ``check``).
+    """Columns ``digest``, ``check``, ``keep`` (the least ``smallest_id``) and ``group_size``
+    for every distinct text of ``digests`` (``id``, the row's number, ``digest``, ``check``).
 
     Every partition starts with a run of its own digests; a run's number has
     four bits per level. At each level, the 16 runs whose numbers differ only in
@@ -34,31 +33,23 @@ def merge_digest_runs(digests: DataFrame, partitions: int) -> DataFrame:
         levels += 1
     ones = (1 << LEVEL_BITS) - 1
     run = F.spark_partition_id().bitwiseAND(F.lit((1 << LEVEL_BITS * levels) - 1))
-    runs = digests.select(run.alias("run"), "digest", "check", "id", F.lit(1).cast("long").alias("copies"))
+    runs = digests.select(run.alias("run"), "digest", "check", smallest_id().alias("keep"), F.lit(1).cast("long").alias("copies"))
     for level in range(levels):
         bits = ones << LEVEL_BITS * level
         owner = F.xxhash64("digest").bitwiseAND(F.lit(bits)).cast("int")
         runs = (
             runs.withColumn("run", F.col("run").bitwiseAND(F.lit(~bits)).bitwiseOR(owner))
             .groupBy("run", "digest", "check")
-            .agg(F.min(F.struct("id")).alias("least"), F.sum("copies").alias("copies"))
-            .select("run", "digest", "check", "least.id", "copies")
+            .agg(F.min("keep").alias("keep"), F.sum("copies").alias("copies"))
         )
-    return runs.select("digest", "check", F.col("id").alias("keep_id"), F.col("copies").alias("group_size"))
+    return runs.select("digest", "check", "keep", F.col("copies").alias("group_size"))
 
 
-def exact_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per document: its id, ``keep_id``, ``group_size``, ``kept`` and
-    ``text_sha256``.
-
-    Texts are equal when they are identical after each run of white space
-    becomes one space; null counts as empty. The smallest id of equal texts is
-    kept. Rows that repeat an id with the same text share one fate. If no row of
-    a group has an id, ``keep_id`` is null and all are kept. Other columns of
-    ``docs`` are ignored.
-    """
+def _groups(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """The rows of ``exact_duplicate_groups`` with the numbers of numbered ``docs``."""
     text = F.regexp_replace(F.coalesce(F.col(text_col), F.lit("")), SPACE_RUN, " ")
-    digests = docs.select(F.col(id_col).alias("id"), text.alias("text")).select(
+    digests = docs.select(ROW, F.col(id_col).alias("id"), text.alias("text")).select(
+        ROW,
         "id",
         F.unhex(F.sha2("text", 256)).alias("digest"),
         F.xxhash64("text", F.length("text")).alias("check"),
@@ -67,16 +58,28 @@ def exact_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: st
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     groups = merge_digest_runs(digests, partitions)
     return digests.join(groups, ["digest", "check"]).select(
+        ROW,
         F.col("id").alias(id_col),
-        "keep_id",
+        F.col("keep.id").alias("keep_id"),
         "group_size",
-        F.coalesce(F.col("id") == F.col("keep_id"), F.col("keep_id").isNull()).alias("kept"),
+        (F.col(ROW) == F.col("keep.row")).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"),
     )
 
 
+def exact_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row per document: its id, ``keep_id``, ``group_size``, ``kept`` and
+    ``text_sha256``.
+
+    Texts are equal when they are identical after each run of white space
+    becomes one space; null counts as empty. Of equal texts, one row is kept: that with the
+    smallest id, of several with this id the first, and one without an id only if all lack it.
+    Other columns of ``docs`` are ignored.
+    """
+    return _groups(numbered(docs), id_col, text_col).drop(ROW)
+
+
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without the rows that ``exact_duplicate_groups`` does not keep;
-    rows without an id stay."""
-    dropped = exact_duplicate_groups(docs, id_col, text_col).where(~F.col("kept")).select(id_col)
-    return docs.join(dropped.where(F.col(id_col).isNotNull()).distinct(), id_col, "left_anti")
+    """``docs`` without the rows that ``exact_duplicate_groups`` does not keep."""
+    docs = stored(numbered(docs), "documents")
+    return without(docs, _groups(docs, id_col, text_col).where(~F.col("kept")))

@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from privlayers.llm.corpus import count_words, stored
+from privlayers.llm.corpus import ROW, count_words, numbered, stored
 
 MAX_COPIES = 3
 SEED = 42
@@ -124,11 +124,20 @@ def mixed_copies(
     gets target 0, null is a source like any other. A target above its source's size
     takes whole copies of the source first; ``fit_budget`` then says how many more
     documents of each length to take, and those with the smallest seeded hash of
-    their id are taken. The choice depends only on the ids, sizes and the seed.
-    Documents without words are taken as often as whole copies are. Rows that repeat
-    an id count as documents of their own.
+    their id are taken, or of their text if they have none. The choice depends only on ids,
+    sizes, texts without an id and the seed. Documents without words are taken as often as
+    whole copies are. Rows that repeat an id count as documents of their own.
     """
-    sizes = docs.select(F.col(id_col).alias("id"), _key(source_col).alias("key"), count_words(F.col(text_col)).alias("size"))
+    return _copies(numbered(docs), weights, id_col, text_col, source_col, max_copies, seed).drop(ROW)
+
+
+def _copies(
+    docs: DataFrame, weights: DataFrame, id_col: str, text_col: str, source_col: str, max_copies: int, seed: int
+) -> DataFrame:
+    """The rows of ``mixed_copies`` with the numbers of numbered ``docs``."""
+    unnamed = F.when(F.col(id_col).isNull(), F.xxhash64(text_col))
+    draw = F.xxhash64(F.lit(seed), F.col(id_col), unnamed).alias("draw")
+    sizes = docs.select(ROW, draw, F.col(id_col).alias("id"), _key(source_col).alias("key"), count_words(F.col(text_col)).alias("size"))
     sizes = stored(sizes, "sizes")
     lengths = stored(sizes.groupBy("key", "size").agg(F.count("*").alias("n")), "lengths")
     weighted = weights.select(_key("source").alias("key"), F.col("weight").cast("double"))
@@ -148,13 +157,12 @@ def mixed_copies(
         plan, "key string, size long, n long, source_size long, target double, whole int, extra long"
     )
     chosen = stored(chosen, "mix")
-    draw = F.xxhash64(F.lit(seed), "id")
     parts = F.ceil(F.col("n") / RANKED_TOGETHER)
     rows = sizes.join(chosen, ["key", "size"], "left").withColumns(
-        {"draw": draw, "part": F.pmod(F.shiftrightunsigned(draw, 40), F.lit(1 << 24)) * parts / (1 << 24)}
+        {"part": F.pmod(F.shiftrightunsigned("draw", 40), F.lit(1 << 24)) * parts / (1 << 24)}
     )
     rows = rows.withColumn("part", F.coalesce(F.floor("part"), F.lit(0)))
-    ordered = Window.partitionBy("key", "size", "part").orderBy("draw", "id")
+    ordered = Window.partitionBy("key", "size", "part").orderBy("draw", "id", ROW)
     # Ranks run on from part to part: parts are ranges of the draw, low ones first.
     filled = rows.where(F.col("n") > RANKED_TOGETHER).groupBy("key", "size", "part").agg(F.count("*").alias("held"))
     so_far = Window.partitionBy("key", "size").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
@@ -163,6 +171,7 @@ def mixed_copies(
     rank = F.row_number().over(ordered) + F.coalesce("before", F.lit(0))
     copies = F.coalesce(F.col("whole") + (rank <= F.col("extra")).cast("int"), F.lit(0))
     return rows.withColumn("copies", copies).select(
+        ROW,
         F.col("id").alias(id_col),
         "size",
         F.coalesce("source_size", F.lit(0)).alias("source_size"),
@@ -172,9 +181,18 @@ def mixed_copies(
     )
 
 
-def mix_documents(docs: DataFrame, weights: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """``docs`` with every row as often as ``mixed_copies`` takes it; ids must be unique."""
-    counted = mixed_copies(docs, weights, id_col, **options).where("copies > 0")
-    times = counted.select(id_col, F.sequence(F.lit(1), "copies").alias("mix copies"))
-    repeated = docs.join(times, id_col).withColumn("mix copies", F.explode("mix copies"))
-    return repeated.select(*docs.columns)
+def mix_documents(
+    docs: DataFrame,
+    weights: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    source_col: str = "source",
+    max_copies: int = MAX_COPIES,
+    seed: int = SEED,
+) -> DataFrame:
+    """``docs`` with every row as often as ``mixed_copies`` takes it."""
+    docs = stored(numbered(docs), "documents")
+    counted = _copies(docs, weights, id_col, text_col, source_col, max_copies, seed).where("copies > 0")
+    times = counted.select(ROW, F.sequence(F.lit(1), "copies").alias("mix copies"))
+    repeated = docs.join(times, ROW).withColumn("mix copies", F.explode("mix copies"))
+    return repeated.drop(ROW, "mix copies")

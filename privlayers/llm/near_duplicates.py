@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from privlayers.llm.components import connected_components
-from privlayers.llm.corpus import stored
+from privlayers.llm.corpus import ROW, numbered, smallest_id, stored, without
 
 SHINGLE_WORDS = 4
 MAX_BITS = 4
@@ -42,15 +42,15 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(docs: DataFrame, id_col: str, text_col: str, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """Columns ``id`` and ``print`` (the fingerprint) for every row of ``docs``."""
+    """Columns ``id``, the row's number and ``print`` (the fingerprint) for numbered ``docs``."""
 
     def of_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             prints = [fingerprint(bytes(t or b""), shingle_words) for t in batch["text"]]
-            yield pd.DataFrame({"id": batch["id"], "print": pd.Series(prints, dtype="int64")})
+            yield pd.DataFrame({"id": batch["id"], ROW: batch[ROW], "print": pd.Series(prints, dtype="int64")})
 
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
-    return texts.mapInPandas(of_batch, f"id {texts.schema['id'].dataType.simpleString()}, print long")
+    texts = docs.select(F.col(id_col).alias("id"), ROW, F.col(text_col).cast("binary").alias("text"))
+    return texts.mapInPandas(of_batch, f"id {texts.schema['id'].dataType.simpleString()}, `{ROW}` long, print long")
 
 
 def _segments(max_bits: int) -> list[tuple[int, int]]:
@@ -101,6 +101,17 @@ def close_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame
     return a.join(b, same_variant & close).select(F.col("a.print").alias("a"), F.col("b.print").alias("b"))
 
 
+def _groups(docs: DataFrame, id_col: str, text_col: str, shingle_words: int, max_bits: int) -> DataFrame:
+    """Number, id, ``print`` and ``keep`` (the least ``smallest_id`` of its group) for numbered ``docs``."""
+    prints = stored(fingerprints(docs, id_col, text_col, shingle_words), "fingerprints")
+    classes = prints.groupBy("print").agg(F.min(smallest_id()).alias("first"))
+    links = close_fingerprints(classes.select("print"), max_bits)
+    roots = connected_components(links).withColumnRenamed("node", "print")
+    classes = classes.join(roots, "print", "left").withColumn("root", F.coalesce("root", "print"))
+    smallest = classes.groupBy("root").agg(F.min("first").alias("keep"))
+    return prints.join(classes.join(smallest, "root").select("print", "keep"), "print")
+
+
 def near_duplicate_groups(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -117,23 +128,20 @@ def near_duplicate_groups(
     an id each get a row. A null id is never a component's id unless the
     component has no other. Other columns of ``docs`` are ignored.
     """
-    prints = stored(fingerprints(docs, id_col, text_col, shingle_words), "fingerprints")
-    classes = prints.groupBy("print").agg(F.min("id").alias("first_id"))
-    links = close_fingerprints(classes.select("print"), max_bits)
-    roots = connected_components(links).withColumnRenamed("node", "print")
-    classes = classes.join(roots, "print", "left").withColumn("root", F.coalesce("root", "print"))
-    smallest = classes.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    members = classes.join(smallest, "root").select("print", "component_id")
-    return prints.join(members, "print").select(
-        F.col("id").alias(id_col),
-        F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"),
-        "component_id",
-    )
-
-
-def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
-    """``docs`` without the documents whose group has a smaller id; see
-    ``near_duplicate_groups`` for the groups and ``options``. Rows without an id stay."""
-    groups = near_duplicate_groups(docs, id_col, text_col, **options)
-    dropped = groups.where(F.col(id_col) != F.col("component_id")).select(id_col)
-    return docs.join(dropped, id_col, "left_anti")
+    groups = _groups(numbered(docs), id_col, text_col, shingle_words, max_bits)
+    shown = F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint")
+    return groups.select(F.col("id").alias(id_col), shown, F.col("keep.id").alias("component_id"))
+
+
+def drop_near_duplicates(
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    shingle_words: int = SHINGLE_WORDS,
+    max_bits: int = MAX_BITS,
+) -> DataFrame:
+    """``docs`` with one row of each group of ``near_duplicate_groups``: that with the smallest
+    id, of several with this id the first, and one without an id only if all lack it."""
+    docs = stored(numbered(docs), "documents")
+    groups = _groups(docs, id_col, text_col, shingle_words, max_bits)
+    return without(docs, groups.where(F.col(ROW) != F.col("keep.row")))

@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from privlayers.llm.corpus import stored
+from privlayers.llm.corpus import ROW, numbered, stored
 
 MIN_WORDS = 25
 WORD = re.compile(r"\S+")
@@ -210,12 +210,20 @@ def remove_repeated_passages(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = MIN_WORDS
 ) -> DataFrame:
     """``docs`` with the passages of ``repeated_passages`` cut out of the text, and
-    ``removed``: their original (start, length, kept_in), in order."""
-    spans = repeated_passages(docs, id_col, text_col, min_words).groupBy(id_col)
-    spans = spans.agg(F.sort_array(F.collect_list(F.struct("start", "length", "kept_in"))).alias("removed"))
+    ``removed``: their original (start, length, kept_in), in order.
+
+    Every row counts as a document of its own, also without an id or with another's; they rank
+    by their place in the table. ``kept_in`` is the id of the first row that keeps a part. A
+    column ``removed`` of ``docs`` is replaced."""
+    docs = stored(numbered(docs.drop("removed")), "documents")
+    spans = repeated_passages(docs, ROW, text_col, min_words)
+    keeping = docs.select(F.col(ROW).alias("kept_in"), F.col(id_col).alias("kept_id"))
+    spans = spans.join(keeping, "kept_in").groupBy(ROW)
+    span = F.struct("start", "length", F.col("kept_id").alias("kept_in"))
+    spans = spans.agg(F.sort_array(F.collect_list(span)).alias("removed"))
     text, end = F.col(text_col), F.length(text_col)
     starts = F.concat(F.array(F.lit(0)), F.transform("removed", lambda r: r.start + r.length))
     stops = F.concat(F.transform("removed", lambda r: r.start), F.array(end))
     pieces = F.zip_with(starts, stops, lambda a, b: F.substring(text, a + 1, b - a))
     cut = F.when(F.col("removed").isNull(), text).otherwise(F.array_join(pieces, ""))
-    return docs.join(spans, id_col, "left").withColumn(text_col, cut)
+    return docs.join(spans, ROW, "left").withColumn(text_col, cut).drop(ROW)
