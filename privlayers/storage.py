@@ -64,6 +64,17 @@ def folder_bytes(spark: SparkSession, path: str) -> int:
     return int(fs.getContentSummary(p).getLength())
 
 
+def file_bytes(spark: SparkSession, path: str) -> int:
+    """Size of one file."""
+    p, fs = _fs(spark, path)
+    return int(fs.getFileStatus(p).getLen())
+
+
+def byte_setting(spark: SparkSession, name: str) -> int:
+    """A Spark setting such as ``128m`` in bytes."""
+    return int(spark.sparkContext._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get(name)))
+
+
 # Folders that this process made; the library deletes no others.
 _made: set[str] = set()
 
