@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from privlayers import storage
 from privlayers.functions.cpf import format_cpf
 from privlayers.functions.synthetic import (
     EMAIL_DOMAINS, FIRST_NAMES, LAST_NAMES, digits, key_hash, pick,
@@ -49,6 +50,24 @@ def dense_index(df: DataFrame, key: str, buckets: int = _INDEX_BUCKETS) -> DataF
     )
 
 
+def assigned_numbers(df: DataFrame, key: str, path: str) -> DataFrame:
+    """Lasting numbers of the keys of ``df``, kept in the Parquet table ``path``: columns ``key``
+    and ``_idx``, for every key ever numbered.
+
+    Keys that are new get the next free numbers and are added; the others keep theirs, also
+    when keys disappear and return. Null keys have none. One writer at a time.
+    """
+    spark = df.sparkSession
+    start = 0
+    if storage.path_exists(spark, path):
+        known = spark.read.parquet(path)
+        start = known.agg(F.coalesce(F.max("_idx") + 1, F.lit(0))).first()[0]
+        df = df.select(key).join(known, key, "left_anti")
+    fresh = dense_index(df, key).withColumn("_idx", F.col("_idx") + F.lit(start).cast("long"))
+    fresh.write.mode("append").parquet(path)
+    return spark.read.schema(fresh.schema).parquet(path)
+
+
 def _names(seed: int, key: str):
     first = pick(seed, "first", key, FIRST_NAMES)
     last = pick(seed, "last", key, LAST_NAMES)
@@ -67,12 +86,15 @@ def synthetic_contacts(df: DataFrame, key: str, seed: int) -> DataFrame:
     return df.select("*", F.concat(first, F.lit(" "), last).alias("nome_completo"), phone.alias("telefone"))
 
 
-def synthetic_unique_ids(df: DataFrame, key: str, seed: int) -> DataFrame:
+def synthetic_unique_ids(df: DataFrame, key: str, seed: int, numbers: DataFrame | None = None) -> DataFrame:
     """Append ``cpf`` (ddd.ddd.ddd-dd, valid check digits, never all digits
     equal) and ``email_pessoal`` (lower-case ASCII at a reserved example
     domain), each distinct across keys and repeatable per key. More keys than
-    there are CPFs are an error."""
-    idx = dense_index(df, key)
+    there are CPFs are an error.
+
+    With ``numbers`` from ``assigned_numbers``, a key keeps its values when others are added
+    or removed; without, they hold for one set of keys."""
+    idx = dense_index(df, key) if numbers is None else numbers
     spent = F.raise_error(F.lit("more keys than distinct CPFs")).cast("long")
     idx = idx.withColumn("_idx", F.when(F.col("_idx") < _CPF_SPACE, F.col("_idx")).otherwise(spent))
     y = F.pmod(F.col("_idx") * F.lit(_CPF_MULTIPLIER) + F.lit(int(seed)), F.lit(_CPF_SPACE))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from privlayers import storage
 from privlayers.operators import tables
 from privlayers.operators.sampling import inject_nulls, sample_exact
-from privlayers.operators.synthetic import synthetic_contacts, synthetic_unique_ids
+from privlayers.operators.synthetic import assigned_numbers, synthetic_contacts, synthetic_unique_ids
 from privlayers.sources.csv import csv_scan, csv_sink
 from privlayers.sources.extracts import ERP_SCHEMA, read_extract
 
@@ -30,9 +30,11 @@ def synthetic_contacts_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def synthetic_unique_ids_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Churn key with a synthetic CPF and e-mail, distinct per customer."""
+    """Churn key with a synthetic CPF and e-mail, distinct per customer, by stored numbers
+    that customers keep when others join."""
     base = read_extract(spark, source_dir, "churn_base").select("customerID")
-    return synthetic_unique_ids(base, "customerID", SEED)
+    path = f"{storage.new_run_root(spark, 'synthetic_unique_ids')}/numbers"
+    return synthetic_unique_ids(base, "customerID", SEED, assigned_numbers(base, "customerID", path))
 
 
 def inject_nulls_job(spark: SparkSession, source_dir: str) -> DataFrame:
