@@ -1,13 +1,13 @@
-"""The silo join, with explicit handling of hot keys.
+"""The silo join, with explicit handling of hot keys, and the smallest shared keys.
 
 Both silos grow with the data, so neither side can be broadcast safely; the
 join shuffles on the key. One key may hold a large share of the rows (the
 generic walk-in account holds about a tenth of all billing rows), which would
-put that share into a single task. Keys whose row count exceeds a fixed share
-of a side are found first with a grouped count; at most ``2 * partitions``
-keys can pass that bar, so the list that reaches the driver is bounded. Their
-rows on the large side are spread over salt buckets and the matching rows of
-the other side are copied once per bucket; all other keys join normally.
+put that share into a single task. Keys that hold more than a fixed share
+of a side are found first with a sketch of its frequent keys, so no rows are
+shuffled by key before the join itself. Their rows on the large side are spread
+over salt buckets and the matching rows of the other side are copied once per
+bucket; all other keys join normally.
 """
 
 from __future__ import annotations
@@ -18,39 +18,41 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Most keys that a sketch of frequent keys can track.
+MAX_TRACKED = 1_000_000
+# Sketches merged before they meet in one task.
+SKETCH_GROUPS = 256
+# Rows read from each silo in turn by ``smallest_shared_keys``.
+PAGE_ROWS = (1_000, 10_000, 100_000)
+
 
 def _partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _hot_keys(sides: list[DataFrame], key: str, max_keys: int, min_rows: int) -> list[dict]:
-    tagged = None
-    for i, df in enumerate(sides):
-        part = df.select(F.lit(i).alias("_side"), F.col(key))
-        tagged = part if tagged is None else tagged.unionByName(part)
-    tagged = tagged.filter(F.col(key).isNotNull())
-    counts = tagged.groupBy("_side", key).count()
-    totals = counts.groupBy("_side").agg(F.sum("count").alias("_total"))
-    rows = (
-        counts.join(F.broadcast(totals), "_side")
-        .filter((F.col("count") > F.lit(min_rows)) & (F.col("count") * F.lit(max_keys) > F.col("_total")))
-        .select("_side", key, "count", "_total")
-        .collect()
-    )
-    hot = [{} for _ in sides]
-    for side, k, n, total in rows:
-        hot[side][k] = (n, total)
-    return hot
-
-
 def hot_keys_both(left: DataFrame, right: DataFrame, key: str, max_keys: int, min_rows: int = 1):
     """Hot keys of each side: non-null keys holding more than 1/``max_keys``
     of that side's non-null rows (and more than ``min_rows``), mapped to
-    (rows, side total). At most ``max_keys`` keys per side can qualify, which
-    bounds what is collected. One query: the per-key counts are shuffled once
-    and feed both the side totals (one row per side, broadcast) and the filter."""
-    hot_l, hot_r = _hot_keys([left, right], key, max_keys, min_rows)
-    return hot_l, hot_r
+    (estimated rows, side total). At most ``max_keys`` keys per side are
+    collected. Counts are estimates, so a key close to the share may be listed or not.
+
+    Each task sends one sketch of bounded size; groups of them are merged before
+    they meet in one task per side."""
+    tracked = min(MAX_TRACKED, max(1_000, 16 * max_keys))
+    keys = [df.select(F.lit(i).alias("side"), F.col(key).alias("_k")) for i, df in enumerate((left, right))]
+    parts = (
+        keys[0].unionByName(keys[1]).where("_k is not null")
+        .groupBy("side", (F.spark_partition_id() % SKETCH_GROUPS).alias("_g"))
+        .agg(F.expr(f"approx_top_k_accumulate(_k, {tracked})").alias("_sketch"), F.count(F.lit(1)).alias("_n"))
+    )
+    merged = parts.groupBy("side").agg(
+        F.expr(f"approx_top_k_combine(_sketch, {tracked})").alias("_sketch"), F.sum("_n").alias("total")
+    )
+    top = F.expr(f"approx_top_k_estimate(_sketch, {min(max_keys, tracked)})")
+    hot: list[dict] = [{}, {}]
+    for side, total, found in merged.select("side", "total", top).collect():
+        hot[side] = {k: (n, total) for k, n in found if n > min_rows and n * max_keys > total}
+    return hot[0], hot[1]
 
 
 def salt_buckets(hot: Mapping[str, tuple[int, int]], partitions: int) -> dict[str, int]:
@@ -97,3 +99,35 @@ def silo_join(
         return side.withColumn("_salt", F.explode(salts))
 
     return salted(left, hot_l).join(salted(right, hot_r), [key, "_salt"], "inner").select(*select)
+
+
+def smallest_shared_keys(left: DataFrame, right: DataFrame, key: str, n: int) -> list:
+    """The ``n`` smallest non-null keys that both sides hold, ascending; all of them if fewer.
+
+    Reads the smallest rows of each side in growing pages until ``n`` keys match; a page
+    is a top-n sort, for which each task sends its smallest rows only. Should the pages
+    hold too few matches, the keys beyond them are joined.
+    """
+    sides = [df.select(F.col(key).alias("_k")).where("_k is not null") for df in (left, right)]
+    seen: list[set] = [set(), set()]
+    last: list = [None, None]  # every key up to this one has been seen
+    done = [False, False]
+    for size in PAGE_ROWS:
+        for i, side in enumerate(sides):
+            if done[i]:
+                continue
+            rest = side if last[i] is None else side.where(F.col("_k") > F.lit(last[i]))
+            page = [r[0] for r in rest.orderBy("_k").limit(size).collect()]
+            seen[i].update(page)
+            done[i] = len(page) < size
+            last[i] = page[-1] if page else last[i]
+        # Beyond the nearer end, one side may hold keys that were not read yet.
+        ends = [end for end, all_read in zip(last, done) if not all_read]
+        shared = sorted(k for k in seen[0] & seen[1] if not ends or k <= min(ends))
+        if len(shared) >= n or not ends or all(done):
+            return shared[:n]
+        if any(all_read and (end is None or end <= min(ends)) for end, all_read in zip(last, done)):
+            return shared[:n]  # one side has no further keys
+    further = [side.where(F.col("_k") > F.lit(min(ends))).distinct() for side in sides]
+    rest = further[0].join(further[1], "_k").orderBy("_k").limit(n - len(shared))
+    return shared + [r[0] for r in rest.collect()]

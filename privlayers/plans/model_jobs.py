@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from privlayers import storage
+from privlayers.operators.features import OneHotEncoder
 from privlayers.operators.model import customer_examples, held_out, score_customers, train_churn_model
 from privlayers.plans import layers
 from privlayers.functions.privacy import job_salt
@@ -29,3 +31,35 @@ def churn_score_model_job(spark: SparkSession, source_dir: str, salt: str | None
     path = f"{storage.new_run_root(spark, 'churn_score_model')}/model"
     model.write().save(path)
     return score_customers(PipelineModel.load(path), examples.filter(held_out()))
+
+
+ENCODED = ("InternetService", "TechSupport", "Contract")
+
+
+def encoded_new_extracts_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """CRM rows of the latest extraction month, encoded with the categories of the months before.
+
+    The encoder is learnt from the earlier rows, stored, and loaded again for the new
+    ones, as a monthly scoring job does: a category that appears only now adds no column,
+    and one that is missing now keeps its column."""
+    crm = read_extract(spark, source_dir, "crm_customers")
+    latest = crm.agg(F.date_trunc("month", F.max("extracted_at"))).collect()[0][0]
+    path = f"{storage.new_run_root(spark, 'encoded_new_extracts')}/categories"
+    OneHotEncoder.fit(crm.where(F.col("extracted_at") < F.lit(latest)), ENCODED).save(spark, path)
+    new = crm.where(F.col("extracted_at") >= F.lit(latest)).select("customer_id", "extracted_at", *ENCODED)
+    return OneHotEncoder.load(spark, path).transform(new)
+
+
+_SLUG = "regexp_replace(regexp_replace(lower({}), '[^0-9a-z]+', '_', 'g'), '^_|_$', '', 'g')"
+ENCODED_NEW_EXTRACTS_SQL = f"""
+SELECT customer_id, extracted_at, InternetService, TechSupport, Contract, {", ".join(
+    f"coalesce({_SLUG.format(column)} = '{name}', false)::INT AS {column.lower()}_{name}"
+    for column, names in (
+        ("InternetService", ("dsl", "fiber", "no")),
+        ("TechSupport", ("no", "yes")),
+        ("Contract", ("monthly", "one_year", "two_year")),
+    )
+    for name in names
+)}
+FROM crm_customers WHERE extracted_at >= (SELECT date_trunc('month', max(extracted_at)) FROM crm_customers)
+"""

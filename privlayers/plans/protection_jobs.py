@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from privlayers import storage
 from privlayers.functions.privacy import job_salt, mask_email, mask_phone, salted_hash
 from privlayers.operators.audit import audit_preview, linkability, privacy_audit
+from privlayers.operators.joins import smallest_shared_keys
 from privlayers.operators.tables import drop_incomplete
 from privlayers.plans import layers
 from privlayers.plans.policy import CHURN_FEATURES, CHURN_ONE_HOT, CHURN_POLICY, FeatureSpec
@@ -249,8 +250,7 @@ def audit_preview_job(spark: SparkSession, source_dir: str, salt: str | None = N
     They belong to the three smallest keys that both silos hold, so Silver is built for these only."""
     salt = job_salt(salt)
     crm, erp = _crm(spark, source_dir), drop_incomplete(_erp(spark, source_dir), CHURN_POLICY.required)
-    shared = crm.select("customer_id").distinct().join(erp.select("customer_id").distinct(), "customer_id")
-    first = [r.customer_id for r in shared.orderBy("customer_id").limit(3).collect()]
+    first = smallest_shared_keys(crm, erp, "customer_id", 3)
     crm, erp = (silo.where(F.col("customer_id").isin(first)) for silo in (crm, erp))
     silver = layers.silver_protect(crm, erp, salt)
     return audit_preview(silver, "customer_id", ["cpf_anonimizado", "email_mascarado", "telefone_mascarado"], 3)
