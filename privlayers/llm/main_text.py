@@ -13,11 +13,19 @@ from pyspark.sql import functions as F
 
 # Elements that never have content, and those whose text is never shown as text.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-HIDDEN = frozenset("script style noscript template head title svg math iframe object textarea select button".split())
-# Elements that don't start a block of their own.
-INLINE = frozenset(
-    "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong"
-    " sub sup time tt u var wbr".split()
+HIDDEN = frozenset(
+    "script style noscript template head title svg iframe object textarea select button annotation annotation-xml".split()
+)
+# What a page's head can hold; anything else ends it, as its end tag may be left out.
+IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
+# Elements that don't start a block of their own: parts of a sentence, formulas, and what is hidden within one.
+FORMULA = frozenset(
+    "math maction menclose merror mfenced mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms"
+    " mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover none semantics".split()
+)
+INLINE = FORMULA | (HIDDEN - {"head", "title"}) | frozenset(
+    "a abbr b bdi bdo big br cite code data del dfn em font i img input ins kbd label link mark meta q s samp small span"
+    " strike strong sub sup time tt u var wbr".split()
 )
 # An opening tag ends these open elements first.
 CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
@@ -53,7 +61,7 @@ class _Blocks(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, int, int]] = [("", 0, 0)]  # name, number, evidence
+        self.open: list[tuple[str, int, int, bool]] = [("", 0, 0, False)]  # name, number, evidence, leads elsewhere
         self.made = 0
         self.hidden = self.links = 0
         self.blocks: list[list] = []
@@ -90,13 +98,19 @@ class _Blocks(HTMLParser):
         return named if named and -NAMED < above <= 0 else above
 
     def _close(self, at: int) -> None:
-        for name, _, _ in self.open[at:]:
+        for name, _, _, leads in self.open[at:]:
             self.hidden -= name in HIDDEN
-            self.links -= name == "a"
+            self.links -= leads
             self.fresh |= name not in INLINE
         del self.open[at:]
 
+    def _end_head(self) -> None:
+        if self.open[-1][0] == "head":
+            self._close(len(self.open) - 1)
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if tag not in IN_HEAD:
+            self._end_head()
         ends = CLOSES.get(tag, ("p",) if tag in CLOSES_P else ())
         for at in range(len(self.open) - 1, 0, -1):
             if self.open[at][0] in ends:
@@ -111,9 +125,10 @@ class _Blocks(HTMLParser):
             self.blocks[-1][0].append(" ")
         if tag not in VOID:
             self.made += 1
-            self.open.append((tag, self.made, self._evidence(tag, attrs)))
+            leads = tag == "a" and any(name == "href" for name, _ in attrs)  # others only name a place
+            self.open.append((tag, self.made, self._evidence(tag, attrs), leads))
             self.hidden += tag in HIDDEN
-            self.links += tag == "a"
+            self.links += leads
 
     def handle_endtag(self, tag: str) -> None:
         for at in range(len(self.open) - 1, 0, -1):
@@ -122,12 +137,14 @@ class _Blocks(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
+        if not data.isspace():
+            self._end_head()
         if self.hidden:
             return
         if self.fresh:
             if data.isspace():
                 return
-            parent = next(n for name, n, _ in reversed(self.open) if name not in INLINE and name != "p")
+            parent = next(n for name, n, _, _ in reversed(self.open) if name not in INLINE and name != "p")
             self.blocks.append([[], 0, parent, self.open[-1][2]])
             self.fresh = False
         self.blocks[-1][0].append(data)
@@ -213,13 +230,15 @@ def main_text(html: str | None) -> str:
     """The main text of a page, a line for each block; empty if it has none.
 
     Elements speak for content or boilerplate. Their names do too, but can be outweighed
-    by the text: long blocks with few links count as content. Neighbouring blocks and those of one
-    parent tend to the same label."""
+    by the text: long blocks with few links count as content. Short ones do only on pages without
+    any other content. Neighbouring blocks and those of one parent tend to the same label."""
     blocks = page_blocks(html or "")
     gain, edges, last = [], [], {}
+    speaks = lambda text, linked, _, evidence: evidence > 0 or evidence == 0 and linked < 0.5 and text.count(" ") >= 9
+    short = -1 if any(speaks(*block) for block in blocks) else LIKELY
     for i, (text, linked, parent, evidence) in enumerate(blocks):
         spaces = text.count(" ")
-        looks = -LIKELY if linked >= 0.5 else 2 * LIKELY if spaces >= 39 else LIKELY if spaces >= 9 else -1
+        looks = -LIKELY if linked >= 0.5 else 2 * LIKELY if spaces >= 39 else LIKELY if spaces >= 9 else short
         gain.append(evidence if abs(evidence) == CERTAIN else evidence + looks)
         if i:
             edges.append((i - 1, i, NEXT_TO))

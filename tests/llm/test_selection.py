@@ -117,6 +117,30 @@ def test_every_license_rule_holds_on_its_own_sentences(spark):
         license_findings(docs(spark, texts), sentences=("One part: another part.",), rules=(("X", (0,)),))
 
 
+def test_notices_as_they_stand_in_files(spark):
+    gnu = """/*
+ * This {what} is free software{mark} you can redistribute it and/or modify
+ * it under the terms of the GNU {kind} General Public License as published by
+ * the Free Software Foundation{comma} either version {version} of the License, or
+ * (at your option) any later version.
+ */"""
+    notices = [
+        ("// SPDX-License-Identifier: Apache-2.0\nimport x;", "Apache-2.0"),
+        ("/* SPDX-License-Identifier: GPL-2.0-only */", "GPL-2.0-only"),
+        ("Some words. SPDX-License-Identifier: MIT", "MIT"),
+        ("# This Source Code Form is subject to the terms of the Mozilla Public\n# License, v. 2.0. If a copy of the MPL was not"
+         " distributed with this\n# file, You can obtain one at http://mozilla.org/MPL/2.0/.", "MPL-2.0"),
+        (gnu.format(what="program", mark=":", kind="Affero", comma=",", version="3"), "AGPL-3.0-or-later"),
+        (gnu.format(what="library", mark=":", kind="Lesser", comma=",", version="3"), "LGPL-3.0-or-later"),
+        (gnu.format(what="library", mark=";", kind="Lesser", comma=";", version="2.1"), "LGPL-2.1-or-later"),
+        ("Distributed under the MIT license.", "MIT"),
+        ("This project is licensed under the BSD 3-Clause License - see the LICENSE file for details.", "BSD-3-Clause"),
+    ]
+    others = ["The MIT License is short.", "SPDX-License-Identifier: see below", "A licensed shop under the bridge."]
+    got = license_findings(docs(spark, [t for t, _ in notices] + others)).collect()
+    assert sorted((r.doc_id, r.license) for r in got) == list(enumerate(name for _, name in notices))
+
+
 def test_minimum_cut_matches_all_labellings():
     for _ in range(100):
         n = RANDOM.randint(1, 7)
@@ -155,3 +179,14 @@ def test_main_text_inside_wrappers_with_boilerplate_names():
         assert main_text(f"<body>{menu}{page}{end}") == kept, page
     comment = "<div id='comments'><article>" + "words of a reader " * 5 + "</article></div>"
     assert main_text(f"<main>{text}{comment}</main>") == kept
+
+
+def test_main_text_of_pages_that_leave_tags_out():
+    story = "plain words of a story " * 4
+    menu = "<nav><a href=x>Home</a></nav>"
+    assert main_text(f"<html><head><title>T</title><meta charset=utf-8><p>{story}<p>Short.") == story.strip() + "\nShort."
+    assert main_text(f"<head><title>T</title>{story}") == story.strip()
+    assert main_text(f"<body>{menu}<a name=top><p>{story}<p>{story}") == "\n".join([story.strip()] * 2)
+    formula = "<math><msup><mi>x</mi><mn>2</mn></msup><annotation>x^2</annotation></math>"
+    assert main_text(f"<article><p>So {formula} is<script>1</script> even.</article>") == "So x2 is even."
+    assert main_text(f"<body>{menu}<h1>Note</h1><p>We moved.<p>Call us.<footer>Owner</footer>") == "Note\nWe moved.\nCall us."
