@@ -48,8 +48,10 @@ def exact_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def quality_rules(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Counts of every document and whether it passes the quality rules."""
-    return quality_verdicts(read_table(spark, source_dir, "documents"))
+    """Counts of every document and whether it passes the quality rules. Documents labelled
+    good and not toxic are the standard that the others are compared with."""
+    vetted = read_table(spark, source_dir, "labels").where("quality = 1 and toxic = 0")
+    return quality_verdicts(read_table(spark, source_dir, "documents"), vetted)
 
 
 def shared_passages(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -26,9 +26,11 @@ COMMON_WORDS = (
 )
 
 # Largest mean of the two Jensen-Shannon distances (0 to 1) from a language reference.
-MAX_DISTANCE = 0.19
+MAX_DISTANCE = 0.2
 # Shorter documents have histograms too coarse to judge by.
 MIN_WORDS_TO_COMPARE = 50
+# Documents that a language needs for a reference of its own, and the most references kept.
+MIN_REFERENCE_DOCUMENTS, MAX_REFERENCES = 10, 200
 
 
 def _repeated_window_words(w: Column) -> Column:
@@ -103,10 +105,16 @@ def _shares(d: DataFrame) -> DataFrame:
 
 def language_references(shares: DataFrame) -> DataFrame:
     """Mean histograms per language over the documents of ``shares`` that pass the
-    base rules: one row per language, with ``characters`` and ``vocabulary``."""
+    base rules: one row per language, with ``characters`` and ``vocabulary``.
+
+    Languages with fewer than ``MIN_REFERENCE_DOCUMENTS`` have none, and only the
+    ``MAX_REFERENCES`` largest are kept, so that wrong labels make no references."""
     mean = lambda name, n: F.array(*[F.avg(F.col(name)[i]) for i in range(n)]).alias(name)
     fair = shares.where("not base_failed and lang is not null")
-    return fair.groupBy("lang").agg(mean("characters", 5), mean("vocabulary", len(COMMON_WORDS) + 1))
+    means = fair.groupBy("lang").agg(
+        F.count(F.lit(1)).alias("documents"), mean("characters", 5), mean("vocabulary", len(COMMON_WORDS) + 1)
+    )
+    return means.where(F.col("documents") >= MIN_REFERENCE_DOCUMENTS).orderBy(F.desc("documents"), "lang").limit(MAX_REFERENCES)
 
 
 def jensen_shannon(p: Column, q: Column) -> Column:
@@ -118,6 +126,7 @@ def jensen_shannon(p: Column, q: Column) -> Column:
 
 def quality_verdicts(
     docs: DataFrame,
+    vetted: DataFrame | None = None,
     id_col: str = "doc_id",
     text_col: str = "text",
     lang_col: str = "lang",
@@ -132,15 +141,20 @@ def quality_verdicts(
     nearest reference if its language has none; it is dropped if the mean of both
     distances is over ``max_distance``. Documents under ``min_words_to_compare`` words are not compared.
 
-    References are means over all documents that pass the base rules. Null texts
+    References are means over the documents whose ids ``vetted`` lists (all documents,
+    if it is not given) and that pass the base rules. With vetted documents, junk can't
+    become the standard, however much of it there is. Null texts
     count as empty and fail the base rules. Without any reference, nothing is
     compared. Other columns of ``docs`` are ignored.
     """
     counts = _document_counts(docs, id_col, text_col, lang_col)
     repeated = F.col("n_repeat_words") * 100 > F.col("n_words") * MAX_REPEATED_PERCENT
     shares = stored(_shares(counts.withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | repeated)), "quality")
-    # One row per language: the array holds as many entries as there are languages.
-    references = language_references(shares).agg(
+    standard = shares
+    if vetted is not None:
+        standard = shares.join(vetted.select(F.col(id_col).alias("id")), "id", "left_semi")
+    # One row with at most MAX_REFERENCES entries.
+    references = language_references(standard).agg(
         F.collect_list(F.struct("lang", "characters", "vocabulary")).alias("references")
     )
     own = F.filter("references", lambda r: r.lang == F.col("lang"))

@@ -7,6 +7,7 @@ from itertools import product
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from privlayers.llm.cotraining import fit_quality_model, with_quality
 from privlayers.llm.licenses import RULES, SENTENCES, license_findings
@@ -50,6 +51,16 @@ def test_quality_rules(spark):
     assert quality_verdicts(docs(spark, texts).where("false")).count() == 0
 
 
+def test_junk_does_not_become_the_standard(spark):
+    good = [prose(200) for _ in range(30)]
+    junk = [" ".join(f"{w.upper()}{i}|" for i, w in enumerate(prose(100).split())) for _ in range(300)]
+    table = docs(spark, good + junk).unionByName(docs(spark, junk[:1], lang="xx").withColumn("doc_id", F.lit(900).cast("long")))
+    table = table.unionByName(docs(spark, good[:1], lang="yy").withColumn("doc_id", F.lit(901).cast("long")))
+    vetted = spark.createDataFrame([(i,) for i in [*range(15), *range(15), None]], "doc_id long")
+    kept = quality_verdicts(table, vetted).where("kept").collect()
+    assert sorted(r.doc_id for r in kept) == [*range(30), 901]
+
+
 def test_classifier_on_held_out_documents(spark):
     good = [prose(120) for _ in range(150)]
     bad = [" ".join(w + "###" for w in prose(120).split()) for _ in range(150)]
