@@ -6,7 +6,7 @@ many tasks, so a key that holds a large share of the rows never lands whole in o
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -52,6 +52,41 @@ def latest_known(
     return found.where(F.col("_best").isNotNull()).select("_row.*", fact.alias("fact"))
 
 
+def known_totals(rows: DataFrame, facts: DataFrame, key: str, at: str, known_from: str, totals: Mapping[str, str]) -> DataFrame:
+    """Each of ``rows`` with totals over the ``facts`` of its key that were known at its time ``at``.
+
+    ``totals`` maps columns of ``facts`` to ``sum``, ``min`` or ``max``; a sum without facts is 0,
+    the others are null. Rows with a null key are left out, and so are facts without a key or ``known_from``.
+
+    Facts are added up per key and moment, sorted with the rows, and totalled within each
+    partition; what a key had before the partition is carried over, as in ``latest_known``.
+    """
+    spark = rows.sparkSession
+    combine = {"sum": F.sum, "min": F.min, "max": F.max}
+    merge = {"sum": lambda a, b: F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0)), "min": F.least, "max": F.greatest}
+    known = facts.where(F.col(key).isNotNull() & F.col(known_from).isNotNull())
+    known = known.groupBy(F.col(key).alias("_k"), F.col(known_from).alias("_at"))
+    known = known.agg(*[combine[how](c).alias(c) for c, how in totals.items()])
+    asked = rows.where(F.col(key).isNotNull()).select(
+        F.col(key).alias("_k"), F.col(at).alias("_at"), F.struct(*[F.col(f"`{c}`") for c in rows.columns]).alias("_row")
+    )
+    both = known.unionByName(asked, allowMissingColumns=True).withColumn("_asks", F.col("_row").isNotNull())
+    order = ["_k", "_at", "_asks", F.xxhash64("_row")]
+    both = both.repartitionByRange(int(spark.conf.get("spark.sql.shuffle.partitions")), *order)
+    storage.ensure_checkpoint_dir(spark)
+    both = both.withColumn("_part", F.spark_partition_id()).checkpoint()
+
+    own = Window.partitionBy("_part", "_k").orderBy("_at", "_asks").rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy("_k").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    carried = both.groupBy("_k", "_part").agg(*[combine[how](c).alias(c) for c, how in totals.items()])
+    carried = carried.select("_k", "_part", F.count(F.lit(1)).over(earlier).alias("_before"), *[
+        combine[how](c).over(earlier).alias(f"_carried_{c}") for c, how in totals.items()
+    ]).where("_before > 0")
+    found = both.select("_k", "_part", "_asks", "_row", *[combine[how](c).over(own).alias(c) for c, how in totals.items()])
+    found = found.where("_asks").join(F.broadcast(carried), ["_k", "_part"], "left")
+    return found.select("_row.*", *[merge[how](F.col(c), F.col(f"_carried_{c}")).alias(c) for c, how in totals.items()])
+
+
 def unchanged_periods(states: DataFrame, key: str, time: str) -> DataFrame:
     """Periods in which a key's values stay the same: the key, ``valid_from``, ``valid_to``
     (the start of its next period, null for the last) and the values.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -78,10 +78,18 @@ def erase_keys(tables: Mapping[str, SnapshotTable], requests: DataFrame, key: st
     for name, table in tables.items():
         if removed[name]:
             table.write(table.read().join(keys, key, "left_anti"))
-        holding = table.all_versions([key]).join(keys, key, "left_semi").select("data_dir").distinct()
+    remove_versions_with(tables.values(), keys, key)
+    return report
+
+
+def remove_versions_with(tables: Iterable[SnapshotTable], values: DataFrame, column: str) -> None:
+    """Remove all versions with a row whose ``column`` is among ``values``, and their data. The
+    current version must hold none. ``SnapshotError`` names folders that another process wrote."""
+    left = []
+    for table in tables:
+        holding = table.all_versions([column]).join(values, column, "left_semi").select("data_dir").distinct()
         found = {r.data_dir for r in holding.collect()}
         table.remove([x.version for x in table.loads() if x.data_dir.rsplit("/", 1)[-1] in found])
-    left = [folder for table in tables.values() for folder in table.unused_data()]
+        left += table.unused_data()
     if left:
-        raise SnapshotError(f"erased rows may remain in folders that another process wrote; delete them: {left}")
-    return report
+        raise SnapshotError(f"removed rows may remain in folders that another process wrote; delete them: {left}")

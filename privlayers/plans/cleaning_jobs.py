@@ -164,13 +164,14 @@ def cpf_validate_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return cpf_validate(read_extract(spark, source_dir, "erp_billing"))
 
 
-def _cpf_digits_sql(c: str) -> str:
+def cpf_digits_sql(c: str) -> str:
+    """DuckDB expression equal to ``cpf_digits`` on column ``c``."""
     return f"(CASE WHEN regexp_full_match(translate({c}, '.- ', ''), '[0-9]{{11}}') THEN translate({c}, '.- ', '') END)"
 
 
 def cpf_valid_sql(c: str) -> str:
     """DuckDB expression equal to ``cpf_valid`` on column ``c``."""
-    d = _cpf_digits_sql(c)
+    d = cpf_digits_sql(c)
     dig = [f"CAST(substr({d}, {i}, 1) AS INTEGER)" for i in range(1, 12)]
     c1 = "((" + " + ".join(f"{dig[i]} * {10 - i}" for i in range(9)) + ") * 10 % 11 % 10)"
     c2 = "((" + " + ".join(f"{dig[i]} * {11 - i}" for i in range(10)) + ") * 10 % 11 % 10)"
@@ -181,7 +182,7 @@ def cpf_valid_sql(c: str) -> str:
 
 
 CPF_CHECK_SQL = f"""
-SELECT customer_id, cpf, {_cpf_digits_sql('cpf')} AS cpf_digits, {cpf_valid_sql('cpf')} AS cpf_valid
+SELECT customer_id, cpf, {cpf_digits_sql('cpf')} AS cpf_digits, {cpf_valid_sql('cpf')} AS cpf_valid
 FROM erp_billing
 """
 
@@ -197,11 +198,18 @@ def pii_shape_quarantine_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 _WS = r"[^@\s\x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{0000}-\x{001F}\x{007F}-\x{009F}]"
+
+
+def email_ok_sql(c: str) -> str:
+    """DuckDB expression equal to ``email_ok`` on column ``c``."""
+    return rf"regexp_full_match({c}, '{_WS}+@{_WS}+\.{_WS}+', 's')"
+
+
 PII_SHAPE_SQL = rf"""
 SELECT customer_id, extracted_at, email_ok, phone_ok,
        coalesce(NOT email_ok, false) OR coalesce(NOT phone_ok, false) AS quarantined
 FROM (SELECT customer_id, extracted_at,
-        regexp_full_match(email_pessoal, '{_WS}+@{_WS}+\.{_WS}+', 's') AS email_ok,
+        {email_ok_sql('email_pessoal')} AS email_ok,
         regexp_full_match(telefone, '[0-9 +()\-]*[0-9]', 's')
           AND length(regexp_replace(telefone, '[^0-9]', '', 'g')) BETWEEN 10 AND 13 AS phone_ok
       FROM crm_customers)

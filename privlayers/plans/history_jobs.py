@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from privlayers import storage
 from privlayers.functions.privacy import job_salt, mask_email, mask_phone
+from privlayers.operators.joins import silo_join
 from privlayers.operators.history import latest_known, unchanged_periods
 from privlayers.operators.release import k_anonymous
 from privlayers.operators.retention import erase_keys
@@ -18,9 +19,10 @@ from privlayers.operators.tables import drop_incomplete, newest_row
 from privlayers.plans import layers
 from privlayers.plans.current import ERP_ORDER, latest_billing, latest_crm
 from privlayers.plans.policy import CHURN_POLICY
-from privlayers.plans.protection_jobs import CURRENT_SILVER_SQL, PROTECTED_SILVER_SQL, amount_sql
+from privlayers.plans.protection_jobs import CURRENT_SILVER_SQL, GOLD_FEATURES_SQL, PROTECTED_SILVER_SQL, amount_sql
 from privlayers.sources.extracts import read_extract
 from privlayers.sources.keyed import KeyedTable
+from privlayers.sources.surrogates import SurrogateKeys
 
 TRAITS = ("SeniorCitizen", "is_female", "has_partner", "has_dependents", "Contract", "tenure")
 SUPPRESSION_ORDER = ("tenure", "Contract", "has_dependents", "has_partner", "is_female", "SeniorCitizen")
@@ -180,3 +182,31 @@ FROM (SELECT customer_id, min(requested_at) AS first_requested_at FROM deletion_
       WHERE customer_id IS NOT NULL GROUP BY customer_id) r
 LEFT JOIN crm USING (customer_id) LEFT JOIN erp USING (customer_id) LEFT JOIN silver USING (customer_id)
 """
+
+
+def gold_surrogate_keys_job(spark: SparkSession, source_dir: str, salt: str | None = None) -> DataFrame:
+    """Gold with a lasting number in place of the customer key. The table of numbers is stored
+    apart, and the customers of the latest month join it after the others have theirs."""
+    salt, root = job_salt(salt), storage.new_run_root(spark, "gold_surrogate_keys")
+    crm, erp = (read_extract(spark, source_dir, name) for name in ("crm_customers", "erp_billing"))
+    seen = crm.select("customer_id", "extracted_at").union(erp.select("customer_id", "extracted_at"))
+    seen = seen.where("customer_id is not null").groupBy("customer_id").agg(F.min("extracted_at").alias("since"))
+    latest = seen.agg(F.date_trunc("month", F.max("since"))).first()[0]
+    numbers = SurrogateKeys(spark, f"{root}/keys/customers", "customer_id")
+    numbers.add(seen.where(F.col("since") < F.lit(latest)), "since", salt)
+    keys = numbers.add(seen, "since", salt)
+    gold = layers.layer_table(spark, root, layers.GOLD, layers.GOLD_TABLE)
+    gold.write(layers.gold_features(layers.silver_protect(crm, erp, salt)))
+    released = layers.layer_table(spark, root, layers.GOLD, "features_released")
+    rows = silo_join(gold.read(), keys, "customer_id")
+    released.write(rows.select("customer_key", *[c for c in gold.read().columns if c != "customer_id"]))
+    return released.read()
+
+
+SURROGATE_GOLD_SQL = f"""
+WITH seen AS (SELECT customer_id, min(extracted_at) AS since FROM
+  (SELECT customer_id, extracted_at FROM crm_customers UNION ALL SELECT customer_id, extracted_at FROM erp_billing)
+  WHERE customer_id IS NOT NULL GROUP BY customer_id),
+keys AS (SELECT customer_id, row_number() OVER (ORDER BY date_trunc('month', since), sha256(customer_id || 'fixture-salt')) AS customer_key FROM seen)
+SELECT customer_key, g.* EXCLUDE (customer_id) FROM ({GOLD_FEATURES_SQL}) g JOIN keys USING (customer_id)
+"""

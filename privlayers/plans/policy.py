@@ -80,6 +80,9 @@ CHURN_FEATURES = FeatureSpec(
     drop=("Churn", "gender", "Partner", "Dependents", "PaperlessBilling", "MonthlyCharges", "TotalCharges"),
 )
 
+# The walk-in account: one key for the purchases of many people.
+WALK_IN_KEY = "00000-FINAL"
+
 # Documented category values of the churn extracts.
 DOCUMENTED_VALUES = {
     "gender": ("Female", "Male"),
