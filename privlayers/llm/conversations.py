@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from privlayers.llm.corpus import WORD, stored
+from privlayers.llm.corpus import WORD
+from privlayers.storage import stored
 
 # Messages whose edits are derived together; longer conversations are cut and put together.
 CHUNK = 1000

@@ -1,12 +1,10 @@
-"""Helpers shared by the text operators: words, and tables kept between steps."""
+"""Helpers shared by the text operators: words, and rows with numbers of their own."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from privlayers.storage import new_run_root
-
 # White space is the ASCII space and the control characters tab to carriage return.
 SPACE_RUN = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]+"
@@ -22,15 +20,6 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), SPACE_RUN), "")
 
 
-def stored(df: DataFrame, job: str) -> DataFrame:
-    """``df`` written once as Parquet in the shared checkpoint folder and read
-    back, so that later steps neither recompute it nor depend on one executor."""
-    spark: SparkSession = df.sparkSession
-    path = new_run_root(spark, job)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 # A number of its own for every row: ids may be missing or repeated.
 ROW = "document row"
 

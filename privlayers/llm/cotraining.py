@@ -8,12 +8,15 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import xxhash
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Most labelled and unlabelled documents that the classifier is fitted on.
-MAX_LABELLED = 10_000
-MAX_UNLABELLED = 10_000
+from privlayers.storage import stored
+
+
+VIEWS = ("text", "metadata")
 ROUNDS = 3
 CONFIDENT = 0.95
 # Share of the unlabelled documents that a view may label in a round.
@@ -44,8 +47,8 @@ def text_view(text: str) -> list[float]:
         np.log1p(len(words)),
         min(size / n, 40.0),
         ended / n,
-        data.count(b"\n") / n,
-        data.count(b"!") / n,
+        min(data.count(b"\n") / n, 2.0),
+        min(data.count(b"!") / n, 2.0),
     ]
 
 
@@ -60,51 +63,24 @@ def metadata_view(source: str | None, lang: str | None, n_chars: float | None) -
 
 
 @dataclass
-class Logistic:
-    """Ridge-penalised logistic regression on standardised features, then calibrated."""
+class View:
+    """Logistic regression on one view; ``slope`` and ``shift`` make its log-odds true odds."""
 
-    mean: np.ndarray
-    scale: np.ndarray
     weights: np.ndarray
+    intercept: float
     slope: float = 1.0
     shift: float = 0.0
 
-    @staticmethod
-    def _newton(x: np.ndarray, y: np.ndarray, ridge: float) -> np.ndarray:
-        w = np.zeros(x.shape[1])
-        penalty = np.full(x.shape[1], ridge)
-        penalty[-1] = 1e-6
-        for _ in range(30):
-            p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-            curve = (x * (p * (1 - p))[:, None]).T @ x + np.diag(penalty)
-            step = np.linalg.solve(curve, x.T @ (y - p) - penalty * w)
-            w += np.clip(step, -5, 5)
-            if np.abs(step).max() < 1e-6:
-                break
-        return w
-
-    @classmethod
-    def fit(cls, x: np.ndarray, y: np.ndarray) -> Logistic:
-        mean, scale = x.mean(axis=0), x.std(axis=0) + 1e-9
-        return cls(mean, scale, cls._newton(np.c_[(x - mean) / scale, np.ones(len(x))], y, 1.0))
-
-    def raw(self, x: np.ndarray) -> np.ndarray:
-        return np.clip((x - self.mean) / self.scale, -8, 8) @ self.weights[:-1] + self.weights[-1]
-
-    def calibrate(self, x: np.ndarray, y: np.ndarray) -> None:
-        """Fits slope and shift so that ``log_odds`` states true odds on held-out rows."""
-        self.slope, self.shift = self._newton(np.c_[self.raw(x), np.ones(len(x))], y, 0.1)
-
     def log_odds(self, x: np.ndarray) -> np.ndarray:
-        return self.slope * self.raw(x) + self.shift
+        return self.slope * (x @ self.weights + self.intercept) + self.shift
 
 
 @dataclass
 class QualityModel:
     """Two calibrated views and the log-odds of good quality among the labels."""
 
-    text: Logistic | None
-    metadata: Logistic | None
+    text: View | None
+    metadata: View | None
     prior: float
 
     def probability(self, text: np.ndarray, metadata: np.ndarray) -> np.ndarray:
@@ -115,39 +91,6 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
 
 
-def co_train(views: tuple[np.ndarray, np.ndarray], labels: np.ndarray, pool: tuple[np.ndarray, np.ndarray]) -> QualityModel:
-    """Fits both views, lets them teach each other over rounds, and calibrates them.
-
-    In each round, each view labels the documents of ``pool`` that it is most sure of,
-    and the other view learns from them. Every fifth labelled document is held back to
-    calibrate. Without labels of both kinds the model only knows the prior."""
-    good = float(labels.sum())
-    prior = float(np.log((good + 1) / (len(labels) - good + 1))) if len(labels) else 30.0
-    held = np.arange(len(labels)) % 5 == 4
-    if min(labels[~held].sum(), (1 - labels[~held]).sum()) < 2:
-        return QualityModel(None, None, prior)
-    taught: list[dict[int, float]] = [{}, {}]
-
-    def fitted(v: int) -> Logistic:
-        extra = sorted(taught[v])
-        x = np.r_[views[v][~held], pool[v][extra]]
-        model = Logistic.fit(x, np.r_[labels[~held], [taught[v][i] for i in extra]])
-        if held.any():
-            model.calibrate(views[v][held], labels[held])
-        return model
-
-    models = [fitted(0), fitted(1)]
-    for _ in range(ROUNDS if len(pool[0]) else 0):
-        for v, model in enumerate(models):
-            p = 1 / (1 + np.exp(-np.clip(model.log_odds(pool[v]), -30, 30)))
-            sure = np.argsort(-np.abs(p - 0.5), kind="stable")[: int(PSEUDO_SHARE * len(p))]
-            sure = sure[np.maximum(p, 1 - p)[sure] >= CONFIDENT]
-            for i in sure:
-                taught[1 - v].setdefault(int(i), float(p[i] > 0.5))
-        models = [fitted(0), fitted(1)]
-    return QualityModel(*models, prior)
-
-
 TEXT_WIDTH, METADATA_WIDTH = len(text_view("")), len(metadata_view(None, None, None))
 
 
@@ -162,40 +105,86 @@ def _inputs(docs: DataFrame, text_col: str) -> list:
     return [*texts, F.col("n_chars").cast("double").alias("n_chars")]
 
 
-def fit_quality_model(
-    docs: DataFrame,
-    labels: DataFrame,
-    id_col: str = "doc_id",
-    text_col: str = "text",
-    label_col: str = "quality",
-    max_labelled: int = MAX_LABELLED,
-    max_unlabelled: int = MAX_UNLABELLED,
-) -> QualityModel:
-    """Fits the classifier on at most ``max_labelled`` labelled documents (label 1:
-    good, 0: bad) and about ``max_unlabelled`` others, chosen by a hash of their ids.
-
-    Rows of ``labels`` without an id or a label are skipped; of repeated ids the
-    smallest label counts. Documents need the columns source, lang and n_chars."""
-    known = labels.where(F.col(id_col).isNotNull() & F.col(label_col).isNotNull())
-    known = known.groupBy(F.col(id_col).alias("id")).agg(F.min(label_col).cast("double").alias("label"))
-    chosen = known.orderBy(F.xxhash64("id"), "id").limit(max_labelled)
+def document_views(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_col: str) -> DataFrame:
+    """Both views of every document as vectors, with its label (null if it has none) and
+    whether it is held back to calibrate, as every fifth labelled document is."""
 
     @F.pandas_udf("struct<text: array<double>, metadata: array<double>>")
     def views(text: pd.Series, source: pd.Series, lang: pd.Series, n_chars: pd.Series) -> pd.DataFrame:
         texts, metadata = _views(text, source, lang, n_chars)
         return pd.DataFrame({"text": list(texts), "metadata": list(metadata)})
 
-    rows = docs.select(F.col(id_col).alias("id"), *_inputs(docs, text_col))
-    every = max(1, docs.count() // max_unlabelled)
-    others = rows.where(F.pmod(F.xxhash64(F.lit("pool"), "id"), F.lit(every)) == 0).join(known, "id", "left_anti")
-    # Both tables are bounded by the parameters, and so is the broadcast list of ids;
-    # only the texts chosen are looked at.
-    seen = lambda chosen_rows: chosen_rows.withColumn("v", views("text", "source", "lang", "n_chars"))
-    taught = seen(rows.join(F.broadcast(chosen), "id")).select("id", "label", "v.*").toPandas().sort_values("id")
-    pool = seen(others).select("id", "v.*").toPandas().sort_values("id")
-    stack = lambda values, width: np.array(values.tolist(), dtype=float).reshape(-1, width)
-    pairs = [(stack(t["text"], TEXT_WIDTH), stack(t["metadata"], METADATA_WIDTH)) for t in (taught, pool)]
-    return co_train(pairs[0], taught["label"].to_numpy(float), pairs[1])
+    known = labels.where(F.col(id_col).isNotNull() & F.col(label_col).isNotNull())
+    known = known.groupBy(F.col(id_col).alias("id")).agg(F.min(label_col).cast("double").alias("label"))
+    rows = docs.select(F.col(id_col).alias("id"), views(*_inputs(docs, text_col)).alias("v")).join(known, "id", "left")
+    held = F.col("label").isNotNull() & (F.pmod(F.xxhash64(F.lit("held"), "id"), F.lit(5)) == 0)
+    vectors = [array_to_vector(F.col("v").getField(name)).alias(name) for name in ("text", "metadata")]
+    return rows.select("label", held.alias("held"), *vectors)
+
+
+def _regression(rows: DataFrame, view: str, penalty: float) -> LogisticRegressionModel:
+    """Fitted to the columns ``view``, ``label`` and ``weight``."""
+    fit = LogisticRegression(featuresCol=view, weightCol="weight", regParam=penalty, maxIter=30, tol=1e-5)
+    return fit.fit(rows.select(view, "label", "weight"))
+
+
+def _chance(model: LogisticRegressionModel, rows: DataFrame) -> DataFrame:
+    """``rows`` with ``p``, the model's chance that a document is good."""
+    return model.transform(rows).withColumn("p", vector_to_array("probability")[1])
+
+
+def fit_quality_model(
+    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality"
+) -> QualityModel:
+    """Fits the classifier on all documents, with labels (1: good, 0: bad) and without.
+
+    Each view is fitted to the labelled documents. Then, in each of ``ROUNDS`` rounds, each
+    view labels those of all other documents that it is most sure of, and the other view learns from them.
+    However many they are, they weigh half as much as the labelled ones. At last both views are
+    calibrated on labelled documents held back. Without labels of both kinds the model only knows the prior.
+
+    Rows of ``labels`` without an id or a label are skipped; of repeated ids the
+    smallest label counts. Documents need the columns source, lang and n_chars; those without
+    an id have no label. The views are stored once, in vectors of fixed length.
+    """
+    rows = stored(document_views(docs, labels, id_col, text_col, label_col), "quality_views")
+    taught, held, others = rows.where("label is not null and not held"), rows.where("held"), rows.where("label is null")
+    counts = rows.groupBy("held", (F.col("label") > 0.5).alias("good")).count().collect()
+    n = {(r.held, r.good): r["count"] for r in counts}
+    good, bad = (n.get((False, kind), 0) + n.get((True, kind), 0) for kind in (True, False))
+    prior = float(np.log((good + 1) / (bad + 1))) if good + bad else 30.0
+    labelled, unlabelled = n.get((False, True), 0) + n.get((False, False), 0), n.get((False, None), 0)
+    if min(n.get((False, True), 0), n.get((False, False), 0)) < 2:
+        return QualityModel(None, None, prior)
+
+    taught = taught.withColumn("weight", F.lit(1.0))
+    penalty = 1 / labelled
+    models = {view: _regression(taught, view, penalty) for view in VIEWS}
+    for _ in range(ROUNDS if unlabelled else 0):
+        lessons = {}
+        for view, model in models.items():
+            sure = _chance(model, others).withColumn("sure", F.abs(F.col("p") - 0.5))
+            cut = sure.agg(F.percentile_approx("sure", 1 - PSEUDO_SHARE)).first()[0]
+            sure = sure.where(F.col("sure") >= max(cut, CONFIDENT - 0.5))
+            weight = min(1.0, labelled / (2 * PSEUDO_SHARE * unlabelled))
+            lessons[view] = sure.select(*VIEWS, (F.col("p") > 0.5).cast("double").alias("label"), F.lit(weight).alias("weight"))
+        text, metadata = VIEWS
+        models = {
+            view: _regression(taught.select(*VIEWS, "label", "weight").union(lessons[teacher]), view, penalty)
+            for view, teacher in ((text, metadata), (metadata, text))
+        }
+    both_held = min(n.get((True, True), 0), n.get((True, False), 0)) > 0
+    return QualityModel(*[_calibrated(models[view], held if both_held else None) for view in VIEWS], prior)
+
+
+def _calibrated(model: LogisticRegressionModel, held: DataFrame | None) -> View:
+    """The model's numbers, rounded so that the order in which tasks end doesn't show."""
+    view = View(np.round(model.coefficients.toArray(), 6), round(model.intercept, 6))
+    if held is not None:
+        odds = array_to_vector(F.array(vector_to_array("rawPrediction")[1])).alias("odds")
+        scale = _regression(model.transform(held).select(odds, "label", F.lit(1.0).alias("weight")), "odds", 0.001)
+        view.slope, view.shift = round(float(scale.coefficients[0]), 6), round(scale.intercept, 6)
+    return view
 
 
 def with_quality(docs: DataFrame, model: QualityModel, text_col: str = "text", score_col: str = "quality_score") -> DataFrame:

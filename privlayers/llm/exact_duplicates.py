@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from privlayers.llm.corpus import ROW, SPACE_RUN, numbered, smallest_id, stored, without
+from privlayers.llm.corpus import ROW, SPACE_RUN, numbered, smallest_id, without
+from privlayers.storage import stored
 
 # Runs merged at once: each level settles this many bits of a run's number.
 LEVEL_BITS = 4

@@ -7,7 +7,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from privlayers.llm.corpus import ROW, count_words, numbered, stored
+from privlayers.llm.corpus import ROW, count_words, numbered
+from privlayers.storage import stored
 
 MAX_COPIES = 3
 SEED = 42

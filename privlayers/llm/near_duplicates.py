@@ -10,8 +10,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from privlayers.llm.components import connected_components
-from privlayers.llm.corpus import ROW, numbered, smallest_id, stored, without
+from privlayers.llm.corpus import ROW, numbered, smallest_id, without
+from privlayers.operators.components import connected_components
+from privlayers.storage import stored
 
 SHINGLE_WORDS = 4
 MAX_BITS = 4

@@ -9,7 +9,8 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from privlayers.llm.corpus import stored, words
+from privlayers.llm.corpus import words
+from privlayers.storage import stored
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50

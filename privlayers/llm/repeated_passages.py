@@ -10,7 +10,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from privlayers.llm.corpus import ROW, numbered, stored
+from privlayers.llm.corpus import ROW, numbered
+from privlayers.storage import stored
 
 MIN_WORDS = 25
 WORD = re.compile(r"\S+")

@@ -74,6 +74,14 @@ def test_classifier_on_held_out_documents(spark):
     assert unlabelled.where("quality_score < 0.5").count() == 0
 
 
+def test_classifier_on_labels_that_it_has_not_seen(spark, sf):
+    table, labels = (spark.read.parquet(f"{sf}/{name}.parquet") for name in ("documents", "labels"))
+    model = fit_quality_model(table, labels.where("doc_id % 2 = 0"))
+    scored = with_quality(table, model).join(labels.where("doc_id % 2 = 1"), "doc_id")
+    right = [(r.quality_score >= 0.5) == (r.quality == 1) for r in scored.select("quality_score", "quality").collect()]
+    assert len(right) > 100 and np.mean(right) > 0.95
+
+
 def test_budget_is_met_exactly_when_it_can_be():
     for _ in range(200):
         lengths = np.array(sorted(RANDOM.sample(range(0, 40), RANDOM.randint(1, 5))))
