@@ -115,3 +115,10 @@ def test_passages_inside_sentences_are_found_whole(spark):
         1: (passage.upper(), 53, 0),
         4: (f"{words('a', 20)}. {words('b', 5)}", 25, 0),
     }
+
+
+def test_candidate_index_is_never_broadcast(spark, capsys):
+    prints = spark.range(1000).selectExpr("xxhash64(id) AS print")
+    close_fingerprints(prints).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
