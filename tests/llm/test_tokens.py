@@ -3,13 +3,14 @@
 import base64
 import os
 import random
+import sys
 import tracemalloc
 
 import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
-from privlayers.llm.byte_pairs import SPLIT_PATTERN, PerfectHash, decode_documents, encode_documents, read_ranks
+from privlayers.llm.byte_pairs import SPLIT_PATTERN, ByteBpe, PerfectHash, decode_documents, encode_documents, read_ranks
 from privlayers.llm.token_counts import TokenCounter, composed, count_tokens, read_merges
 
 PIECES = ["'", "s", "re", "ll", "'ve", "'l", "'r", " ", "  ", "\n", "\t", "a", "Z", "é", "1", "½", "!", "<|endoftext|>", "　", "\x85", "漢", "👍", "the"]
@@ -74,3 +75,10 @@ def test_a_long_text_without_spaces_takes_memory_in_proportion(spark):
     assert whole == (text, 0, None) and peak < 5 * len(text)
     library = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
     assert counter.total(whole) == len(library.encode(text, add_special_tokens=False).ids)
+
+
+def test_remembered_words_take_bounded_memory():
+    coder = ByteBpe(tuple(bytes([b]) for b in range(256)))
+    letters = str.maketrans("0123456789", "abcdefghij")
+    coder.encode(" ".join(map(str, range(450_000))).translate(letters))
+    assert sys.getsizeof(coder.seen) + sys.getsizeof(coder.old) < 16 << 20
