@@ -109,6 +109,7 @@ def test_layer_stream_equals_batch_layers(spark, silos):
         erp.write.parquet(f"{root}/erp/{n}")
         for query in stream_layers(spark, f"{root}/crm/*", f"{root}/erp/*", root, f"{root}/progress", SALT):
             query.awaitTermination()
+    assert not glob.glob(f"{root}/progress/**/state", recursive=True)
     silver = silver_protect(*silos, SALT)
     assert rows(layer_table(spark, root, SILVER, SILVER_TABLE).read()) == rows(silver)
     assert rows(layer_table(spark, root, GOLD, GOLD_TABLE).read()) == rows(gold_features(silver))
