@@ -113,3 +113,8 @@ def test_email_and_phone_shapes(spark):
     phones = ["+55 11 91234-5678", "(11) 91234-5678", "11912345678", "123456789", "+55 11 91234-5678 ",
               "91234-5678 ramal 12", "", None, "55119123456789"]
     assert one_col(spark, phones, phone_ok) == [True, True, True, False, False, False, False, None, False]
+
+
+def test_cpf_is_normalised_once_per_row(spark, capsys):
+    spark.range(1).selectExpr("cast(id AS string) AS cpf").select(cpf_valid("cpf").alias("valid")).explain()
+    assert 1 <= capsys.readouterr().out.count("translate(") <= 2
