@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 from compare import assert_same
 
-from privlayers.operators.history import latest_known
+from privlayers.operators.history import _of_continued_keys, latest_known
 from privlayers.operators.release import k_anonymous
 from privlayers.operators.retention import erase_keys, retention_report
 from privlayers.plans import cleaning_jobs as cj
@@ -48,6 +48,12 @@ def test_latest_known_fact_of_a_key_that_fills_many_partitions(spark):
     assert {r.n: tuple(r.fact) for r in got.collect()} == expected
 
 
+def test_only_keys_that_may_go_on_in_the_next_partition_are_carried_over(spark):
+    placed = [(0, "a"), (0, "b"), (0, "c"), (1, "c"), (2, "c"), (2, "d"), (2, "e")]
+    kept = _of_continued_keys(spark.createDataFrame(placed, "_part int, _k string"))
+    assert sorted((r["_part"], r["_k"]) for r in kept.collect()) == [(0, "c"), (1, "c"), (2, "c"), (2, "e")]
+
+
 def test_history_is_the_same_for_batches_in_any_order(spark, data_dir):
     crm = read_extract(spark, os.path.join(data_dir, "sf0.001"), "crm_customers")
     months = [crm.where(f"month(extracted_at) % 3 = {m}") for m in range(3)]
