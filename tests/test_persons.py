@@ -13,6 +13,7 @@ from privlayers.operators.persons import held_values, person_groups, recover_key
 from privlayers.plans import history_jobs, layers, model_jobs, person_jobs
 from privlayers.plans.salts import rotate_salt
 from privlayers.sources.extracts import read_extract
+from privlayers.sources.snapshots import SnapshotError
 from privlayers.sources.surrogates import SurrogateKeys
 from privlayers.storage import new_run_root
 
@@ -107,3 +108,19 @@ def test_rotated_salt_leaves_no_old_digest(spark, data_dir):
         assert held and held <= digests["new"] and not held & digests["old"]
         assert not table.unused_data()
     assert sorted(map(str, before)) == sorted(map(str, tables[0].read().drop("cpf_anonimizado").collect()))
+
+
+def test_salt_is_not_rotated_if_bronze_lacks_a_cpf(spark):
+    root = new_run_root(spark, "rotation")
+    table = lambda *at: layers.layer_table(spark, root, *at)
+    # Made-up CPFs: Bronze lacks the second one.
+    table(layers.BRONZE, "erp_billing").write(spark.createDataFrame([("111",), (None,)], "cpf string"))
+    held = spark.createDataFrame([("111",), ("222",), (None,)], "cpf string").select(F.sha2(F.concat("cpf", F.lit("old")), 256).alias("cpf_anonimizado"))
+    stored = [table(layers.GOLD, layers.GOLD_TABLE), table(layers.SILVER, layers.SILVER_TABLE)]
+    for layer, rows in zip(stored, (held, held.limit(1))):
+        layer.write(rows)
+    with pytest.raises(SnapshotError):
+        rotate_salt(spark, root, "old", "new")
+    for layer in stored:
+        layer.refresh()
+        assert layer.current_version() == 0 and not layer.unused_data()

@@ -52,6 +52,12 @@ def test_purge_deletes_unreferenced_data(spark):
     assert [r.k for r in t.read().collect()] == [2]
 
 
+def test_stored_digests_take_little_more_than_their_bytes(spark):
+    t = table(spark)
+    t.write(spark.range(20_000).select(F.sha2(F.col("id").cast("string"), 256).alias("digest")).coalesce(1))
+    assert storage.folder_bytes(spark, t.loads()[0].data_dir) < 20_000 * 40  # 64 characters for 32 bytes
+
+
 def test_schema_change_and_failed_load_leave_table_intact(spark):
     t = table(spark)
     t.write(spark.createDataFrame([(1, "a")], "k int, v string"))
