@@ -15,7 +15,7 @@ from privlayers.plans.salts import rotate_salt
 from privlayers.sources.extracts import read_extract
 from privlayers.sources.snapshots import SnapshotError
 from privlayers.sources.surrogates import SurrogateKeys
-from privlayers.storage import new_run_root
+from privlayers.storage import list_names, new_run_root, shared_dir
 
 
 @pytest.mark.parametrize("job, sql", [
@@ -124,3 +124,11 @@ def test_salt_is_not_rotated_if_bronze_lacks_a_cpf(spark):
     for layer in stored:
         layer.refresh()
         assert layer.current_version() == 0 and not layer.unused_data()
+
+
+def test_stored_features_hold_only_what_model_inputs_use(spark, data_dir):
+    runs = f"{shared_dir(spark)}/privlayers/fitted_model_inputs"
+    before = set(list_names(spark, runs, folders=True))
+    model_jobs.fitted_model_inputs_job(spark, os.path.join(data_dir, "sf0.001"))
+    (run,) = set(list_names(spark, runs, folders=True)) - before
+    assert not {"cpf_anonimizado", "email_mascarado", "telefone_mascarado"} & set(spark.read.parquet(f"{runs}/{run}/features").columns)
