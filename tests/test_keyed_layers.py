@@ -64,6 +64,20 @@ def test_partitions_follow_the_size_of_the_table(spark):
     assert rows(table.read()) == rows(data)
 
 
+def test_a_large_new_table_is_written_once_and_a_grown_one_divided(spark, monkeypatch):
+    data = spark.range(20_000).select(F.col("id").alias("k"), F.sha2(F.col("id").cast("string"), 256).alias("v"))
+    divided, divide = [], KeyedTable._divide
+    monkeypatch.setattr(KeyedTable, "_divide", lambda self, *a: (divided.append(self.path), divide(self, *a)))
+    root = new_run_root(spark, "test")
+    large, grown = (KeyedTable(spark, f"{root}/{name}", "k", bucket_bytes=30_000) for name in ("large", "grown"))
+    large.replace(data, data.select("k"))
+    assert divided == []
+    for rows_now in (data.where("k < 10"), data):
+        grown.replace(rows_now, rows_now.select("k"))
+    assert divided == [grown.path]
+    assert rows(large.read()) == rows(grown.read()) == rows(data)
+
+
 def test_repeated_stream_batches_are_added_once(spark):
     table = SnapshotTable(spark, f"{new_run_root(spark, 'test')}/t")
     for batch in (0, 1, 1, 0, 2, 3):
