@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from privlayers.operators.joins import key_partition, silo_join
 from privlayers.plans import layers
 from privlayers.plans.changes import ChangedLayers
 from privlayers.plans.current import CurrentSilver
@@ -199,3 +200,29 @@ def test_stored_steps_hold_no_raw_contacts(spark, data_dir):
               .where("email_pessoal RLIKE '^[A-Za-z0-9._]{6,}@'").select("email_pessoal").distinct().collect()]
     stored = b"".join(open(f, "rb").read() for f in after if os.path.getsize(f))
     assert after and emails and not any(e in stored for e in emails)
+
+
+def test_a_batch_that_stopped_is_made_good_and_a_finished_one_passed_over(spark, silos, monkeypatch):
+    crm, erp = (df.drop("day") for df in extracts(spark, silos))
+    requests = spark.createDataFrame(REQUESTS, "customer_id string, day int")
+    live = ChangedLayers(spark, new_run_root(spark, "test"), SALT)
+    with monkeypatch.context() as broken:
+        broken.setattr("privlayers.plans.changes.gold_features", lambda silver: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            live.apply(1, crm, erp, requests)
+    live.apply(1, crm, erp, requests)
+    gold, before = rows(live.gold.read()), [files(t) for t in (live.crm, live.erp, live.silver, live.gold)]
+    # Customer a: three billing rows and the newer CRM row; b: one charged billing row and two equal CRM rows.
+    assert sum(gold.values()) == 5
+    live.apply(1, crm, erp, requests)
+    assert before == [files(t) for t in (live.crm, live.erp, live.silver, live.gold)]
+
+
+def test_joined_rows_lie_by_partition_but_for_hot_keys(spark):
+    left = spark.range(400).select(F.col("id").cast("string").alias("k"), F.lit(1).alias("a"))
+    right = left.select("k", F.col("k").alias("b")).union(spark.range(4000).select(F.lit("7"), F.col("id").cast("string")))
+    joined = silo_join(left, right, "k", partitions=16)
+    places = joined.withColumn("task", F.spark_partition_id()).groupBy(key_partition("k", 16).alias("part"), (F.col("k") == "7").alias("hot"))
+    tasks = {(r.part, r.hot): r.n for r in places.agg(F.countDistinct("task").alias("n")).collect()}
+    assert {n for (_, hot), n in tasks.items() if not hot} == {1} and max(tasks.values()) > 1
+    assert rows(joined) == rows(silo_join(left, right, "k"))
