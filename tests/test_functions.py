@@ -118,3 +118,8 @@ def test_email_and_phone_shapes(spark):
 def test_cpf_is_normalised_once_per_row(spark, capsys):
     spark.range(1).selectExpr("cast(id AS string) AS cpf").select(cpf_valid("cpf").alias("valid")).explain()
     assert 1 <= capsys.readouterr().out.count("translate(") <= 2
+
+
+def test_cpf_check_takes_no_digit_from_text(spark, capsys):
+    spark.range(1).selectExpr("cast(id AS string) AS cpf").select(cpf_valid("cpf").alias("valid")).explain()
+    assert "substring" not in capsys.readouterr().out
